@@ -38,6 +38,13 @@ GAMES = T.StructType(
 # Parsed games located by the Event line that opens them.
 PARSED_COLUMNS = ["path", "pos", "Month", "GameID"] + GAME_FIELDS
 
+# The silver table as this library writes it: the games columns plus the
+# file and byte offset of each game's opening line (NULL for rows written
+# without them).  Laid out as root/Month=<M>/UTCDate=<d>/.
+SILVER = T.StructType(
+    [T.StructField("path", S), T.StructField("pos", L)] + list(GAMES.fields)
+)
+
 
 def _curated_type(name: str) -> T.DataType:
     return I if name in RATING_FIELDS else S

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,17 +30,21 @@ def shared_dir(spark: SparkSession) -> str:
 
     Intermediate tables and checkpoints go there, never to a machine-local
     temporary folder, so they survive the loss of any executor.
+    On a single machine (``local`` master) with no setting, a fresh temporary
+    folder is used, since there every task shares the one disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
-    if not current:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not current and sc.master.startswith("local"):
+            current = tempfile.mkdtemp(prefix="rookery-")
+        if not current:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(current)
+        current = sc.getCheckpointDir() or current
     return current.rstrip("/")
 
 

@@ -47,11 +47,14 @@ def frame_lines(
     block_bytes: int = DEFAULT_BLOCK_BYTES,
     opens_record: Callable[[Column], Column] = _opening_line,
     carry: tuple[str, ...] = (),
+    archive_key: Column | None = None,
 ) -> DataFrame:
     """Assign every distinct raw line to its record.
 
     ``lines`` has ``path``, ``pos`` and ``line`` (plus any ``carry`` columns,
-    which must be the same on copies of a line).  Returns one row per distinct
+    which must be the same on copies of a line).  ``archive_key`` overrides
+    which files form one archive (it must be the same on all lines of a file);
+    by default shards of a month and part form one.  Returns one row per distinct
     ``(path, pos)`` with:
 
     - ``archive``, ``shard``, ``seq``: the archive, the shard number and the
@@ -63,8 +66,9 @@ def frame_lines(
       whole input, archives ordered by the path of their first file;
     - ``rec_base``: how many opening lines come before the line's archive.
     """
+    archive = archive_key if archive_key is not None else pgn.archive_of(F.col("path"))
     base = (
-        lines.select("path", "pos", "line", *carry)
+        lines.select("path", "pos", "line", *carry, archive.alias("archive"))
         .withColumn("blk", F.expr(f"pos div {int(block_bytes)}"))
         .withColumn("opens", opens_record(F.col("line")))
     )
@@ -82,12 +86,13 @@ def frame_lines(
     )
 
     blocks = local.groupBy("path", "blk").agg(
+        F.first("archive").alias("archive"),
         F.max("local_count").alias("n_open"),
         F.max("local_rec_pos").alias("last_open"),
     )
     carry_in = block_carry(blocks)
 
-    framed = local.join(carry_in, ["path", "blk"], "left")
+    framed = local.drop("archive").join(carry_in, ["path", "blk"], "left")
     rec_from_block = F.col("local_rec_pos").isNotNull()
     return framed.select(
         "path", "pos", "line", *carry,
@@ -104,13 +109,12 @@ def frame_lines(
 def block_carry(blocks: DataFrame) -> DataFrame:
     """Per block, what flows in from earlier blocks.
 
-    ``blocks`` has one row per ``(path, blk)`` with ``n_open`` and
-    ``last_open``.  Returns ``path, blk, archive, shard, carry_path, carry_pos,
+    ``blocks`` has one row per ``(path, blk)`` with ``archive``, ``n_open``
+    and ``last_open``.  Returns ``path, blk, archive, shard, carry_path, carry_pos,
     opens_before, archive_base``.
     """
     b = blocks.select(
-        "path", "blk", "n_open", "last_open",
-        pgn.archive_of(F.col("path")).alias("archive"),
+        "path", "blk", "n_open", "last_open", "archive",
         pgn.shard_of(F.col("path")).alias("shard"),
     )
     in_archive = Window.partitionBy("archive").orderBy("shard", "blk")

@@ -12,8 +12,9 @@ Instead every file is cut into byte ranges ("blocks", ``pos div block_bytes``):
    (equal path and pos) are dropped with ``lag``, and a running window gives
    each line the last opening line at or before it *within its block*, and
    how many opening lines came so far in the block.
-2. A summary row per block (computed on the same partitioning, no shuffle)
-   says how many records open in it and where the last one opens.  This
+2. A summary row per block, aggregated map-side from a scan (so only one
+   small row per block and task is shuffled), says how many distinct records
+   open in it and where the last one opens.  This
    table has one row per block, ``1 / block_bytes`` of the input, so a window
    over it per archive is cheap.  It yields each block's carry-in: the last
    record opened in any earlier block of the archive, and how many records
@@ -33,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions import pgn
+from rookery.session import shared_dir
 
 # Bytes of one file handled by one window partition.
 DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
@@ -72,6 +74,19 @@ def frame_lines(
         .withColumn("blk", F.expr(f"pos div {int(block_bytes)}"))
         .withColumn("opens", opens_record(F.col("line")))
     )
+    # Block summaries are aggregated map-side, so only one small row per block
+    # and task is shuffled for them; the raw text itself is shuffled once.
+    blocks = base.groupBy("path", "blk", "archive").agg(
+        F.size(F.collect_set(F.when(F.col("opens"), F.col("pos")))).cast("long").alias("n_open"),
+        F.max(F.when(F.col("opens"), F.col("pos"))).alias("last_open"),
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+        *[F.max(c).alias(f"_{c}") for c in carry],
+    )
+    # The carry-in table is small (one row per block) and needed by every
+    # line; checkpointing it computes it once, in the shared checkpoint folder.
+    shared_dir(lines.sparkSession)
+    carry_in = block_carry(blocks).checkpoint(eager=True)
+
     in_block = Window.partitionBy("path", "blk").orderBy("pos")
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     distinct_lines = (
@@ -85,14 +100,7 @@ def frame_lines(
         .withColumn("local_count", F.sum(F.col("opens").cast("long")).over(running))
     )
 
-    blocks = local.groupBy("path", "blk").agg(
-        F.first("archive").alias("archive"),
-        F.max("local_count").alias("n_open"),
-        F.max("local_rec_pos").alias("last_open"),
-    )
-    carry_in = block_carry(blocks)
-
-    framed = local.drop("archive").join(carry_in, ["path", "blk"], "left")
+    framed = local.join(carry_in.drop("archive"), ["path", "blk"], "left")
     rec_from_block = F.col("local_rec_pos").isNotNull()
     return framed.select(
         "path", "pos", "line", *carry,

@@ -69,9 +69,11 @@ def frame_lines(
     - ``rec_base``: how many opening lines come before the line's archive.
     """
     archive = archive_key if archive_key is not None else pgn.archive_of(F.col("path"))
+    # A source that already cut files into byte ranges (see
+    # rookery.sources.archives) passes them as ``blk``; they must grow with pos.
+    blk = F.col("blk") if "blk" in lines.columns else F.expr(f"pos div {int(block_bytes)}")
     base = (
-        lines.select("path", "pos", "line", *carry, archive.alias("archive"))
-        .withColumn("blk", F.expr(f"pos div {int(block_bytes)}"))
+        lines.select("path", "pos", "line", *carry, archive.alias("archive"), blk.alias("blk"))
         .withColumn("opens", opens_record(F.col("line")))
     )
     # Block summaries are aggregated map-side, so only one small row per block

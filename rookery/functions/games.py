@@ -91,5 +91,6 @@ def speed_class(event: Column) -> Column:
 
 
 def has_eval(moves: Column) -> Column:
-    """Movetext that carries engine evaluations (NULL movetext does not)."""
-    return F.coalesce(moves.contains("eval"), F.lit(False))
+    """Movetext that carries engine evaluations; NULL for NULL movetext, which
+    a filter drops and a conditional count skips."""
+    return moves.contains("eval")

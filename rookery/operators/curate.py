@@ -26,8 +26,11 @@ MIN_MOVES = 20
 
 
 def _keep(df: DataFrame, predicate: F.Column) -> DataFrame:
-    """Rows where the predicate is true; NULL drops the row."""
-    return df.where(F.coalesce(predicate, F.lit(False)))
+    """Rows where the predicate is true; a NULL predicate drops the row.
+
+    The predicate is passed as it is so that simple ones (equality, ``IN``,
+    substring tests) reach the Parquet scan as pushed filters."""
+    return df.where(predicate)
 
 
 def _typed(col: str) -> F.Column:

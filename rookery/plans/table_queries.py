@@ -447,3 +447,14 @@ def validate_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dedupe_games(_games(spark, tables_dir))
+
+
+# Learning ------------------------------------------------------------------------
+
+def elo_band_guesser(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the rating-band guesser on curated games and return its guesses
+    for the held-out games (true band, guessed band, exact and within-one-band
+    hits)."""
+    from rookery.operators import guesser
+
+    return guesser.train_band_guesser(curate.curate_games(_games(spark, tables_dir))).predictions()

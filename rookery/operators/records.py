@@ -17,20 +17,15 @@ from rookery.operators.framing import DEFAULT_BLOCK_BYTES, frame_lines
 
 def _first_value(field: str) -> F.Column:
     """Value of the record's first line whose key is ``field`` (by archive order)."""
-    key = pgn.tag_key(F.col("line"))
-    picked = key == F.lit(field)
-    return F.min_by(F.when(picked, pgn.tag_value(F.col("line"))), F.when(picked, F.col("seq"))).alias(field)
+    picked = F.col("Key") == F.lit(field)
+    return F.min_by(F.when(picked, F.col("Value")), F.when(picked, F.col("seq"))).alias(field)
 
 
-def _relevant(line: F.Column) -> F.Column:
+def _relevant(key: F.Column, line: F.Column) -> F.Column:
     """Lines that can contribute to a game row: movetext, lines ending in a
     result token, and lines whose key is one of the 17 tags.  Everything else
     (clock comments, extra tags, blank lines) is dropped before the shuffle."""
-    return (
-        pgn.is_movetext(line)
-        | pgn.ends_in_result(line)
-        | pgn.tag_key(line).isin(*schemas.TAG_FIELDS)
-    )
+    return key.isin(*schemas.GAME_FIELDS) | pgn.ends_in_result(line)
 
 
 def games_from_frames(framed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -39,20 +34,24 @@ def games_from_frames(framed: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     Returns ``path, pos`` (the opening line), ``Month``, ``GameID`` (the
     record's number across the whole input), the 17 fields, ``complete``,
     ``archive`` and the ``carry`` columns as they are on the opening line.
-    The aggregation is partial: each block reduces its lines to one row per
-    record before anything is shuffled.
+    Each line's key and value are extracted once; the aggregation is partial,
+    so each block reduces its lines to one row per record before anything is
+    shuffled.
     """
-    recs = framed.where(F.col("rec_path").isNotNull() & _relevant(F.col("line")))
+    keyed = framed.where(F.col("rec_path").isNotNull()).select(
+        "rec_path", "rec_pos", "rec_no", "archive", "seq", *carry,
+        pgn.tag_key(F.col("line")).alias("Key"),
+        pgn.tag_value(F.col("line")).alias("Value"),
+        pgn.is_result_line(F.col("line")).alias("_ends"),
+        F.col("line"),
+    )
+    recs = keyed.where(_relevant(F.col("Key"), F.col("line"))).drop("line")
     agg = recs.groupBy("rec_path", "rec_pos").agg(
         F.min("rec_no").alias("GameID"),
         F.first("archive").alias("archive"),
         *[F.min_by(c, "seq").alias(c) for c in carry],
-        *[_first_value(f) for f in schemas.TAG_FIELDS],
-        F.min_by(
-            F.when(pgn.is_movetext(F.col("line")), F.col("line")),
-            F.when(pgn.is_movetext(F.col("line")), F.col("seq")),
-        ).alias("Moves"),
-        F.max(pgn.is_result_line(F.col("line"))).alias("complete"),
+        *[_first_value(f) for f in schemas.GAME_FIELDS],
+        F.max("_ends").alias("complete"),
     )
     return agg.select(
         F.col("rec_path").alias("path"),

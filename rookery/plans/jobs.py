@@ -30,15 +30,16 @@ def lines_of_month(lines: DataFrame, month: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
-    """A silver table written by these jobs (``root/Month=<M>/UTCDate=<d>/``)."""
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    """A silver table written by these jobs (``root/Month=<M>/UTCDate=<d>/``).
+
+    The declared schema fixes the partition columns' types, so a date such as
+    ``2024.06.01`` stays text."""
     where = storage.month_folder(root, month) if month else f"{root.rstrip('/')}/Month=*"
     return spark.read.schema(schemas.SILVER).option("basePath", root).parquet(where)
 
 
 def read_month_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every month's keys under ``root/Month=<M>/``; the index folder is skipped."""
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     return spark.read.schema(schemas.MONTH_KEYS).option("basePath", root).parquet(f"{root.rstrip('/')}/Month=*")
 
 
@@ -94,7 +95,6 @@ def curate_month_job(spark: SparkSession, lines: DataFrame, curated_root: str, m
     parsed = records.parse_games(lines_of_month(lines, month), block_bytes)
     curated = curate.curate_games(parsed)
     storage.replace_month(curated, curated_root, month)
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     back = spark.read.schema(schemas.CURATED).option("basePath", curated_root).parquet(
         storage.month_folder(curated_root, month))
     return back.select(*schemas.CURATED_COLUMNS)
@@ -119,7 +119,6 @@ def sample_month_job(spark: SparkSession, month_games: DataFrame, gold_root: str
 
 
 def read_sample(spark: SparkSession, sample_root: str, month: str) -> DataFrame:
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     cols = schemas.SAMPLE_COLUMNS
     schema = schemas.T.StructType(
         [schemas.T.StructField(c, schemas.T.IntegerType() if c in (

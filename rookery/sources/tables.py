@@ -39,7 +39,6 @@ def read_silver_month(spark: SparkSession, root: str, month: str) -> DataFrame:
     as strings exactly as written: partition discovery would otherwise turn
     ``2024.06.01`` into a number and drop the NULL-date folder's meaning.
     """
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     data = spark.read.schema(schemas.GAMES).option("basePath", root).parquet(f"{root}/Month={month}")
     return data.where(F.col("Month") == month).select(*schemas.GAMES.fieldNames())
 

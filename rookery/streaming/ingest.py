@@ -249,7 +249,6 @@ def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     ids = _batch_dirs(spark, root)
     if not ids:
         return spark.createDataFrame([], schema)
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     paths = [f"{root}/batch={i}" for i in ids]
     return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 

@@ -13,8 +13,11 @@ joined to the games as a broadcast side whose size is bounded by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rookery import schemas
 
@@ -127,3 +130,13 @@ def number_games(sample: DataFrame, month: str) -> DataFrame:
     )
     key = F.concat(F.lit(f"{month}-"), F.col("NumericGameID").cast("string"))
     return numbered.withColumn("GameID", key).withColumn("ID", key).select(*schemas.SAMPLE_COLUMNS)
+
+
+def union_samples(spark: SparkSession, samples: list[DataFrame], schema: T.StructType) -> DataFrame:
+    """UNION ALL of separately drawn samples, by column name; no samples give
+    an empty table of ``schema``.  (The samplers above draw every event in one
+    plan; this combines samples drawn at different times or by other code.)"""
+    if not samples:
+        return spark.createDataFrame([], schema)
+    names = schema.fieldNames()
+    return reduce(lambda a, b: a.unionByName(b), [s.select(*names) for s in samples])

@@ -9,6 +9,7 @@ lineage is cut at every table boundary.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +66,14 @@ class AnalysisRun:
 
 
 def analyze_month_job(spark: SparkSession, month_games: DataFrame, out_root: str, month: str,
-                      k: int = 10) -> AnalysisRun:
+                      k: int = 10,
+                      extra_reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> AnalysisRun:
     """Save the month's games with engine evaluations and its three reports.
 
     ``month_games`` are the silver rows of the month.  The evaluated games
     replace ``out_root/games_with_eval/Month=<M>``; each report replaces
-    ``out_root/reports/<name>/Month=<M>``.
+    ``out_root/reports/<name>/Month=<M>``.  ``extra_reports`` adds reports of
+    your own: each is a function from the month's games to a DataFrame.
     """
     with_eval = curate.has_eval(month_games)
     storage.replace_month(with_eval.withColumn("Month", F.lit(month)), f"{out_root}/games_with_eval", month,
@@ -80,6 +83,8 @@ def analyze_month_job(spark: SparkSession, month_games: DataFrame, out_root: str
         "white_win_rate": analytics.white_win_rate(month_games),
         "rank_terminations": analytics.rank_terminations(month_games),
     }
+    for name, report in (extra_reports or {}).items():
+        reports[name] = report(month_games)
     written = {}
     for name, df in reports.items():
         storage.replace_month(df.coalesce(1), f"{out_root}/reports/{name}", month, partition_by=())
@@ -187,10 +192,12 @@ def publish_documents_job(spark: SparkSession, batch: DataFrame, collection: Dat
 
 
 def run_month_default(spark: SparkSession, lines: DataFrame, root: str, month: str,
-                      block_bytes: int = DEFAULT_BLOCK_BYTES) -> AnalysisRun:
-    """The default month: raw archives to silver, then the analyses."""
+                      block_bytes: int = DEFAULT_BLOCK_BYTES,
+                      extra_reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> AnalysisRun:
+    """The default month: raw archives to silver, then the analyses (plus any
+    ``extra_reports`` of your own)."""
     silver = silver_month_job(spark, lines, f"{root}/silver", month, block_bytes=block_bytes)
-    run = analyze_month_job(spark, silver, f"{root}/analysis", month)
+    run = analyze_month_job(spark, silver, f"{root}/analysis", month, extra_reports=extra_reports)
     saved = run.games_with_eval.select(*schemas.PARSED_COLUMNS)
     return AnalysisRun(saved, run.reports)
 

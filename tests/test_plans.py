@@ -33,8 +33,9 @@ def test_parse_shuffles_raw_text_once(spark, data_dir):
 def test_curation_filters_reach_the_scan(spark, data_dir):
     from rookery.operators import curate
 
-    text = curate.curate_games(read_table(spark, f"{data_dir}/sf0.001", "games"))._jdf.queryExecution() \
-        .executedPlan().toString()
+    df = curate.curate_games(read_table(spark, f"{data_dir}/sf0.001", "games"))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
     assert "StringContains(Moves,eval)" in text
 
 

@@ -184,3 +184,32 @@ def curated_month_summary(curated: DataFrame) -> DataFrame:
         F.count_if(F.col("ResultComment").endswith("by checkmate")).alias("mates"),
         F.count_if(F.col("Moves").isNull()).alias("null_moves"),
     )
+
+
+def result_share_by_event(games: DataFrame) -> DataFrame:
+    """Per speed class: games, and the shares won by White, drawn and won by
+    Black (other results count in games only)."""
+    result = F.col("Result")
+    counts = games.select(G.speed_class(F.col("Event")).alias("Event"), "Result").groupBy("Event").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(result == "1-0").alias("_w"),
+        F.count_if(result == "1/2-1/2").alias("_d"),
+        F.count_if(result == "0-1").alias("_b"),
+    )
+    return counts.select(
+        "Event", "games",
+        (F.col("_w") / F.col("games")).alias("white_share"),
+        (F.col("_d") / F.col("games")).alias("draw_share"),
+        (F.col("_b") / F.col("games")).alias("black_share"),
+    )
+
+
+def eco_family_counts(games: DataFrame) -> DataFrame:
+    """Games per month and ECO family (the code's first letter, A to E);
+    codes that do not start with one of those letters form the family ``?``,
+    and a missing code stays NULL."""
+    first = F.substring(F.col("ECO"), 1, 1)
+    family = F.when(F.col("ECO").isNull(), F.lit(None)).when(first.isin("A", "B", "C", "D", "E"), first) \
+        .otherwise(F.lit("?"))
+    return games.select("Month", family.alias("family")).groupBy("Month", "family").agg(
+        F.count(F.lit(1)).alias("games"))

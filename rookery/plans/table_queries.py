@@ -458,3 +458,11 @@ def elo_band_guesser(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rookery.operators import guesser
 
     return guesser.train_band_guesser(curate.curate_games(_games(spark, tables_dir))).predictions()
+
+
+def result_share_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.result_share_by_event(_games(spark, tables_dir))
+
+
+def eco_family_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.eco_family_counts(_games(spark, tables_dir))

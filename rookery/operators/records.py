@@ -7,7 +7,7 @@ archive inventory alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery import schemas
@@ -113,24 +113,35 @@ def archive_inventory(lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES)
     ``n_games`` counts lines opening a record, ``n_complete`` the complete
     games opened in the file (a game's tail may lie in the next shard), and
     ``lead_lines`` the lines before the file's first record.
+
+    The framed lines have a single consumer: one partial aggregation to a row
+    per (file, record piece), a window over each record's pieces and one
+    aggregation per file, so the raw text is shuffled once.
     """
     framed = frame_lines(lines, block_bytes, carry=("modified",))
-    per_file = framed.groupBy("path").agg(
+    pieces = framed.groupBy("path", "rec_path", "rec_pos").agg(
         F.max("modified").alias("modified"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("opens")).alias("n_games"),
-        F.count_if(F.col("rec_path").isNull() | (F.col("rec_path") != F.col("path"))).alias("lead_lines"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("opens")).alias("opens"),
+        F.max(pgn.is_result_line(F.col("line"))).alias("ends"),
     )
-    complete = (
-        games_from_frames(framed).where("complete")
-        .groupBy("path").agg(F.count(F.lit(1)).alias("n_complete"))
+    # Completeness is a property of the whole record; a window over its few
+    # pieces (one per file it touches) spreads it to each piece.
+    record = Window.partitionBy("rec_path", "rec_pos")
+    pieces = pieces.withColumn("complete", F.max("ends").over(record))
+    lead = F.col("rec_path").isNull() | (F.col("rec_path") != F.col("path"))
+    opened_here = (F.col("rec_path") == F.col("path")) & F.col("complete")
+    per_file = pieces.groupBy("path").agg(
+        F.max("modified").alias("modified"),
+        F.sum("n").cast("long").alias("n_lines"),
+        F.sum("opens").cast("long").alias("n_games"),
+        F.sum(F.when(lead, F.col("n")).otherwise(F.lit(0))).cast("long").alias("lead_lines"),
+        F.count_if(opened_here).alias("n_complete"),
     )
-    return per_file.join(complete, "path", "left").select(
+    return per_file.select(
         "path",
         pgn.month_of(F.col("path")).alias("Month"),
-        "modified", "n_lines", "n_games",
-        F.coalesce(F.col("n_complete"), F.lit(0)).cast("long").alias("n_complete"),
-        "lead_lines",
+        "modified", "n_lines", "n_games", "n_complete", "lead_lines",
     )
 
 

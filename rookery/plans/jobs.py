@@ -254,9 +254,13 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, done_files: DataFrame,
     if storage.exists(spark, ledger):
         done = done.unionByName(spark.read.schema(schemas.INGESTED_FILES).parquet(ledger).select("path"))
     done = done.distinct()
-    parsed = records.parse_games(lines, block_bytes)
-    new_games = parsed.join(done, "path", "left_anti")
     new_files = lines.select("path").distinct().join(done, "path", "left_anti")
+    # Only archives with an unfinished file are parsed again (whole, so games
+    # cut across a finished and an unfinished shard are still joined).
+    todo = new_files.select(pgn.archive_of(F.col("path")).alias("_archive")).distinct()
+    pending = lines.withColumn("_archive", pgn.archive_of(F.col("path"))).join(todo, "_archive", "left_semi")
+    parsed = records.parse_games(pending.drop("_archive"), block_bytes)
+    new_games = parsed.join(done, "path", "left_anti")
     run = f"{out_root}/_runs/{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
     new_games.write.mode("errorifexists").parquet(run)
     new_files.withColumn("ingested_at", F.current_timestamp()).write.mode("append").parquet(ledger)

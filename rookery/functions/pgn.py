@@ -64,8 +64,14 @@ def is_tag_line(line: Column) -> Column:
 
 
 def ends_in_result(line: Column) -> Column:
-    """True if the line ends in a result token standing on its own."""
-    return line.rlike(r"(^|\s)(1-0|0-1|1/2-1/2|\*)$")
+    """True if the line ends in a result token standing on its own.
+
+    Only the last 8 characters are examined: the longest token has 7, plus
+    the white space before it.  A ``^`` inside that tail can only match when
+    the tail is the whole line, so the test is exact and does not scan long
+    movetext.
+    """
+    return F.substring(line, -8, 8).rlike(r"(^|\s)(1-0|0-1|1/2-1/2|\*)$")
 
 
 def is_result_line(line: Column) -> Column:

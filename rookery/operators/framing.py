@@ -8,22 +8,23 @@ The obvious plan, one window over each archive ordered by position, puts a
 whole archive in one task; a single archive can hold a third of all lines.
 Instead every file is cut into byte ranges ("blocks", ``pos div block_bytes``):
 
-1. One shuffle by ``(path, block)``, one sort by ``pos``.  Copies of a line
-   (equal path and pos) are dropped with ``lag``, and a running window gives
-   each line the last opening line at or before it *within its block*, and
-   how many opening lines came so far in the block.
-2. A summary row per block, aggregated map-side from a scan (so only one
-   small row per block and task is shuffled), says how many distinct records
-   open in it and where the last one opens.  This
-   table has one row per block, ``1 / block_bytes`` of the input, so a window
-   over it per archive is cheap.  It yields each block's carry-in: the last
-   record opened in any earlier block of the archive, and how many records
-   opened before the block in the whole input.
-3. Lines join their block's carry-in on ``(path, block)``; the lines are
-   already partitioned that way, so only the small table moves.
-
-No task ever holds more than one block of one file, whatever the skew across
-files, archives or months.
+1. A summary row per block, aggregated map-side from one scan (only one small
+   row per block and task is shuffled), gives where its first and last
+   record open and how many distinct records open in it.  A window over
+   this small table (one row per block, per archive) gives each block its
+   carry-in: the record still open when the block starts, and how many
+   records opened before it in the whole input.  The table is written once
+   to the shared checkpoint folder.
+2. Each line looks up its block's row (a broadcast join when the table's
+   measured size allows) and is routed to the block where its record opens:
+   lines before a block's first opening line continue the carried-in record.
+3. One shuffle by that destination block and one sort in archive order.
+   Copies of a line are dropped with ``lag``, and a running window gives
+   each line its record and the running record count.
+
+Every record then lies whole in one partition, so aggregating records needs
+no further shuffle, and no task holds more than one block plus the tail of
+its last record, whatever the skew across files, archives or months.
 """
 
 from __future__ import annotations
@@ -34,10 +35,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions import pgn
-from rookery.session import shared_dir
+from rookery.session import run_dir
 
 # Bytes of one file handled by one window partition.
-DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
+DEFAULT_BLOCK_BYTES = 128 * 1024 * 1024
+# The block table is broadcast to the line scan only up to this many rows
+# (one row per block: 2**20 blocks of 128 MiB cover 128 TiB); beyond it Spark
+# joins it by shuffle instead.
+MAX_BROADCAST_BLOCKS = 1 << 20
 
 
 def _opening_line(line: Column) -> Column:
@@ -66,7 +71,10 @@ def frame_lines(
       text before the archive's first record;
     - ``rec_no``: how many opening lines come before or at this line across the
       whole input, archives ordered by the path of their first file;
-    - ``rec_base``: how many opening lines come before the line's archive.
+    - ``rec_base``: how many opening lines come before the line's archive;
+    - ``dest_path``, ``dest_blk``: the block the line was routed to.  The
+      result is partitioned by them and every record lies whole in one such
+      block, so grouping by keys that include them needs no shuffle.
     """
     archive = archive_key if archive_key is not None else pgn.archive_of(F.col("path"))
     # A source that already cut files into byte ranges (see
@@ -75,63 +83,77 @@ def frame_lines(
     base = (
         lines.select("path", "pos", "line", *carry, archive.alias("archive"), blk.alias("blk"))
         .withColumn("opens", opens_record(F.col("line")))
+        .withColumn("shard", pgn.shard_of(F.col("path")))
     )
-    # Block summaries are aggregated map-side, so only one small row per block
-    # and task is shuffled for them; the raw text itself is shuffled once.
+    opening_pos = F.when(F.col("opens"), F.col("pos"))
     blocks = base.groupBy("path", "blk", "archive").agg(
-        F.size(F.collect_set(F.when(F.col("opens"), F.col("pos")))).cast("long").alias("n_open"),
-        F.max(F.when(F.col("opens"), F.col("pos"))).alias("last_open"),
-        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
-        *[F.max(c).alias(f"_{c}") for c in carry],
+        F.count_distinct(opening_pos).cast("long").alias("n_open"),
+        F.min(opening_pos).alias("first_open"),
+        F.max(opening_pos).alias("last_open"),
     )
-    # The carry-in table is small (one row per block) and needed by every
-    # line; checkpointing it computes it once, in the shared checkpoint folder.
-    shared_dir(lines.sparkSession)
-    carry_in = block_carry(blocks).checkpoint(eager=True)
-
-    in_block = Window.partitionBy("path", "blk").orderBy("pos")
+    spark = lines.sparkSession
+    table = run_dir(spark, "block-carry")
+    blocks = blocks.persist()          # read twice while building the carry-in
+    block_carry(blocks).write.parquet(table)
+    blocks.unpersist()
+    carry_in = spark.read.parquet(table)
+    if carry_in.count() <= MAX_BROADCAST_BLOCKS:
+        carry_in = F.broadcast(carry_in)
+
+    routed = base.join(carry_in.drop("archive"), ["path", "blk"], "left")
+    # Lines before the block's first opening line continue the record carried
+    # in from an earlier block, and go to that record's block.
+    tail = (F.col("first_open").isNull() | (F.col("pos") < F.col("first_open"))) & F.col("carry_path").isNotNull()
+    routed = routed.select(
+        "path", "pos", "line", *carry, "opens", "shard",
+        pgn.sequence_of(F.col("shard"), F.col("pos")).alias("seq"),
+        F.when(tail, F.col("carry_path")).otherwise(F.col("path")).alias("dest_path"),
+        F.when(tail, F.col("carry_blk")).otherwise(F.col("blk")).alias("dest_blk"),
+        tail.alias("_tail"),
+        "opens_before", "archive_base", "dest_archive",
+    )
+    in_block = Window.partitionBy("dest_path", "dest_blk").orderBy("seq")
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     distinct_lines = (
-        base.withColumn("_prev", F.lag("pos").over(in_block))
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("pos")))
+        routed.withColumn("_prev", F.lag("seq").over(in_block))
+        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("seq")))
         .drop("_prev")
     )
     local = (
         distinct_lines
-        .withColumn("local_rec_pos", F.max(F.when(F.col("opens"), F.col("pos"))).over(running))
-        .withColumn("local_count", F.sum(F.col("opens").cast("long")).over(running))
+        .withColumn("_rec_pos", F.max(F.when(F.col("opens"), F.col("pos"))).over(running))
+        .withColumn("_count", F.sum(F.col("opens").cast("long")).over(running))
     )
-
-    framed = local.join(carry_in.drop("archive"), ["path", "blk"], "left")
-    rec_from_block = F.col("local_rec_pos").isNotNull()
-    return framed.select(
+    return local.select(
         "path", "pos", "line", *carry,
-        "archive", "shard",
-        pgn.sequence_of(F.col("shard"), F.col("pos")).alias("seq"),
-        "opens",
-        F.when(rec_from_block, F.col("path")).otherwise(F.col("carry_path")).alias("rec_path"),
-        F.when(rec_from_block, F.col("local_rec_pos")).otherwise(F.col("carry_pos")).alias("rec_pos"),
-        (F.col("opens_before") + F.col("local_count")).alias("rec_no"),
+        F.col("dest_archive").alias("archive"), "shard", "seq", "opens",
+        F.when(F.col("_rec_pos").isNotNull(), F.col("dest_path")).alias("rec_path"),
+        F.col("_rec_pos").alias("rec_pos"),
+        F.when(F.col("_tail"), F.col("opens_before"))
+        .otherwise(F.col("opens_before") + F.col("_count")).alias("rec_no"),
         F.col("archive_base").alias("rec_base"),
+        "dest_path", "dest_blk",
     )
 
 
 def block_carry(blocks: DataFrame) -> DataFrame:
     """Per block, what flows in from earlier blocks.
 
-    ``blocks`` has one row per ``(path, blk)`` with ``archive``, ``n_open``
-    and ``last_open``.  Returns ``path, blk, archive, shard, carry_path, carry_pos,
-    opens_before, archive_base``.
+    ``blocks`` has one row per ``(path, blk)`` with ``archive``, ``n_open``,
+    ``first_open`` and ``last_open``.  Returns ``path, blk, archive,
+    dest_archive, first_open, carry_path, carry_pos, carry_blk, opens_before,
+    archive_base``; the carry is the record still open when the block starts.
     """
     b = blocks.select(
-        "path", "blk", "n_open", "last_open", "archive",
+        "path", "blk", "n_open", "first_open", "last_open", "archive",
         pgn.shard_of(F.col("path")).alias("shard"),
     )
     in_archive = Window.partitionBy("archive").orderBy("shard", "blk")
     earlier = in_archive.rowsBetween(Window.unboundedPreceding, -1)
     b = b.select(
         "*",
-        F.last(F.when(F.col("n_open") > 0, F.struct(F.col("path").alias("p"), F.col("last_open").alias("o"))),
+        F.last(F.when(F.col("n_open") > 0, F.struct(
+            F.col("path").alias("p"), F.col("last_open").alias("o"), F.col("blk").alias("b"))),
                ignorenulls=True).over(earlier).alias("_carry"),
         F.coalesce(F.sum("n_open").over(earlier), F.lit(0)).alias("before_in_archive"),
         F.min(F.struct("shard", "path")).over(Window.partitionBy("archive")).getField("path").alias("first_path"),
@@ -149,9 +171,10 @@ def block_carry(blocks: DataFrame) -> DataFrame:
         ).alias("archive_base"),
     )
     return b.join(archives, "archive").select(
-        "path", "blk", "archive", "shard",
+        "path", "blk", "archive", F.col("archive").alias("dest_archive"), "first_open",
         F.col("_carry.p").alias("carry_path"),
         F.col("_carry.o").alias("carry_pos"),
+        F.col("_carry.b").alias("carry_blk"),
         (F.col("archive_base") + F.col("before_in_archive")).alias("opens_before"),
         "archive_base",
     )

@@ -34,19 +34,21 @@ def games_from_frames(framed: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     Returns ``path, pos`` (the opening line), ``Month``, ``GameID`` (the
     record's number across the whole input), the 17 fields, ``complete``,
     ``archive`` and the ``carry`` columns as they are on the opening line.
-    Each line's key and value are extracted once; the aggregation is partial,
-    so each block reduces its lines to one row per record before anything is
-    shuffled.
+
+    Framing routes every line of a record to the block its record opens in,
+    so this aggregation groups within the existing partitioning: no shuffle.
+    Each line's key and value are extracted once, and lines that cannot
+    contribute are dropped first.
     """
     keyed = framed.where(F.col("rec_path").isNotNull()).select(
-        "rec_path", "rec_pos", "rec_no", "archive", "seq", *carry,
+        "dest_path", "dest_blk", "rec_path", "rec_pos", "rec_no", "archive", "seq", *carry,
         pgn.tag_key(F.col("line")).alias("Key"),
         pgn.tag_value(F.col("line")).alias("Value"),
         pgn.is_result_line(F.col("line")).alias("_ends"),
         F.col("line"),
     )
     recs = keyed.where(_relevant(F.col("Key"), F.col("line"))).drop("line")
-    agg = recs.groupBy("rec_path", "rec_pos").agg(
+    agg = recs.groupBy("dest_path", "dest_blk", "rec_path", "rec_pos").agg(
         F.min("rec_no").alias("GameID"),
         F.first("archive").alias("archive"),
         *[F.min_by(c, "seq").alias(c) for c in carry],
@@ -156,7 +158,7 @@ def records(lines: DataFrame, max_records: int = 100000,
     records are both kept; text before an archive's first record is not.
     """
     framed = frame_lines(lines, block_bytes).where(F.col("rec_path").isNotNull())
-    grouped = framed.groupBy("rec_path", "rec_pos").agg(
+    grouped = framed.groupBy("dest_path", "dest_blk", "rec_path", "rec_pos").agg(
         F.min("rec_no").alias("rec_no"),
         F.min("rec_base").alias("rec_base"),
         F.first("archive").alias("archive"),

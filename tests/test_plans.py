@@ -24,10 +24,11 @@ def test_parse_shuffles_raw_text_once(spark, data_dir):
     df = records.parse_games(read_pgn_lines(spark, f"{data_dir}/sf0.001"))
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    # The lines are read once and shuffled once; the block carry-in comes from
-    # its checkpoint, not from a second pass over the text.
-    assert final.count("FileScan parquet") == 1
-    assert "Scan ExistingRDD" in final
+    # The lines are read once and shuffled once, by the block each line's
+    # record opens in; the small block table is read from where it was written.
+    assert final.count("pgn_lines.parquet") == 1
+    assert final.count("Exchange hashpartitioning(dest_path") == 1
+    assert "BroadcastHashJoin" in final
 
 
 def test_curation_filters_reach_the_scan(spark, data_dir):

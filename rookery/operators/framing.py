@@ -15,8 +15,10 @@ Instead every file is cut into byte ranges ("blocks", ``pos div block_bytes``):
    carry-in: the record still open when the block starts, and how many
    records opened before it in the whole input.  The table is written once
    to the shared checkpoint folder.
-2. Each line looks up its block's row (a broadcast join when the table's
-   measured size allows) and is routed to the block where its record opens:
+2. Each line looks up its block's row (a broadcast join when the written
+   table's size is under Spark's broadcast threshold; a block row is a few
+   dozen bytes, so 128 MiB blocks of 100 TB fit in a few MB) and is routed to
+   the block where its record opens:
    lines before a block's first opening line continue the carried-in record.
 3. One shuffle by that destination block and one sort in archive order.
    Copies of a line are dropped with ``lag``, and a running window gives
@@ -39,10 +41,6 @@ from rookery.session import run_dir
 
 # Bytes of one file handled by one window partition.
 DEFAULT_BLOCK_BYTES = 128 * 1024 * 1024
-# The block table is broadcast to the line scan only up to this many rows
-# (one row per block: 2**20 blocks of 128 MiB cover 128 TiB); beyond it Spark
-# joins it by shuffle instead.
-MAX_BROADCAST_BLOCKS = 1 << 20
 
 
 def _opening_line(line: Column) -> Column:
@@ -96,9 +94,9 @@ def frame_lines(
     blocks = blocks.persist()          # read twice while building the carry-in
     block_carry(blocks).write.parquet(table)
     blocks.unpersist()
+    # Spark broadcasts the table when its size on disk is under
+    # spark.sql.autoBroadcastJoinThreshold and joins it by shuffle otherwise.
     carry_in = spark.read.parquet(table)
-    if carry_in.count() <= MAX_BROADCAST_BLOCKS:
-        carry_in = F.broadcast(carry_in)
 
     routed = base.join(carry_in.drop("archive"), ["path", "blk"], "left")
     # Lines before the block's first opening line continue the record carried

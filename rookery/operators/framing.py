@@ -70,6 +70,8 @@ def frame_lines(
     - ``rec_no``: how many opening lines come before or at this line across the
       whole input, archives ordered by the path of their first file;
     - ``rec_base``: how many opening lines come before the line's archive;
+    - ``archive_no``: the archive's place (from 1) among all archives, so
+      ``(archive_no, seq)`` orders lines across the whole input;
     - ``dest_path``, ``dest_blk``: the block the line was routed to.  The
       result is partitioned by them and every record lies whole in one such
       block, so grouping by keys that include them needs no shuffle.
@@ -108,7 +110,7 @@ def frame_lines(
         F.when(tail, F.col("carry_path")).otherwise(F.col("path")).alias("dest_path"),
         F.when(tail, F.col("carry_blk")).otherwise(F.col("blk")).alias("dest_blk"),
         tail.alias("_tail"),
-        "opens_before", "archive_base", "dest_archive",
+        "opens_before", "archive_base", "archive_no", "dest_archive",
     )
     in_block = Window.partitionBy("dest_path", "dest_blk").orderBy("seq")
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -130,6 +132,7 @@ def frame_lines(
         F.when(F.col("_tail"), F.col("opens_before"))
         .otherwise(F.col("opens_before") + F.col("_count")).alias("rec_no"),
         F.col("archive_base").alias("rec_base"),
+        "archive_no",
         "dest_path", "dest_blk",
     )
 
@@ -140,7 +143,8 @@ def block_carry(blocks: DataFrame) -> DataFrame:
     ``blocks`` has one row per ``(path, blk)`` with ``archive``, ``n_open``,
     ``first_open`` and ``last_open``.  Returns ``path, blk, archive,
     dest_archive, first_open, carry_path, carry_pos, carry_blk, opens_before,
-    archive_base``; the carry is the record still open when the block starts.
+    archive_base, archive_no``; the carry is the record still open when the
+    block starts.
     """
     b = blocks.select(
         "path", "blk", "n_open", "first_open", "last_open", "archive",
@@ -159,14 +163,14 @@ def block_carry(blocks: DataFrame) -> DataFrame:
     # One row per archive: a window over it orders archives by their first
     # file and gives each the number of records opened in earlier archives.
     archives = b.groupBy("archive", "first_path").agg(F.sum("n_open").alias("archive_opens"))
+    in_order = Window.orderBy("first_path", "archive")
     archives = archives.select(
         "archive",
         F.coalesce(
-            F.sum("archive_opens").over(
-                Window.orderBy("first_path", "archive").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("archive_opens").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("archive_base"),
+        F.row_number().over(in_order).cast("long").alias("archive_no"),
     )
     return b.join(archives, "archive").select(
         "path", "blk", "archive", F.col("archive").alias("dest_archive"), "first_open",
@@ -174,5 +178,5 @@ def block_carry(blocks: DataFrame) -> DataFrame:
         F.col("_carry.o").alias("carry_pos"),
         F.col("_carry.b").alias("carry_blk"),
         (F.col("archive_base") + F.col("before_in_archive")).alias("opens_before"),
-        "archive_base",
+        "archive_base", "archive_no",
     )

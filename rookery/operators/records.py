@@ -189,15 +189,19 @@ def pivot_games(lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> Dat
     """One row per running game number (0 included) with the first value of
     each of the 17 keys among that number's lines, in archive order."""
     framed = frame_lines(lines, block_bytes, opens_record=lambda line: pgn.tag_key(line) == "Event")
+    # A running number can span archives (text before an archive's first
+    # game continues the previous archive's last number), so lines are
+    # ordered by archive first, then by place in the archive.
     keyed = framed.select(
-        F.col("rec_no").alias("GameID"), "seq",
+        F.col("rec_no").alias("GameID"),
+        F.struct("archive_no", "seq").alias("order"),
         pgn.tag_key(F.col("line")).alias("Key"),
         pgn.tag_value(F.col("line")).alias("Value"),
     )
 
     def first(field: str) -> F.Column:
         picked = F.col("Key") == F.lit(field)
-        return F.min_by(F.when(picked, F.col("Value")), F.when(picked, F.col("seq"))).alias(field)
+        return F.min_by(F.when(picked, F.col("Value")), F.when(picked, F.col("order"))).alias(field)
 
     return keyed.groupBy("GameID").agg(*[first(f) for f in schemas.GAME_FIELDS])
 

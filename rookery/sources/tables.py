@@ -35,14 +35,8 @@ def read_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_silver_month(spark: SparkSession, root: str, month: str) -> DataFrame:
     """One month of a silver table laid out as ``root/Month=<M>/UTCDate=<d>/``.
 
-    Only that month's folder is listed, and both partition columns come back
-    as strings exactly as written: partition discovery would otherwise turn
-    ``2024.06.01`` into a number and drop the NULL-date folder's meaning.
+    Only that month's folder is listed, and the declared schema keeps both
+    partition columns as text, so ``2024.06.01`` is not read as a number.
     """
     data = spark.read.schema(schemas.GAMES).option("basePath", root).parquet(f"{root}/Month={month}")
     return data.where(F.col("Month") == month).select(*schemas.GAMES.fieldNames())
-
-
-def silver_month_filter(games: DataFrame, month: str) -> DataFrame:
-    """Rows of one month of a silver DataFrame, all columns unchanged."""
-    return games.where(F.col("Month") == F.lit(month))

@@ -20,7 +20,7 @@ through :meth:`ArchiveIngest.process` in ``foreachBatch``:
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +32,6 @@ from rookery.functions import pgn
 from rookery.operators import curate
 from rookery.operators.framing import DEFAULT_BLOCK_BYTES, frame_lines
 from rookery.operators.records import games_from_frames
-from rookery.sources import storage
 
 # Games numbered within a batch get the batch id in the bits above these.
 _BATCH_SHIFT = 40
@@ -57,6 +56,7 @@ COUNTS = T.StructType([
     T.StructField("game_count", T.LongType()),
 ])
 
+# What an ingest can write besides the parsed games.
 OUTPUTS = ("games", "curated", "opening_counts")
 
 
@@ -91,7 +91,11 @@ class ArchiveIngest:
     state_root: str
     outputs: tuple[str, ...] = ("games",)
     block_bytes: int = DEFAULT_BLOCK_BYTES
-    _ids: dict = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        unknown = set(self.outputs) - set(OUTPUTS)
+        if unknown:
+            raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
 
     # state --------------------------------------------------------------------
     def _latest(self, kind: str, below: int) -> int | None:
@@ -262,4 +266,4 @@ def ingest(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str
     return job
 
 
-__all__ = ["ArchiveIngest", "ingest", "storage"]
+__all__ = ["ArchiveIngest", "OUTPUTS", "ingest"]

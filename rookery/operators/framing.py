@@ -15,6 +15,10 @@ Instead every file is cut into byte ranges ("blocks", ``pos div block_bytes``):
    carry-in: the record still open when the block starts, and how many
    records opened before it in the whole input.  The table is written once
    to the shared checkpoint folder.
+   The same pass measures copies: when they add a quarter to the volume, or
+   flood one block beyond four times the largest block's lines, lines are
+   de-duplicated (combined map-side) before step 3, so a heavily copied file
+   cannot flood one task.
 2. Each line looks up its block's row (a broadcast join when the written
    table's size is under Spark's broadcast threshold; a block row is a few
    dozen bytes, so 128 MiB blocks of 100 TB fit in a few MB) and is routed to
@@ -41,6 +45,11 @@ from rookery.session import run_dir
 
 # Bytes of one file handled by one window partition.
 DEFAULT_BLOCK_BYTES = 128 * 1024 * 1024
+# Lines are de-duplicated before routing when copies add at least a quarter
+# to the bytes shuffled, or when one block's bytes (copies included) reach
+# four times the widest block's span.
+COPY_VOLUME = 1.25
+COPY_SKEW = 4.0
 
 
 def _opening_line(line: Column) -> Column:
@@ -90,6 +99,10 @@ def frame_lines(
         F.count_distinct(opening_pos).cast("long").alias("n_open"),
         F.min(opening_pos).alias("first_open"),
         F.max(opening_pos).alias("last_open"),
+        # Bytes held and bytes spanned: lines sit at distinct byte offsets,
+        # so bytes beyond the span can only be copies.
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+        (F.max(F.col("pos") + F.octet_length("line") + 1) - F.min("pos")).alias("span"),
     )
     spark = lines.sparkSession
     table = run_dir(spark, "block-carry")
@@ -99,6 +112,18 @@ def frame_lines(
     # Spark broadcasts the table when its size on disk is under
     # spark.sql.autoBroadcastJoinThreshold and joins it by shuffle otherwise.
     carry_in = spark.read.parquet(table)
+    # Where some block holds many copies of its lines (a file listed several
+    # times), drop them before routing: the aggregation combines copies in
+    # each map task, so they are never shuffled to one block's task.
+    stats = carry_in.agg(
+        F.sum("n_bytes").alias("held"), F.sum("span").alias("spanned"),
+        F.max("n_bytes").alias("most_held"), F.max("span").alias("widest"),
+    ).first()
+    if stats["held"] and (
+        stats["held"] >= COPY_VOLUME * stats["spanned"] or stats["most_held"] >= COPY_SKEW * stats["widest"]
+    ):
+        base = base.dropDuplicates(["path", "pos"])
+    carry_in = carry_in.drop("n_bytes", "span")
 
     routed = base.join(carry_in.drop("archive"), ["path", "blk"], "left")
     # Lines before the block's first opening line continue the record carried
@@ -141,13 +166,13 @@ def block_carry(blocks: DataFrame) -> DataFrame:
     """Per block, what flows in from earlier blocks.
 
     ``blocks`` has one row per ``(path, blk)`` with ``archive``, ``n_open``,
-    ``first_open`` and ``last_open``.  Returns ``path, blk, archive,
+    ``first_open``, ``last_open``, ``n_bytes`` and ``span``.  Returns ``path, blk, archive,
     dest_archive, first_open, carry_path, carry_pos, carry_blk, opens_before,
     archive_base, archive_no``; the carry is the record still open when the
     block starts.
     """
     b = blocks.select(
-        "path", "blk", "n_open", "first_open", "last_open", "archive",
+        "path", "blk", "n_open", "first_open", "last_open", "archive", "n_bytes", "span",
         pgn.shard_of(F.col("path")).alias("shard"),
     )
     in_archive = Window.partitionBy("archive").orderBy("shard", "blk")
@@ -173,7 +198,7 @@ def block_carry(blocks: DataFrame) -> DataFrame:
         F.row_number().over(in_order).cast("long").alias("archive_no"),
     )
     return b.join(archives, "archive").select(
-        "path", "blk", "archive", F.col("archive").alias("dest_archive"), "first_open",
+        "path", "blk", "archive", F.col("archive").alias("dest_archive"), "first_open", "n_bytes", "span",
         F.col("_carry.p").alias("carry_path"),
         F.col("_carry.o").alias("carry_pos"),
         F.col("_carry.b").alias("carry_blk"),

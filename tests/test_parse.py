@@ -133,3 +133,15 @@ def test_archive_inventory(spark, lines_df):
     assert second.n_games == 2 and second.lead_lines == len(GAME_B) - 3
     partial = inv["raw/2024-07/games-2024-07-p000-partial.pgn"]
     assert partial.n_games == 2 and partial.n_complete == 1
+
+
+def test_heavily_copied_file_is_deduplicated_before_routing(spark):
+    rows = made_up_lines()
+    copied = rows + [r for r in rows if r[0].endswith("-00.pgn")] * 9
+    once = spark.createDataFrame(rows, schemas.PGN_LINES)
+    many = spark.createDataFrame(copied, schemas.PGN_LINES)
+    got = records.parse_games(many, 128)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, records.parse_games(once, 128).collect()))
+    got.collect()
+    final = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Exchange hashpartitioning(path" in final

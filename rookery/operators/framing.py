@@ -82,8 +82,11 @@ def frame_lines(
     - ``archive_no``: the archive's place (from 1) among all archives, so
       ``(archive_no, seq)`` orders lines across the whole input;
     - ``dest_path``, ``dest_blk``: the block the line was routed to.  The
-      result is partitioned by them and every record lies whole in one such
-      block, so grouping by keys that include them needs no shuffle.
+      result is partitioned by them, and every record lies whole in one such
+      block, so grouping by keys that include them needs no shuffle;
+    - ``far_tail``, present only when some record spans a whole block: true
+      for lines of such blocks, which stay in their own block, so that record
+      is spread over several blocks and its pieces must be merged.
     """
     archive = archive_key if archive_key is not None else pgn.archive_of(F.col("path"))
     # A source that already cut files into byte ranges (see
@@ -115,9 +118,11 @@ def frame_lines(
     # Where some block holds many copies of its lines (a file listed several
     # times), drop them before routing: the aggregation combines copies in
     # each map task, so they are never shuffled to one block's task.
+    inside_one_record = F.col("first_open").isNull() & F.col("carry_path").isNotNull()
     stats = carry_in.agg(
         F.sum("n_bytes").alias("held"), F.sum("span").alias("spanned"),
         F.max("n_bytes").alias("most_held"), F.max("span").alias("widest"),
+        F.count_if(inside_one_record).alias("interior"),
     ).first()
     if stats["held"] and (
         stats["held"] >= COPY_VOLUME * stats["spanned"] or stats["most_held"] >= COPY_SKEW * stats["widest"]
@@ -125,16 +130,23 @@ def frame_lines(
         base = base.dropDuplicates(["path", "pos"])
     carry_in = carry_in.drop("n_bytes", "span")
 
+    long_records = bool(stats["interior"])
     routed = base.join(carry_in.drop("archive"), ["path", "blk"], "left")
     # Lines before the block's first opening line continue the record carried
-    # in from an earlier block, and go to that record's block.
-    tail = (F.col("first_open").isNull() | (F.col("pos") < F.col("first_open"))) & F.col("carry_path").isNotNull()
+    # in from an earlier block, and go to that record's block.  A block with
+    # no opening line at all lies inside one long record: its lines stay
+    # where they are and take that record from the block table, so a huge
+    # record is spread over as many tasks as it has blocks.
+    interior = F.col("first_open").isNull() & F.col("carry_path").isNotNull()
+    tail = (F.col("pos") < F.col("first_open")) & F.col("carry_path").isNotNull()
     routed = routed.select(
         "path", "pos", "line", *carry, "opens", "shard",
         pgn.sequence_of(F.col("shard"), F.col("pos")).alias("seq"),
         F.when(tail, F.col("carry_path")).otherwise(F.col("path")).alias("dest_path"),
         F.when(tail, F.col("carry_blk")).otherwise(F.col("blk")).alias("dest_blk"),
-        tail.alias("_tail"),
+        F.coalesce(tail, F.lit(False)).alias("_tail"),
+        F.coalesce(interior, F.lit(False)).alias("_interior"),
+        "carry_path", "carry_pos",
         "opens_before", "archive_base", "archive_no", "dest_archive",
     )
     in_block = Window.partitionBy("dest_path", "dest_blk").orderBy("seq")
@@ -149,17 +161,21 @@ def frame_lines(
         .withColumn("_rec_pos", F.max(F.when(F.col("opens"), F.col("pos"))).over(running))
         .withColumn("_count", F.sum(F.col("opens").cast("long")).over(running))
     )
-    return local.select(
+    out = [
         "path", "pos", "line", *carry,
         F.col("dest_archive").alias("archive"), "shard", "seq", "opens",
-        F.when(F.col("_rec_pos").isNotNull(), F.col("dest_path")).alias("rec_path"),
-        F.col("_rec_pos").alias("rec_pos"),
-        F.when(F.col("_tail"), F.col("opens_before"))
+        F.when(F.col("_rec_pos").isNotNull(), F.col("dest_path"))
+        .when(F.col("_interior"), F.col("carry_path")).alias("rec_path"),
+        F.coalesce(F.col("_rec_pos"), F.when(F.col("_interior"), F.col("carry_pos"))).alias("rec_pos"),
+        F.when(F.col("_tail") | F.col("_interior"), F.col("opens_before"))
         .otherwise(F.col("opens_before") + F.col("_count")).alias("rec_no"),
         F.col("archive_base").alias("rec_base"),
         "archive_no",
         "dest_path", "dest_blk",
-    )
+    ]
+    if long_records:
+        out.append(F.col("_interior").alias("far_tail"))
+    return local.select(*out)
 
 
 def block_carry(blocks: DataFrame) -> DataFrame:

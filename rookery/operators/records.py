@@ -37,8 +37,9 @@ def games_from_frames(framed: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 
     Framing routes every line of a record to the block its record opens in,
     so this aggregation groups within the existing partitioning: no shuffle.
-    Each line's key and value are extracted once, and lines that cannot
-    contribute are dropped first.
+    Only when some record spans whole blocks are its per-block pieces merged
+    by a second, small aggregation.  Each line's key and value are extracted
+    once, and lines that cannot contribute are dropped first.
     """
     keyed = framed.where(F.col("rec_path").isNotNull()).select(
         "dest_path", "dest_blk", "rec_path", "rec_pos", "rec_no", "archive", "seq", *carry,
@@ -48,13 +49,37 @@ def games_from_frames(framed: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
         F.col("line"),
     )
     recs = keyed.where(_relevant(F.col("Key"), F.col("line"))).drop("line")
-    agg = recs.groupBy("dest_path", "dest_blk", "rec_path", "rec_pos").agg(
-        F.min("rec_no").alias("GameID"),
-        F.first("archive").alias("archive"),
-        *[F.min_by(c, "seq").alias(c) for c in carry],
-        *[_first_value(f) for f in schemas.GAME_FIELDS],
-        F.max("_ends").alias("complete"),
-    )
+    if "far_tail" not in framed.columns:
+        agg = recs.groupBy("dest_path", "dest_blk", "rec_path", "rec_pos").agg(
+            F.min("rec_no").alias("GameID"),
+            F.first("archive").alias("archive"),
+            *[F.min_by(c, "seq").alias(c) for c in carry],
+            *[_first_value(f) for f in schemas.GAME_FIELDS],
+            F.max("_ends").alias("complete"),
+        )
+    else:
+        # Some record spans whole blocks: reduce each block's piece where it
+        # is, keeping each field's first position, then merge the (small)
+        # pieces of every record.
+        def first_seq(field: str) -> F.Column:
+            return F.min(F.when(F.col("Key") == F.lit(field), F.col("seq"))).alias(f"_{field}_seq")
+
+        pieces = recs.groupBy("dest_path", "dest_blk", "rec_path", "rec_pos").agg(
+            F.min("rec_no").alias("GameID"),
+            F.first("archive").alias("archive"),
+            F.min("seq").alias("_first_seq"),
+            *[F.min_by(c, "seq").alias(c) for c in carry],
+            *[_first_value(f) for f in schemas.GAME_FIELDS],
+            *[first_seq(f) for f in schemas.GAME_FIELDS],
+            F.max("_ends").alias("complete"),
+        )
+        agg = pieces.groupBy("rec_path", "rec_pos").agg(
+            F.min("GameID").alias("GameID"),
+            F.first("archive").alias("archive"),
+            *[F.min_by(c, "_first_seq").alias(c) for c in carry],
+            *[F.min_by(f, f"_{f}_seq").alias(f) for f in schemas.GAME_FIELDS],
+            F.max("complete").alias("complete"),
+        )
     return agg.select(
         F.col("rec_path").alias("path"),
         F.col("rec_pos").alias("pos"),
@@ -157,8 +182,10 @@ def records(lines: DataFrame, max_records: int = 100000,
     by newlines with trailing empty lines removed.  Complete and incomplete
     records are both kept; text before an archive's first record is not.
     """
-    framed = frame_lines(lines, block_bytes).where(F.col("rec_path").isNotNull())
-    grouped = framed.groupBy("dest_path", "dest_blk", "rec_path", "rec_pos").agg(
+    framed = frame_lines(lines, block_bytes)
+    keys = ["rec_path", "rec_pos"] if "far_tail" in framed.columns else ["dest_path", "dest_blk", "rec_path", "rec_pos"]
+    framed = framed.where(F.col("rec_path").isNotNull())
+    grouped = framed.groupBy(*keys).agg(
         F.min("rec_no").alias("rec_no"),
         F.min("rec_base").alias("rec_base"),
         F.first("archive").alias("archive"),

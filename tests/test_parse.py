@@ -145,3 +145,24 @@ def test_heavily_copied_file_is_deduplicated_before_routing(spark):
     got.collect()
     final = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "Exchange hashpartitioning(path" in final
+
+
+def test_long_record_is_spread_over_blocks(spark):
+    from rookery.operators.framing import frame_lines
+
+    t = dt.datetime(2024, 8, 1)
+    # A made-up game whose record carries a long stretch of clock comments
+    # between its tags and its movetext.
+    long_game = GAME_A[:6] + [f"[%clk 0:00:{i % 60:02d}] }} filler {i}" for i in range(400)] + GAME_A[6:]
+    rows = to_rows("raw/2024-07/games-2024-07-p001-00.pgn", long_game + GAME_B, t)
+    df = spark.createDataFrame(rows, schemas.PGN_LINES)
+    framed = frame_lines(df, 512)
+    assert "far_tail" in framed.columns
+    blocks = framed.where(F.col("rec_pos") == 0).select("dest_blk").distinct().count()
+    assert blocks > 5
+    got = records.parse_games(df, 512).select("path", "pos", *schemas.GAME_FIELDS)
+    _, got_rows = spark_rows(got)
+    want = expected(pd.DataFrame(rows, columns=["path", "modified", "pos", "line"]))
+    want_rows = [tuple(None if pd.isna(v) else v for v in r) for r in want]
+    assert same_rows(got_rows, want_rows), diff(got_rows, want_rows)
+    assert len(got_rows) == 2

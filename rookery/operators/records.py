@@ -119,19 +119,24 @@ def quarantine_lines(lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -
     """Raw lines that belong to no complete game, with the reason.
 
     ``lead``: before the archive's first record; ``incomplete``: inside a record
-    that never completes.  Incomplete records are few, so their keys are a
-    small side that AQE broadcasts when its measured size allows.
+    that never completes.  Completeness is a window over each record's lines;
+    records lie whole in one framing block, so that window needs no shuffle
+    (unless some record spans whole blocks, when it is partitioned by record).
     """
     framed = frame_lines(lines, block_bytes)
-    games = games_from_frames(framed)
-    incomplete = games.where(~F.col("complete")).select(
-        F.col("path").alias("rec_path"), F.col("pos").alias("rec_pos")
-    )
-    lead = framed.where(F.col("rec_path").isNull()).select("path", "pos", "line", F.lit("lead").alias("reason"))
-    partial = framed.join(incomplete, ["rec_path", "rec_pos"], "left_semi").select(
-        "path", "pos", "line", F.lit("incomplete").alias("reason")
-    )
-    return lead.unionByName(partial)
+    if "far_tail" in framed.columns:
+        # Lines outside any record keep their block as key, so text before
+        # the first record is never gathered into one partition.
+        no_record = F.col("rec_path").isNull()
+        record = Window.partitionBy(
+            "rec_path", "rec_pos", F.when(no_record, F.col("dest_path")), F.when(no_record, F.col("dest_blk")))
+    else:
+        record = Window.partitionBy("dest_path", "dest_blk", "rec_path", "rec_pos")
+    ends = F.max(pgn.is_result_line(F.col("line"))).over(record)
+    checked = framed.select("path", "pos", "line", "rec_path", ends.alias("_complete"))
+    outside = checked.where(F.col("rec_path").isNull() | ~F.col("_complete"))
+    reason = F.when(F.col("rec_path").isNull(), F.lit("lead")).otherwise(F.lit("incomplete"))
+    return outside.select("path", "pos", "line", reason.alias("reason"))
 
 
 def archive_inventory(lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:

@@ -213,3 +213,14 @@ def eco_family_counts(games: DataFrame) -> DataFrame:
         .otherwise(F.lit("?"))
     return games.select("Month", family.alias("family")).groupBy("Month", "family").agg(
         F.count(F.lit(1)).alias("games"))
+
+
+def top_openings_by_band(curated: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most played openings in each rating band of curated games,
+    most games first, ties by name (NULL last).  The per-band limit is a
+    literal, so Spark keeps at most ``k`` rows per band in each task before
+    the final ranking."""
+    counts = curated.groupBy("EloRange", "Opening").agg(F.count(F.lit(1)).alias("game_count"))
+    order = Window.partitionBy("EloRange").orderBy(F.col("game_count").desc(), F.col("Opening").asc_nulls_last())
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("EloRange", "rank", "Opening", "game_count")

@@ -466,3 +466,7 @@ def result_share_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eco_family_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.eco_family_counts(_games(spark, tables_dir))
+
+
+def top_openings_by_band(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return analytics.top_openings_by_band(curate.curate_games(_games(spark, tables_dir)), k)

@@ -53,3 +53,8 @@ def test_union_samples_empty_is_typed(spark):
 
     empty = sampling.union_samples(spark, [], schemas.CURATED)
     assert empty.count() == 0 and empty.schema == schemas.CURATED
+
+
+def test_top_openings_by_band_limits_per_task(spark, data_dir):
+    text = plan_text(q.top_openings_by_band(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in text

@@ -31,9 +31,15 @@ def read_pgn_text(spark: SparkSession, paths: str | list[str], relative_to: str
     if isinstance(paths, str):
         paths = [paths]
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    return lines_from_text(reader.text(paths).select("value", "_metadata"), relative_to)
+
+
+def lines_from_text(text: DataFrame, relative_to: str | None = None) -> DataFrame:
+    """Turn text-source rows (``value`` and the ``_metadata`` column) into
+    lines with file, arrival, byte offset and split."""
     # File paths come URI-encoded (a space is %20); decode them, keeping '+'.
     uri = F.col("_metadata.file_path")
-    raw = reader.text(paths).select(
+    raw = text.select(
         F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("blk"),

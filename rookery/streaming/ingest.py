@@ -32,6 +32,7 @@ from rookery.functions import pgn
 from rookery.operators import curate
 from rookery.operators.framing import DEFAULT_BLOCK_BYTES, frame_lines
 from rookery.operators.records import games_from_frames
+from rookery.sources.archives import lines_from_text
 
 # Games numbered within a batch get the batch id in the bits above these.
 _BATCH_SHIFT = 40
@@ -56,6 +57,10 @@ COUNTS = T.StructType([
     T.StructField("game_count", T.LongType()),
 ])
 
+# How old a landed file may look and still be read (the file source's default
+# of 7 days would skip archives whose timestamps were kept when copied).
+MAX_FILE_AGE = "36500d"
+
 # What an ingest can write besides the parsed games.
 OUTPUTS = ("games", "curated", "opening_counts")
 
@@ -91,6 +96,7 @@ class ArchiveIngest:
     state_root: str
     outputs: tuple[str, ...] = ("games",)
     block_bytes: int = DEFAULT_BLOCK_BYTES
+    relative_to: str | None = None
 
     def __post_init__(self) -> None:
         unknown = set(self.outputs) - set(OUTPUTS)
@@ -117,6 +123,9 @@ class ArchiveIngest:
     # one micro-batch ---------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        if "_metadata" in batch.columns:
+            # Landed PGN text: give each line its file, arrival and byte offset.
+            batch = lines_from_text(batch, self.relative_to).drop("blk")
         new = batch.select("path", "modified", "pos", "line")
         arrived_before = self._read_state("files", FILES, batch_id)
         waiting = self._read_state("waiting", WAITING, batch_id)
@@ -208,12 +217,21 @@ class ArchiveIngest:
         arrived.unpersist()
 
     # whole stream --------------------------------------------------------------
-    def run(self, landing_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-        """Process every file that has landed, then stop (``availableNow``)."""
-        reader = self.spark.readStream.schema(schemas.PGN_LINES)
+    def run(self, landing_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
+            text: bool = False) -> None:
+        """Process every file that has landed, then stop (``availableNow``).
+
+        Landed files are line tables (Parquet with the raw-lines schema), or,
+        with ``text``, PGN text files (plain or zstd-compressed)."""
+        # Files keep their own modification times (an archive copied with its
+        # timestamps can look weeks old), so no file is too old to ingest.
+        reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(landing_dir)
+        if text:
+            stream = reader.option("recursiveFileLookup", "true").text(landing_dir).select("value", "_metadata")
+        else:
+            stream = reader.schema(schemas.PGN_LINES).parquet(landing_dir)
         query = (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
@@ -259,10 +277,14 @@ def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 
 def ingest(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
            outputs: tuple[str, ...] = ("games",), max_files_per_trigger: int | None = None,
-           block_bytes: int = DEFAULT_BLOCK_BYTES) -> ArchiveIngest:
-    """Run the ingest over everything landed so far and return it for reading."""
-    job = ArchiveIngest(spark, out_root, f"{checkpoint}/rookery-state", outputs, block_bytes)
-    job.run(landing_dir, f"{checkpoint}/stream", max_files_per_trigger)
+           block_bytes: int = DEFAULT_BLOCK_BYTES, text: bool = False,
+           relative_to: str | None = None) -> ArchiveIngest:
+    """Run the ingest over everything landed so far and return it for reading.
+
+    With ``text`` the landed files are PGN text; ``relative_to`` then trims
+    their paths as :func:`rookery.sources.archives.read_pgn_text` does."""
+    job = ArchiveIngest(spark, out_root, f"{checkpoint}/rookery-state", outputs, block_bytes, relative_to)
+    job.run(landing_dir, f"{checkpoint}/stream", max_files_per_trigger, text)
     return job
 
 

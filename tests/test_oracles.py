@@ -1,4 +1,5 @@
-"""Each query compared with its DuckDB statement on the sf0.01 tables."""
+"""Each query compared with its DuckDB statement on the sf0.01 tables and on
+the small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -11,9 +12,10 @@ STATEMENTS = load_all()
 NAMES = sorted(n for n in STATEMENTS if hasattr(table_queries, n))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_sql(spark, data_dir, name):
-    tables = f"{data_dir}/sf0.01"
+def test_query_matches_sql(spark, data_dir, name, scale):
+    tables = f"{data_dir}/{scale}"
     got_cols, got = spark_rows(getattr(table_queries, name)(spark, tables))
     want_cols, want = duck_rows(STATEMENTS[name], tables, TABLES)
     assert got_cols == want_cols

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 # Tokens that end a game's movetext.
 RESULT_TOKENS = ["1-0", "0-1", "1/2-1/2", "*"]
 
-# A shard file of a monthly archive: games-<yyyy-MM>-p<NNN>-<KK>.pgn.  Shards
-# with the same month and part number form one archive, read in KK order.
-SHARD_NAME = r"^((?:.*/)?games-[0-9]{4}-[0-9]{2}-p[0-9]+)-([0-9]+)\.pgn$"
+# A shard file of a monthly archive: games-<yyyy-MM>-p<NNN>-<KK>.pgn, possibly
+# compressed (.pgn.zst).  Shards with the same month and part number form one
+# archive, read in KK order.
+SHARD_NAME = r"^((?:.*/)?games-[0-9]{4}-[0-9]{2}-p[0-9]+)-([0-9]+)\.pgn((?:\.[A-Za-z0-9]+)?)$"
 
 # Bits reserved for the byte offset when a line's place in its archive is
 # packed into one long: (shard << POS_BITS) | pos.  Files up to 1 TiB.
@@ -23,7 +24,7 @@ POS_BITS = 40
 
 def archive_of(path: Column) -> Column:
     """The archive a file belongs to: a shard's path without ``-KK``, else the path."""
-    return F.when(path.rlike(SHARD_NAME), F.regexp_replace(path, SHARD_NAME, "$1.pgn")).otherwise(path)
+    return F.when(path.rlike(SHARD_NAME), F.regexp_replace(path, SHARD_NAME, "$1.pgn$3")).otherwise(path)
 
 
 def shard_of(path: Column) -> Column:

@@ -56,8 +56,11 @@ def test_text_round_trip(spark, data_dir):
 def test_zstd_archive(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     root = tempfile.mkdtemp(prefix="rookery-zst-")
-    hot = "raw/2024-08/games-2024-08-full.pgn"
-    render(spark, tables, root, compress=(hot,))
+    # The hot single-file archive and every shard of one multi-file archive
+    # arrive compressed; the shards are still joined into one archive.
+    paths = {r.path for r in read_pgn_lines(spark, tables).select("path").distinct().collect()}
+    compressed = {"raw/2024-08/games-2024-08-full.pgn"} | {p for p in paths if "games-2024-07-p000-" in p}
+    render(spark, tables, root, compress=tuple(compressed))
     lines = read_pgn_text(spark, root, relative_to=root)
     lines = lines.withColumn("path", F.regexp_replace("path", r"\.zst$", ""))
     got = records.parse_games(lines)

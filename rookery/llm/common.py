@@ -49,3 +49,26 @@ def _value_lengths(values: pa.Array) -> list[int]:
     import pyarrow.compute as pc
 
     return pc.fill_null(pc.binary_length(values), 0).to_pylist()
+
+
+def key_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, dict[str, list]]]:
+    """The rows of each key, from batches in which rows with equal first columns lie together."""
+    own, rows = None, None
+    for batch in batches:
+        columns = {name: batch.column(name).to_pylist() for name in batch.schema.names}
+        marks = list(zip(*list(columns.values())[:keys]))
+        start = 0
+        for end in range(1, len(marks) + 1):
+            if end < len(marks) and marks[end] == marks[start]:
+                continue
+            part = {name: column[start:end] for name, column in columns.items()}
+            if marks[start] == own:
+                for name in part:
+                    rows[name] += part[name]
+            else:
+                if rows:
+                    yield own, rows
+                own, rows = marks[start], part
+            start = end
+    if rows:
+        yield own, rows

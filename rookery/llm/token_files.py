@@ -1,8 +1,8 @@
 """Token ids in raw binary files, with an index that finds a document in constant time.
 
 Each shard is two files.  ``<name>.ids`` holds the ids of its documents one after
-another, as little-endian unsigned 32-bit integers.  ``<name>.index`` holds a
-minimal perfect hash of the document keys: a key leads to a slot of its own, and
+another, as little-endian unsigned integers of 16 bits, or of 32 if the vocabulary
+needs them.  ``<name>.index`` holds a minimal perfect hash of the document keys: a key leads to a slot of its own, and
 the slot stores the key's fingerprint and where its ids start and end.
 """
 
@@ -76,10 +76,10 @@ def _files(folder: str):
     return FileSystem.from_uri(folder)
 
 
-def save_index(keys: np.ndarray, ends: np.ndarray, nulls: int) -> bytes:
+def save_index(keys: np.ndarray, ends: np.ndarray, nulls: int, width: int) -> bytes:
     """The index of a shard whose rows have these keys, null keys first, and end at ``ends``.
 
-    Rows with an equal key lie side by side; the key's slot covers all of them.
+    ``width`` is the size of an id in bytes.  Rows with an equal key lie side by side; the key's slot covers all of them.
     """
     starts = np.concatenate([[0], ends[:-1]]).astype(np.uint64) if len(ends) else ends.astype(np.uint64)
     own, first, n = np.unique(keys[nulls:], return_index=True, return_counts=True)
@@ -92,7 +92,7 @@ def save_index(keys: np.ndarray, ends: np.ndarray, nulls: int) -> bytes:
     out = io.BytesIO()
     bits = {f"level{i}": np.packbits(x) for i, x in enumerate(hashed.levels)}
     np.savez(
-        out, keys=keys, nulls=nulls, starts=starts, ends=ends.astype(np.uint64), table=table,
+        out, keys=keys, nulls=nulls, width=width, starts=starts, ends=ends.astype(np.uint64), table=table,
         sizes=np.array([len(x) for x in hashed.levels], np.int64), **bits,
     )
     return out.getvalue()
@@ -110,6 +110,7 @@ class Shard:
         self.hash = PerfectHash(
             [np.unpackbits(index[f"level{i}"], count=n).astype(bool) for i, n in enumerate(index["sizes"])]
         )
+        self.type = np.dtype(f"<u{int(index['width'])}")
         self.payload = files.open_input_file(f"{path}/{name}.ids")
 
     def find(self, keys: np.ndarray) -> list[range]:
@@ -118,16 +119,17 @@ class Shard:
         slots = self.hash.slots(own)
         held = slots >= 0
         held[held] = self.table["print"][slots[held]] == mixed(own[held], 99) >> np.uint64(32)
-        entries = self.table[slots]  if len(self.table) else self.table
+        entries = self.table[slots] if len(self.table) else self.table
         return [
             range(int(entries["row"][i]), int(entries["row"][i]) + int(entries["rows"][i])) if ok else range(0)
             for i, ok in enumerate(held)
         ]
 
-    def ids(self, row: int) -> bytes:
-        """The ids of one row, as they lie in the file."""
-        start, end = 4 * int(self.starts[row]), 4 * int(self.ends[row])
-        return self.payload.read_at(end - start, start)
+    def ids(self, row: int) -> np.ndarray:
+        """The ids of one row."""
+        start, end = int(self.starts[row]), int(self.ends[row])
+        raw = self.payload.read_at((end - start) * self.type.itemsize, start * self.type.itemsize)
+        return np.frombuffer(raw, self.type)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -142,6 +144,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         from pyspark import TaskContext
 
         own, end = encoder(tokenizer), end_id.to_bytes(4, "little")
+        width = 2 if max(len(own.tokens) - 1, end_id) < 2**16 else 4
         files, path = _files(folder)
         files.create_dir(path, recursive=True)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
@@ -149,14 +152,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         with files.open_output_stream(f"{path}/{name}.ids") as out:
             for part in text_slices(batches, "text"):
                 ids = [own.encode(x or b"") + end for x in part.column("text").to_pylist()]
-                out.write(b"".join(ids))
+                out.write(np.frombuffer(b"".join(ids), "<u4").astype(f"<u{width}").tobytes())
                 nulls += part.column("doc_id").null_count
                 keys.append(part.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
                 lengths += [len(x) // 4 for x in ids]
         ends = np.cumsum(lengths, dtype=np.int64)
         all_keys = np.concatenate(keys) if keys else np.array([], np.int64)
         with files.open_output_stream(f"{path}/{name}.index") as out:
-            out.write(save_index(all_keys, ends, nulls))
+            out.write(save_index(all_keys, ends, nulls, width))
         yield pa.RecordBatch.from_pydict(
             {"shard": [name], "part": [int(name[:6])], "n_docs": [len(all_keys)], "n_tokens": [sum(lengths)]}
         )
@@ -182,7 +185,7 @@ def read_token_files(catalogue: DataFrame, folder: str) -> DataFrame:
                     rows += found
                 at = np.array(rows, np.int64)
                 keys = pa.array(shard.keys[at], pa.int64(), mask=at < shard.nulls)
-                sums = [zlib.crc32(shard.ids(row)) for row in rows]
+                sums = [zlib.crc32(shard.ids(row).astype("<u4").tobytes()) for row in rows]
                 yield pa.RecordBatch.from_arrays(
                     [keys, pa.array(shard.starts[at] + before), pa.array(shard.ends[at] - shard.starts[at]),
                      pa.array(sums, pa.int64())],

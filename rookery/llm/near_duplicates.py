@@ -4,8 +4,8 @@ A document's sketch is the smallest hashes of its three-word shingles.  Document
 that retain the same two values in a row meet in an inverted list.  In a list, the
 sketch of the union of two documents estimates their similarity, and each document
 joins the leaders it resembles.  Similar documents have a leader in common, since
-one minus the similarity is a distance.  Among the documents of a leader, the full
-sets of shingles decide which are linked.
+one minus the similarity is a distance.  Among documents that leaders connect, the
+full sets of shingles decide which are linked.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ LISTED = 16
 # leader that it resembles by JOIN.  At a threshold of 0.85 or more, documents have
 # a distance of 0.15 at most, so a common leader lies within 0.3 + 0.15 of both; the
 # rest of the way to JOIN is left to the estimate's error.
-LEADER, JOIN = 0.7, 0.35
-# Documents of a leader that are compared in one task.
+LEADER, JOIN = 0.7, 0.4
+# Documents of a connected group that are compared in one task; larger groups are
+# dealt out as pairs of parts.
 BLOCK = 8192
 
 
@@ -56,17 +57,39 @@ def resemblance(sketches: np.ndarray, own: np.ndarray) -> np.ndarray:
     return both / np.maximum(kept.sum(1) + mine - both, 1)
 
 
+class Union:
+    """Sets of numbers that links have joined."""
+
+    def __init__(self, size: int):
+        self.parent = list(range(size))
+
+    def root(self, x: int) -> int:
+        while self.parent[x] != x:
+            self.parent[x] = x = self.parent[self.parent[x]]
+        return x
+
+    def join(self, a: int, b: int) -> None:
+        a, b = self.root(a), self.root(b)
+        self.parent[max(a, b)] = min(a, b)
+
+    def links(self, names: Sequence[int]) -> list[tuple[int, int]]:
+        """Each number's name with that of the first it is joined to."""
+        return [(names[r], names[i]) for i in range(len(names)) if (r := self.root(i)) != i]
+
+
 def _join_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(leader, set) of the sets of each inverted list."""
+    """Links that connect the sets of each inverted list with the leaders they resemble."""
     out: list[tuple[int, int]] = []
     for _, rows in key_groups(batches, 1):
         sketches = np.frombuffer(b"".join(rows["sketch"]), "<u4").reshape(-1, SKETCH)
-        leaders = [0]
+        leaders, joined = [0], Union(len(sketches))
         for i in range(1, len(sketches)):
             near = resemblance(sketches[leaders], sketches[i])
-            out += [(rows["set"][leaders[k]], rows["set"][i]) for k in np.flatnonzero(near >= JOIN)]
+            for k in np.flatnonzero(near >= JOIN):
+                joined.join(leaders[k], i)
             if near.max() < LEADER:
                 leaders.append(i)
+        out += joined.links(rows["set"])
         if len(out) > 50_000:
             yield _pairs(out)
             out = []
@@ -113,16 +136,10 @@ def _confirm(per_cent: int, size: int) -> Callable:
             # Rows that share an id can bring texts of other sets.
             found = [(name, own) for name, own in found if _digest(own) == name]
             names, sets = zip(*found) if found else ((), ())
-            parent = list(range(len(sets)))
-
-            def root(x: int) -> int:
-                while parent[x] != x:
-                    parent[x] = x = parent[parent[x]]
-                return x
-
+            joined = Union(len(sets))
             for a, b in linked(sets, per_cent):
-                parent[root(b)] = root(a)
-            yield _pairs([(names[root(i)], names[i]) for i in range(len(sets)) if root(i) != i])
+                joined.join(a, b)
+            yield _pairs(joined.links(names))
 
     return confirm
 
@@ -170,14 +187,10 @@ def near_duplicate_groups(
     shared = members.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("list")
     sketches = rows.groupBy("set").agg(F.first("sketch").alias("sketch"))
     listed = members.join(shared, "list").join(sketches, "set").select("list", "set", "sketch")
-    joined = written(
-        spark,
-        listed.repartition("list").sortWithinPartitions("list", "set").mapInArrow(_join_leaders, "a bigint, b bigint")
-        .distinct(),
-        "leaders",
-    )
-    cells = joined.union(joined.select("a", "a").distinct()).toDF("leader", "set")
-    blocks = cells.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n"))
+    near = listed.repartition("list").sortWithinPartitions("list", "set").mapInArrow(_join_leaders, "a bigint, b bigint")
+    cells = components(spark, near).select(F.col("component").alias("leader"), F.col("node").alias("set"))
+    blocks = cells.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / (BLOCK // 2)).cast("int").alias("n"))
+    # A part alone in its group is dealt once; of several, each meets every other.
     own, other = F.pmod("set", "n").cast("int"), F.col("other")
     dealt = cells.join(blocks, "leader").select(
         "leader", "set", own.alias("own"), F.explode(F.expr("sequence(0, n - 1)")).alias("other")

@@ -88,6 +88,15 @@ def tag_key(line: Column) -> Column:
     )
 
 
+def field_key(line: Column) -> Column:
+    """The game field that a line states: ``Moves`` for movetext, the name of a tag
+    line, ``''`` for any other line, such as a comment that quotes a tag.  Movetext
+    is never a tag, so a tag named ``Moves`` states nothing."""
+    return F.when(is_movetext(line), F.lit("Moves")).otherwise(
+        F.regexp_extract(line, r'^\[(?!Moves\s)(\w+)\s+"', 1)
+    )
+
+
 def tag_value(line: Column) -> Column:
     """The whole line for movetext, else the text between the first and the
     last double quote (escapes kept); ``''`` when there is none."""

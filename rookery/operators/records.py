@@ -24,7 +24,7 @@ def _first_value(field: str) -> F.Column:
 def _relevant(key: F.Column, line: F.Column) -> F.Column:
     """Lines that can contribute to a game row: movetext, lines ending in a
     result token, and lines whose key is one of the 17 tags.  Everything else
-    (clock comments, extra tags, blank lines) is dropped before the shuffle."""
+    (clock comments, extra tags, blank lines) is dropped before the aggregation."""
     return key.isin(*schemas.GAME_FIELDS) | pgn.ends_in_result(line)
 
 
@@ -43,7 +43,7 @@ def games_from_frames(framed: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     """
     keyed = framed.where(F.col("rec_path").isNotNull()).select(
         "dest_path", "dest_blk", "rec_path", "rec_pos", "rec_no", "archive", "seq", *carry,
-        pgn.tag_key(F.col("line")).alias("Key"),
+        pgn.field_key(F.col("line")).alias("Key"),
         pgn.tag_value(F.col("line")).alias("Value"),
         pgn.is_result_line(F.col("line")).alias("_ends"),
         F.col("line"),

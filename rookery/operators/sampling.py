@@ -6,9 +6,8 @@ cell's fraction is ``target / count``.  Both sampling modes use a seeded hash
 of each row's content, never a random number stream, so the same seed and
 input give the same sample under any partitioning, retry or executor loss.
 
-The cell table has one row per (event, band): a handful per month, so it is
-joined to the games as a broadcast side whose size is bounded by
-``events x bands``.
+The cell table has one row per (event, band), a handful per month; Spark
+broadcasts it when its size allows.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rookery import schemas
+from rookery.session import run_dir
 
 MIN_COUNT = 100
 CAP = 2000
@@ -50,9 +50,9 @@ def sample_fractions(strata: DataFrame, cap: int | None = CAP) -> DataFrame:
     return cells.withColumn("sample_fraction", F.col("target") / F.col("count"))
 
 
-def _unit_hash(seed: int) -> F.Column:
-    """A number in [0, 1) from the row's content and the seed."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in _TIEBREAK])
+def _unit_hash(seed: int, *more: str) -> F.Column:
+    """A number in [0, 1) from the row's content (and columns ``more``) and the seed."""
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in (*_TIEBREAK, *more)])
     return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
 
 
@@ -61,12 +61,14 @@ def sample_stratified_bernoulli(curated: DataFrame, min_count: int = MIN_COUNT,
     """Keep each row of a kept cell with its cell's fraction.
 
     Cell sizes only approximate the target (binomial spread).  Rows of removed
-    cells are never kept.  No shuffle of game rows: the cell table is small
-    and joined by broadcast.
+    cells are never kept.  Exact copies of a row are counted and numbered, so
+    each of them is drawn on its own.
     """
     cells = sample_fractions(stratum_counts(curated, min_count), cap).select(*CELL, "sample_fraction")
-    joined = curated.join(F.broadcast(cells), CELL, "inner")
-    kept = joined.where(_unit_hash(seed) < F.col("sample_fraction"))
+    copies = curated.groupBy(*curated.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+    joined = rows.join(cells, CELL, "inner")
+    kept = joined.where(_unit_hash(seed, "_copy") < F.col("sample_fraction"))
     return kept.select(*curated.columns)
 
 
@@ -91,7 +93,7 @@ def sample_stratified_exact(curated: DataFrame, min_count: int = MIN_COUNT,
     """
     _ensure_group_limit(curated.sparkSession, cap)
     cells = sample_fractions(stratum_counts(curated, min_count), cap).select(*CELL, "target")
-    joined = curated.join(F.broadcast(cells), CELL, "inner").withColumn("_u", _unit_hash(seed))
+    joined = curated.join(cells, CELL, "inner").withColumn("_u", _unit_hash(seed))
     order = Window.partitionBy(*CELL).orderBy(F.col("_u"), *[F.col(c).asc_nulls_first() for c in _TIEBREAK])
     ranked = joined.withColumn("_rn", F.row_number().over(order))
     kept = ranked.where(F.col("_rn") <= F.lit(int(cap))).where(F.col("_rn") <= F.col("target"))
@@ -102,10 +104,11 @@ def number_games(sample: DataFrame, month: str) -> DataFrame:
     """Number rows 1..N by Event, then Site (NULL last), and key them.
 
     Each event owns one contiguous block.  There is no global window: rows are
-    range-partitioned on the sort key and sorted within each partition; each
-    row's place in its partition comes from ``monotonically_increasing_id``,
-    and a running sum over the per-partition counts (one row per partition,
-    broadcast) turns it into the global number.
+    range-partitioned on the sort key, sorted within each partition and written
+    once to the shared folder with their place in the partition.  A running sum
+    over the partitions' counts (one row each, broadcast) turns that place into
+    the global number.  Range bounds are sampled anew whenever a plan runs, so
+    counts and places must come from the same written rows.
     """
     order = [F.col("Event").asc(), F.col("Site").asc_nulls_last()]
     tiebreak = [F.col(c).asc_nulls_first() for c in _TIEBREAK if c != "Site"]
@@ -117,6 +120,9 @@ def number_games(sample: DataFrame, month: str) -> DataFrame:
         .withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     )
+    path = run_dir(sample.sparkSession, "numbered")
+    ordered.write.parquet(path)
+    ordered = sample.sparkSession.read.schema(ordered.schema).parquet(path)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -8,6 +8,10 @@ RES = re.compile(r"(^|\s)(1-0|0-1|1/2-1/2|\*)$", re.ASCII)
 def key(line):
     if line.startswith("1."): return "Moves"
     m = re.search(r"\[(\S*)\s", line, re.ASCII); return m.group(1) if m else ""
+def field(line):
+    """Which game field a line states: only movetext gives Moves, only a tag line any other."""
+    if line.startswith("1."): return "Moves"
+    return key(line) if TAG.match(line) and key(line) != "Moves" else ""
 def value(line):
     if line.startswith("1."): return line
     m = re.search(r'"(.*)"', line, re.S); return m.group(1) if m else ""
@@ -37,7 +41,7 @@ def parse(df):
         for f in FIELDS:
             row[f] = None
         for l in c["lines"]:
-            k = key(l)
+            k = field(l)
             if k in FIELDS and row[k] is None: row[k] = value(l)
         rows.append(row)
     return pd.DataFrame(rows)

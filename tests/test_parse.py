@@ -166,3 +166,11 @@ def test_long_record_is_spread_over_blocks(spark):
     want_rows = [tuple(None if pd.isna(v) else v for v in r) for r in want]
     assert same_rows(got_rows, want_rows), diff(got_rows, want_rows)
     assert len(got_rows) == 2
+
+
+def test_only_tag_lines_and_movetext_give_fields(spark):
+    # Made up: a comment that quotes a tag, and a tag named like the movetext.
+    text = ['[Event "x"]', '% note [White "ghost"] here', '[Moves "none"]', '[White "ann"]', "", "1. e4 e5 1-0", ""]
+    rows = to_rows("raw/2024-07/games-2024-07-p001-01.pgn", text, made_up_lines()[0][1])
+    game = records.parse_games(spark.createDataFrame(rows, schemas.PGN_LINES)).first()
+    assert (game.White, game.Moves) == ("ann", "1. e4 e5 1-0")

@@ -73,3 +73,24 @@ def test_number_games_orders_sites_nulls_last(spark):
         "Site", F.when(F.col("GameID") == 2, F.lit(None)).otherwise(F.col("Site")))
     got = {r.NumericGameID: r.Site for r in sampling.number_games(df, "2024-06").collect()}
     assert got[3] is None and got[1] < got[2]
+
+
+def test_numbers_are_unique_when_range_bounds_are_sampled(spark):
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        df = cells_df(spark, {("Blitz", 1200): 9000, ("Rapid", 900): 6000, ("Bullet", 600): 5000})
+        rows = sampling.number_games(df.repartition(7), "2024-06").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.NumericGameID for r in rows) == list(range(1, 20001))
+    events = [r.Event for r in sorted(rows, key=lambda r: r.NumericGameID)]
+    assert sum(a != b for a, b in zip(events, events[1:])) == 2
+
+
+def test_copies_of_a_row_are_drawn_on_their_own(spark):
+    one = cells_df(spark, {("Blitz", 1200): 1})
+    copies = one.crossJoin(spark.range(4000)).drop("id").unionByName(cells_df(spark, {("Blitz", 900): 1000}))
+    drawn = sampling.sample_stratified_bernoulli(copies, 100, 2000, seed=10)
+    assert 850 < drawn.where("EloRange = 1200").count() < 1150

@@ -155,8 +155,8 @@ def run_month_default(spark: SparkSession, tables_dir: str, month: str = "2024-0
 
 
 def run_month_quiz(spark: SparkSession, tables_dir: str, month: str = "2024-07",
-                   now: dt.datetime = DEFAULT_NOW, min_count: int = 5) -> DataFrame:
-    """Publish one month's games; small cells count too, so that small archives have a quiz."""
+                   now: dt.datetime = DEFAULT_NOW, min_count: int = 1) -> DataFrame:
+    """Publish one month's games; every cell counts, so that small archives have a quiz."""
     return jobs.run_month_quiz(
         spark, _lines(spark, tables_dir), read_table(spark, tables_dir, "month_keys"),
         _docs(spark, tables_dir), run_dir(spark, "quiz"), month, now, min_count,

@@ -19,20 +19,26 @@ SIMILAR = 80  # per cent of the union of two lines' words
 COUNTED = 1 << 16
 
 
-def line_words(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0) and the distinct lower-case words of every line that has words."""
+def worded_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line (from 0) and said of every line that has words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    words = F.array_distinct(F.array_remove(F.split(F.lower("said"), r"\s+"), ""))
-    return lines.select("doc_id", "line", words.alias("words")).where(F.size("words") > 0)
+    return lines.where(F.col("said").rlike(r"\S"))
 
 
-def _group(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(F.lit(COUNTED - 1)).cast("int")
+def _hashed(word: Column) -> Column:
+    """The word's length (longer ones come first) above 52 bits of its hash."""
+    length = F.lit(63) - F.least(F.length(word), F.lit(63))
+    return F.shiftleft(length.cast("bigint"), 52).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 12))
 
 
-def rarity(lines: DataFrame) -> str:
+def _group(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(COUNTED - 1)).cast("int")
+
+
+def rarity(docs: DataFrame) -> str:
     """One letter per group of words, later in the alphabet the more often they occur."""
-    counts = lines.select(F.explode("words").alias("word")).groupBy(_group(F.col("word")).alias("group")).agg(
+    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+    counts = words.groupBy(_group(_hashed(F.col("word"))).alias("group")).agg(
         F.log2(F.count(F.lit(1))).cast("int").alias("n")
     )
     letters = ["A"] * COUNTED
@@ -41,51 +47,52 @@ def rarity(lines: DataFrame) -> str:
     return "".join(letters)
 
 
-def ordered(words: Column, letters: str) -> Column:
-    """The words as numbers, rarest first.
+def ordered_words(said: Column, letters: str) -> Column:
+    """The distinct lower-case words of a line as numbers, rarest first.
 
-    A number holds the word's rarity, then its length (of words as common, longer
-    ones are rarer), then 52 bits of its hash.
+    A number holds the word's rarity above its length (of words as common, longer
+    ones are rarer) and its hash.
     """
     table = F.lit(letters.encode())
 
-    def number(word: Column) -> Column:
-        common = F.ascii(F.substring(table, _group(word) + 1, F.lit(1)).cast("string")) - ord("A")
-        length = F.lit(63) - F.least(F.length(word), F.lit(63))
-        return (
-            F.shiftleft(common.cast("bigint"), 58)
-            .bitwiseOR(F.shiftleft(length.cast("bigint"), 52))
-            .bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 12))
-        )
+    def number(hashed: Column) -> Column:
+        common = F.ascii(F.substring(table, _group(hashed) + 1, F.lit(1)).cast("string")) - ord("A")
+        return F.shiftleft(common.cast("bigint"), 58).bitwiseOR(hashed)
 
-    return F.array_sort(F.transform(words, number))
+    words = F.array_remove(F.split(F.lower(said), r"\s+"), "")
+    return F.array_distinct(F.sort_array(F.transform(F.transform(words, _hashed), number)))
 
 
 def _bitmap(words: Column) -> Column:
+    """64 bits, each telling whether the number of words that hash to it is odd."""
     one = F.lit(1).cast("bigint")
     bit = lambda word: F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseOR(bit(word)))
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
+#: Whether two lines can be similar, from the first word that both have: by length, by
+#: the words left after it, by the words before it (which only one has), and by the
+#: bits that differ, as each takes a word that only one has.
+LENGTHS = "100 * least(a.n, b.n) >= {0} * greatest(a.n, b.n)".format(SIMILAR)
+PLACES = (
+    "{1} * least(a.n - a.at, b.n - b.at) >= {0} * (a.n + b.n) AND {1} * (a.at + b.at) <= {2} * (a.n + b.n)"
+).format(SIMILAR, 100 + SIMILAR, 100 - SIMILAR)
+BITMAPS = "{1} * bit_count(a.bits ^ b.bits) <= {0} * (a.n + b.n)".format(100 - SIMILAR, 100 + SIMILAR)
+SETS = "{1} * size(array_intersect(a.words, b.words)) >= {0} * (a.n + b.n)".format(SIMILAR, 100 + SIMILAR)
 
 
-def _first_words(lines: DataFrame, *more: str) -> DataFrame:
-    """A row for each word of a line's prefix, with its place in the line's order.
+def _line_sets(docs: DataFrame, letters: str) -> DataFrame:
+    """Each distinct set of words once, with its prefix and the first line that has it.
 
     Sets of n words that agree by SIMILAR per cent miss so few of each other's that
     the first n * (100 - SIMILAR) / 100 + 1 hold a shared one.
     """
+    lines = worded_lines(docs).select("doc_id", "line", ordered_words(F.col("said"), letters).alias("words"))
     prefix = F.floor(F.size("words") * (100 - SIMILAR) / 100).cast("int") + 1
     return lines.select(
-        "set", "first", F.size("words").alias("n"), *more,
-        F.posexplode(F.slice("words", 1, prefix)).alias("at", "word"),
-    )
-
-
-#: Whether line b can be similar to line a, from a word that both have: by length,
-#: by the words left after the shared one, and by the words that only one has.
-LENGTHS = "100 * least(a.n, b.n) >= {0} * greatest(a.n, b.n)".format(SIMILAR)
-PLACES = "{1} * least(a.n - a.at, b.n - b.at) >= {0} * (a.n + b.n)".format(SIMILAR, 100 + SIMILAR)
-BITMAPS = "{1} * bit_count(a.bits ^ b.bits) <= {0} * (a.n + b.n)".format(100 - SIMILAR, 100 + SIMILAR)
-SETS = "{1} * size(array_intersect(a.words, b.words)) >= {0} * (a.n + b.n)".format(SIMILAR, 100 + SIMILAR)
+        F.struct("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), F.size("words").alias("n"),
+        _bitmap(F.col("words")).alias("bits"), F.slice("words", 1, prefix).alias("prefix"),
+    ).groupBy("set", "n", "bits", "prefix").agg(F.min("place").alias("first"))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -95,26 +102,41 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     line number.  Lines without words are never repeats.  Of documents that share
     an id and a line number, equal lines count once, so repeated rows keep the same.
     """
-    letters = rarity(line_words(docs))
+    letters = rarity(docs)
     # Equal sets of words are one set, so copies are counted before anything is joined.
-    lines = line_words(docs).select("doc_id", "line", ordered(F.col("words"), letters).alias("words"))
-    place = F.struct("doc_id", "line")
-    sets = written(
-        spark,
-        lines.groupBy("words").agg(F.min(place).alias("first")).withColumn("set", F.xxhash64("words")),
-        "line-sets",
-    )
-    firsts = _first_words(sets.withColumn("bits", _bitmap(F.col("words"))), "bits")
+    sets = written(spark, _line_sets(docs, letters), "line-sets")
+    firsts = sets.select("set", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     near = firsts.alias("a").join(
         firsts.alias("b"), F.expr(f"a.word = b.word AND a.set <> b.set AND {LENGTHS} AND {PLACES} AND {BITMAPS}"), "left_semi"
     )
-    suspects = written(spark, near.select("set").distinct(), "suspects")
-    compared = written(spark, sets.join(suspects, "set", "left_semi"), "suspect-sets")
-    a, b = (_first_words(compared, "words").alias(x) for x in "ab")
-    later = a.join(b, F.expr(f"a.word = b.word AND b.first < a.first AND {LENGTHS} AND {PLACES} AND {SETS}"), "left_semi")
+    shared = written(spark, near, "shared-words")
+    # Only the lines that may be similar to another bring all their words.
+    suspects = written(
+        spark,
+        sets.join(shared.select("set").distinct(), "set", "left_semi").select("set", "first", "first.*")
+        .toDF("set", "first", "_doc", "_line"),
+        "suspects",
+    )
+    words = (
+        worded_lines(docs)
+        .join(suspects, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line") == F.col("_line")))
+        .select("set", "first", ordered_words(F.col("said"), letters).alias("words"))
+        .distinct()
+    )
+    # Documents can share an id, which brings lines of other sets.
+    own = written(spark, words, "suspect-words").where(F.xxhash64("words") == F.col("set"))
+    compared = shared.join(own, "set")
+    # Both sides use the same columns, so that Spark shuffles them once.
+    later = compared.alias("a").join(
+        compared.alias("b"),
+        F.expr(
+            f"a.word = b.word AND a.set <> b.set AND b.first < a.first AND {LENGTHS} AND {PLACES} AND {BITMAPS} AND {SETS}"
+        ),
+        "left_semi",
+    )
     repeats = written(spark, later.select("set").distinct(), "repeats")
     kept = sets.join(repeats, "set", "left_anti").select("first.doc_id", "first.line")
-    mine = lines.select("doc_id", "line").distinct()
+    mine = worded_lines(docs).select("doc_id", "line").distinct()
     return mine.join(
         kept.toDF("_doc", "_line"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line") == F.col("_line")), "left_anti"
     )

@@ -20,7 +20,7 @@ from rookery.operators import (
 )
 from rookery.plans import jobs
 from rookery.session import run_dir
-from rookery.sources import storage
+from rookery.sources import archives, storage
 from rookery.sources.tables import read_table
 
 DEFAULT_NOW = dt.datetime(2024, 7, 1, 3, 0, 0, tzinfo=dt.timezone.utc)
@@ -51,15 +51,10 @@ def parse_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reshard_archive(spark: SparkSession, tables_dir: str, max_records: int = 100000) -> DataFrame:
     """Cut every archive into shards of whole records and write each shard as
     its own PGN text file; returns the records with their shard numbers."""
-    recs = records.records(_lines(spark, tables_dir), max_records)
-    out = run_dir(spark, "reshard")
-    files = (
-        recs.withColumn("archive_name", F.regexp_extract("archive", r"([^/]+)\.pgn$", 1))
-        .repartition("archive", "shard")
-        .sortWithinPartitions("archive", "shard", "path", "pos")
-    )
-    files.select(F.concat(F.col("record"), F.lit("\n")).alias("value"), "archive_name", "shard") \
-        .write.partitionBy("archive_name", "shard").text(out)
+    table = run_dir(spark, "records")
+    records.records(_lines(spark, tables_dir), max_records).write.parquet(table)
+    recs = spark.read.parquet(table)
+    archives.write_shards(recs, run_dir(spark, "reshard"))
     return recs
 
 

@@ -63,3 +63,19 @@ def write_line_table(lines: DataFrame, out: str, max_records_per_file: int = 5_0
     (table.sortWithinPartitions("path", "pos").write.mode("errorifexists")
      .option("maxRecordsPerFile", max_records_per_file).parquet(out))
     return out
+
+
+def write_shards(records: DataFrame, out: str) -> str:
+    """Write whole game records (archive, shard, path, pos, record) as PGN text, one
+    file per shard under ``archive=<archive path>/shard=<n>``, in archive order.
+
+    Folders carry the archive's whole path, so equal file names in two months stay
+    apart.  Rows are sorted by the folder columns first: Spark then writes them as
+    they come, and would otherwise sort them anew by folder alone.
+    """
+    named = records.withColumn("archive", F.coalesce("archive", F.lit("")))  # a column that can be null is sorted anew
+    ordered = named.repartition("archive", "shard").sortWithinPartitions("archive", "shard", "path", "pos")
+    ordered.select(F.concat("record", F.lit("\n")).alias("value"), "archive", "shard").write.partitionBy(
+        "archive", "shard"
+    ).text(out)
+    return out

@@ -1,6 +1,7 @@
 """Raw PGN text files, plain and zstd, read back as lines and parsed."""
 
 import os
+import random
 import tempfile
 
 import zstandard
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rookery import schemas
 from rookery.operators import records
-from rookery.sources.archives import read_pgn_text, write_line_table
+from rookery.sources.archives import read_pgn_text, write_line_table, write_shards
 from rookery.sources.tables import read_pgn_lines
 
 
@@ -66,3 +67,18 @@ def test_zstd_archive(spark, data_dir):
     got = records.parse_games(lines)
     want = records.parse_games(read_pgn_lines(spark, tables))
     assert fields(got) == fields(want)
+
+
+def test_shards_hold_their_records_in_archive_order(spark, tmp_path):
+    names = ["2024-06/games.pgn", "2024-07/games.pgn", "2024-07/games.pgn.zst"]
+    rows = [(name, i // 150, name, 10 * i, f'[Event "{name} {i}"]') for i in range(400) for name in names]
+    random.Random(3).shuffle(rows)
+    table = spark.createDataFrame(rows, "archive string, shard int, path string, pos bigint, record string")
+    write_shards(table.repartition(7), f"{tmp_path}/shards")
+    for name in names:
+        folder = tmp_path / "shards" / f"archive={name.replace('/', '%2F')}"
+        text = ""
+        for shard in range(3):
+            (file,) = (folder / f"shard={shard}").glob("part-*")
+            text += file.read_text()
+        assert text == "".join(f'[Event "{name} {i}"]\n\n' for i in range(400))

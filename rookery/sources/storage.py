@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,13 +42,19 @@ def switch_in(spark: SparkSession, staged: str, target: str) -> None:
     _rename(spark, staged, target)
 
 
+def _gathered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows of one partition folder together, so that not every task writes a file
+    into every folder; Spark splits the large ones again."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+
+
 def write_replacing(df: DataFrame, target: str, partition_by: tuple[str, ...] = (),
                     fmt: str = "parquet") -> str:
     """Write ``df`` to a new folder, then switch it in at ``target``."""
     spark = df.sparkSession
     parent = target.rstrip("/").rsplit("/", 1)[0]
     staged = f"{parent}/_incoming/{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    writer = _gathered(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(staged)
@@ -68,5 +75,5 @@ def replace_month(df: DataFrame, root: str, month: str, partition_by: tuple[str,
 def append_month(df: DataFrame, root: str, month: str, partition_by: tuple[str, ...] = ("UTCDate",)) -> str:
     """Add ``df`` to ``root/Month=<month>``, keeping what is there."""
     target = month_folder(root, month)
-    df.drop("Month").write.mode("append").partitionBy(*partition_by).parquet(target)
+    _gathered(df.drop("Month"), partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     return target

@@ -14,8 +14,8 @@ RESULT_TOKENS = ["1-0", "0-1", "1/2-1/2", "*"]
 
 # A shard file of a monthly archive: games-<yyyy-MM>-p<NNN>-<KK>.pgn, possibly
 # compressed (.pgn.zst).  Shards with the same month and part number form one
-# archive, read in KK order.
-SHARD_NAME = r"^((?:.*/)?games-[0-9]{4}-[0-9]{2}-p[0-9]+)-([0-9]+)\.pgn((?:\.[A-Za-z0-9]+)?)$"
+# archive, read in KK order, whether they are compressed or not.
+SHARD_NAME = r"^((?:.*/)?games-[0-9]{4}-[0-9]{2}-p[0-9]+)-([0-9]+)\.pgn(?:\.zst)?((?:\.[A-Za-z0-9]+)?)$"
 
 # Bits reserved for the byte offset when a line's place in its archive is
 # packed into one long: (shard << POS_BITS) | pos.  Files up to 1 TiB.

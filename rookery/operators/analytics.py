@@ -224,3 +224,17 @@ def top_openings_by_band(curated: DataFrame, k: int = 5) -> DataFrame:
     order = Window.partitionBy("EloRange").orderBy(F.col("game_count").desc(), F.col("Opening").asc_nulls_last())
     ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("EloRange", "rank", "Opening", "game_count")
+
+
+def player_rating_history(games: DataFrame) -> DataFrame:
+    """Games played and least and greatest rating, per player and month.
+
+    Each side of a game is one appearance.  Ratings that are no integers are left out.
+    """
+    sides = F.array(*[
+        F.struct(F.col(side).alias("player"), G.rating(F.col(f"{side}Elo").cast("string")).alias("rating"))
+        for side in ("White", "Black")
+    ])
+    seen = games.select("Month", F.inline(sides)).where(F.col("player").isNotNull())
+    return seen.groupBy("player", "Month").agg(
+        F.count(F.lit(1)).alias("games"), F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))

@@ -191,7 +191,7 @@ def block_carry(blocks: DataFrame) -> DataFrame:
         "path", "blk", "n_open", "first_open", "last_open", "archive", "n_bytes", "span",
         pgn.shard_of(F.col("path")).alias("shard"),
     )
-    in_archive = Window.partitionBy("archive").orderBy("shard", "blk")
+    in_archive = Window.partitionBy("archive").orderBy("shard", "path", "blk")
     earlier = in_archive.rowsBetween(Window.unboundedPreceding, -1)
     b = b.select(
         "*",

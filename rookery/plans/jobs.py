@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from rookery import schemas
 from rookery.functions import pgn
-from rookery.operators import analytics, curate, documents, keys, records, sampling
+from rookery.operators import analytics, curate, documents, keys, moves, records, sampling
 from rookery.operators.framing import DEFAULT_BLOCK_BYTES
+from rookery.session import run_dir
 from rookery.sources import storage
+from rookery.sources.archives import lines_of_files, write_line_table
 
 
 def lines_of_month(lines: DataFrame, month: str) -> DataFrame:
@@ -36,7 +38,7 @@ def read_silver(spark: SparkSession, root: str, month: str | None = None) -> Dat
     The declared schema fixes the partition columns' types, so a date such as
     ``2024.06.01`` stays text."""
     where = storage.month_folder(root, month) if month else f"{root.rstrip('/')}/Month=*"
-    return spark.read.schema(schemas.SILVER).option("basePath", root).parquet(where)
+    return storage.from_folders(spark.read.schema(schemas.SILVER).option("basePath", root).parquet(where), "UTCDate")
 
 
 def read_month_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -99,10 +101,17 @@ def curate_month_job(spark: SparkSession, lines: DataFrame, curated_root: str, m
     month in the curated table (by UTCDate)."""
     parsed = records.parse_games(lines_of_month(lines, month), block_bytes)
     curated = curate.curate_games(parsed)
-    storage.replace_month(curated, curated_root, month)
+    return store_curated(spark, curated, curated_root, month)
+
+
+def store_curated(spark: SparkSession, curated: DataFrame, curated_root: str, month: str,
+                  append: bool = False) -> DataFrame:
+    """Make curated games the month's content in the curated table (by UTCDate), or,
+    with ``append``, add them to it; returns the stored month."""
+    (storage.append_month if append else storage.replace_month)(curated, curated_root, month)
     back = spark.read.schema(schemas.CURATED).option("basePath", curated_root).parquet(
         storage.month_folder(curated_root, month))
-    return back.select(*schemas.CURATED_COLUMNS)
+    return storage.from_folders(back, "UTCDate").select(*schemas.CURATED_COLUMNS)
 
 
 def sample_month_job(spark: SparkSession, month_games: DataFrame, gold_root: str, month: str,
@@ -111,7 +120,13 @@ def sample_month_job(spark: SparkSession, month_games: DataFrame, gold_root: str
     """Curate the month's silver games, sample each event evenly across rating
     bands, number the sample and replace ``gold_root/sample/Month=<M>``,
     partitioned by Event and EloRange."""
-    curated = curate.curate_games(month_games)
+    return sample_curated(spark, curate.curate_games(month_games), gold_root, month, min_count, cap, seed, exact)
+
+
+def sample_curated(spark: SparkSession, curated: DataFrame, gold_root: str, month: str,
+                   min_count: int = sampling.MIN_COUNT, cap: int = sampling.CAP,
+                   seed: int = sampling.SEED, exact: bool = False) -> DataFrame:
+    """:func:`sample_month_job` for games that are curated already."""
     if exact:
         sample = sampling.sample_stratified_exact(curated, min_count, cap, seed)
     else:
@@ -130,7 +145,8 @@ def read_sample(spark: SparkSession, sample_root: str, month: str) -> DataFrame:
             "WhiteElo", "WhiteRatingDiff", "BlackElo", "BlackRatingDiff", "EloDiff",
             "NumberOfMoves", "EloRange", "NumericGameID") else schemas.T.StringType()) for c in cols]
     )
-    return spark.read.schema(schema).parquet(storage.month_folder(sample_root, month)).select(*cols)
+    data = spark.read.schema(schema).parquet(storage.month_folder(sample_root, month))
+    return storage.from_folders(data, "Event").select(*cols)
 
 
 def key_index_job(spark: SparkSession, docs: DataFrame, existing_keys: DataFrame, keys_root: str,
@@ -217,6 +233,47 @@ def run_month_quiz(spark: SparkSession, lines: DataFrame, existing_keys: DataFra
     return publish_documents_job(spark, docs, collection, f"{root}/documents", now)
 
 
+def quiz_all_months_job(spark: SparkSession, games: DataFrame, existing_keys: DataFrame, root: str,
+                        min_count: int = sampling.MIN_COUNT, cap: int = sampling.CAP,
+                        seed: int = sampling.SEED, append: bool = False) -> DataFrame:
+    """Curate, sample and number every month of ``games`` and index all months' ranges.
+
+    Each month's curated games go to ``root/curated`` (``append`` adds to what is
+    there), its sample to ``root/gold/sample`` and its event ranges to
+    ``root/gold/keys``, where they replace the month's earlier ones, even by none.
+    Keys of other months stay.  Returns the index, written as JSON lines.
+    """
+    keys_root = f"{root}/gold/keys"
+    for month, group in _by_month(existing_keys):
+        storage.replace_month(group, keys_root, month, partition_by=())
+    for (month,) in games.select("Month").distinct().orderBy("Month").collect():  # as many rows as months
+        month_games = curate.curate_games(games.where(F.col("Month") == month))
+        curated = store_curated(spark, month_games, f"{root}/curated", month, append)
+        sample = sample_curated(spark, curated, f"{root}/gold", month, min_count, cap, seed, exact=True)
+        ranges = sample.groupBy("Event").agg(
+            F.min("NumericGameID").alias("MinGameID"), F.max("NumericGameID").alias("MaxGameID"))
+        storage.replace_month(keys.range_keys(ranges, month), keys_root, month, partition_by=())
+    index = keys.consolidate_ranges(read_month_keys(spark, keys_root))
+    storage.write_replacing(index, f"{keys_root}/_index", fmt="json")
+    return spark.read.schema(schemas.KEY_INDEX).json(f"{keys_root}/_index")
+
+
+def moves_table_job(spark: SparkSession, games: DataFrame, out: str) -> DataFrame:
+    """Write the table of single moves at ``out``, by Month, and return it."""
+    table = moves.moves_table(games)
+    storage.write_replacing(table, out, partition_by=("Month",))
+    return storage.from_folders(spark.read.schema(table.schema).parquet(out), "Month").select(*table.columns)
+
+
+def files_to_silver_job(spark: SparkSession, files: DataFrame, silver_root: str, month: str,
+                        append: bool = False, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
+    """Take one month's archive files (``path, modified, content``), plain or zstd, to
+    silver games.  The lines are stored once, so each file is decompressed once."""
+    lines = write_line_table(lines_of_files(lines_of_month(files, month)), run_dir(spark, "month-lines"))
+    table = spark.read.schema(schemas.PGN_LINES).parquet(lines)
+    return silver_month_job(spark, table, silver_root, month, append, block_bytes)
+
+
 def rebuild_month(spark: SparkSession, lines: DataFrame, silver_root: str, month: str,
                   append: bool = False, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Rebuild (or, with ``append``, add to) one month of a silver table and

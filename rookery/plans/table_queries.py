@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rookery import schemas
 from rookery.operators import (
-    analytics, approx, curate, documents, keys, quality, records, sampling,
+    analytics, approx, curate, documents, keys, moves, quality, records, sampling,
 )
 from rookery.plans import jobs
 from rookery.session import run_dir
@@ -466,3 +466,47 @@ def eco_family_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_openings_by_band(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return analytics.top_openings_by_band(curate.curate_games(_games(spark, tables_dir)), k)
+
+
+# Archive files ---------------------------------------------------------------------
+
+def scan_pgn_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the archive files, plain or zstd, with its file and offset."""
+    lines = archives.lines_of_files(read_table(spark, tables_dir, "pgn_files"))
+    return lines.select(*schemas.PGN_LINES.fieldNames())
+
+
+def long_record_report(spark: SparkSession, tables_dir: str,
+                       block_bytes: int = archives.LONG_RECORD_BYTES) -> DataFrame:
+    """Records longer than a block, a sign of corrupt or truncated archives."""
+    return archives.long_records(archives.lines_of_files(read_table(spark, tables_dir, "pgn_files")), block_bytes)
+
+
+def files_to_silver_job(spark: SparkSession, tables_dir: str, month: str = "2024-07") -> DataFrame:
+    files = read_table(spark, tables_dir, "pgn_files")
+    return jobs.files_to_silver_job(spark, files, run_dir(spark, "silver"), month)
+
+
+# Moves and players -----------------------------------------------------------------
+
+def moves_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.moves_table_job(spark, _games(spark, tables_dir), f"{run_dir(spark, 'moves')}/moves")
+
+
+def opening_explorer(spark: SparkSession, tables_dir: str, depth: int = moves.DEPTH) -> DataFrame:
+    return moves.opening_explorer(_games(spark, tables_dir), depth)
+
+
+def eval_loss_by_elo_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return moves.eval_loss_by_elo_range(_games(spark, tables_dir))
+
+
+def player_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.player_rating_history(_games(spark, tables_dir))
+
+
+def quiz_all_months_job(spark: SparkSession, tables_dir: str, min_count: int = sampling.MIN_COUNT,
+                        cap: int = sampling.CAP, seed: int = sampling.SEED) -> DataFrame:
+    """The index of game numbers after a quiz run over every silver month."""
+    return jobs.quiz_all_months_job(spark, _games(spark, tables_dir), read_table(spark, tables_dir, "month_keys"),
+                                    run_dir(spark, "quiz-months"), min_count, cap, seed)

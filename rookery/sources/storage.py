@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,9 +43,30 @@ def switch_in(spark: SparkSession, staged: str, target: str) -> None:
     _rename(spark, staged, target)
 
 
+def _for_text(df: DataFrame, columns: tuple[str, ...], pattern: str, value: str) -> DataFrame:
+    texts = [c for c in columns if df.schema[c].dataType == StringType()]
+    return df.withColumns({c: F.regexp_replace(c, pattern, value) for c in texts})
+
+
+def from_folders(df: DataFrame, *columns: str) -> DataFrame:
+    """The values that partition columns had before they were written.
+
+    A folder name cannot hold an empty text: Spark would read it back as NULL.  It is
+    stored as ``~``, and a value of tildes alone as one tilde more.  Filters on the
+    result still skip whole folders.
+    """
+    return _for_text(df, columns, r"^~(~*)\z", "$1")
+
+
+def to_folders(df: DataFrame, *columns: str) -> DataFrame:
+    """The values to name folders by; :func:`from_folders` takes them back."""
+    return _for_text(df, columns, r"^(~*)\z", "$1~")
+
+
 def _gathered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Rows of one partition folder together, so that not every task writes a file
     into every folder; Spark splits the large ones again."""
+    df = to_folders(df, *partition_by)
     return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery import schemas
+from rookery.sources.storage import from_folders
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,4 +40,4 @@ def read_silver_month(spark: SparkSession, root: str, month: str) -> DataFrame:
     partition columns as text, so ``2024.06.01`` is not read as a number.
     """
     data = spark.read.schema(schemas.GAMES).option("basePath", root).parquet(f"{root}/Month={month}")
-    return data.where(F.col("Month") == month).select(*schemas.GAMES.fieldNames())
+    return from_folders(data, "UTCDate").where(F.col("Month") == month).select(*schemas.GAMES.fieldNames())

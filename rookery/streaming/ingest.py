@@ -32,6 +32,7 @@ from rookery.functions import pgn
 from rookery.operators import curate
 from rookery.operators.framing import DEFAULT_BLOCK_BYTES, frame_lines
 from rookery.operators.records import games_from_frames
+from rookery.sources import storage
 from rookery.sources.archives import lines_from_text
 
 # Games numbered within a batch get the batch id in the bits above these.
@@ -115,7 +116,7 @@ class ArchiveIngest:
         return self.spark.read.schema(schema).parquet(f"{self.state_root}/{kind}/batch={latest}")
 
     def _write(self, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-        writer = df.write.mode("overwrite")
+        writer = storage.to_folders(df, *partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -251,8 +252,8 @@ class ArchiveIngest:
 
     def curated(self) -> DataFrame:
         """Every curated game emitted so far."""
-        return _read_batches(self.spark, f"{self.out_root}/curated", schemas.CURATED).select(
-            *schemas.CURATED_COLUMNS)
+        stored = _read_batches(self.spark, f"{self.out_root}/curated", schemas.CURATED)
+        return storage.from_folders(stored, "UTCDate").select(*schemas.CURATED_COLUMNS)
 
     def opening_counts(self) -> DataFrame:
         """The running game counts per month and opening."""

@@ -86,7 +86,7 @@ def test_tag_key_value(spark, line, key, value):
     ("raw/2024-07/games-2024-07-p000-03.pgn", "raw/2024-07/games-2024-07-p000.pgn", 3, "2024-07"),
     ("raw/2024-06/games-2024-06-p000-resend (1).pgn", "raw/2024-06/games-2024-06-p000-resend (1).pgn", 0, "2024-06"),
     ("raw/2024-08/games-2024-08-full.pgn", "raw/2024-08/games-2024-08-full.pgn", 0, "2024-08"),
-    ("raw/2024-07/games-2024-07-p000-11.pgn.zst", "raw/2024-07/games-2024-07-p000.pgn.zst", 11, "2024-07"),
+    ("raw/2024-07/games-2024-07-p000-11.pgn.zst", "raw/2024-07/games-2024-07-p000.pgn", 11, "2024-07"),
 ])
 def test_archive_naming(spark, path, archive, shard, month):
     assert one(spark, pgn.archive_of(F.col("a")), path) == archive

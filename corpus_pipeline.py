@@ -26,8 +26,8 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(spark, docs)
+    """One document of each group whose five-word shingles agree by 80 %, the one with the smallest id."""
+    groups = near_duplicates.near_duplicate_groups(spark, docs, per_cent=80, size=5)
     left_out = written(spark, groups.where("NOT kept").select(F.col("doc_id").alias("_id")).distinct(), "left-out")
     return docs.join(left_out, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
 

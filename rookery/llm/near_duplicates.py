@@ -1,6 +1,6 @@
 """Near-duplicate documents by bottom-k sketches of one hash function.
 
-A document's sketch is the smallest hashes of its three-word shingles.  Documents
+A document's sketch is the smallest hashes of its shingles.  Documents
 that retain the same two values in a row meet in an inverted list.  In a list, the
 sketch of the union of two documents estimates their similarity, and each document
 joins the leaders it resembles.  Similar documents have a leader in common, since
@@ -21,15 +21,16 @@ from rookery.llm.common import key_groups, read_table, text_slices, written
 from rookery.llm.components import components
 from rookery.llm.shingle_arrays import mix, shingles, word_hashes
 
-# Values of a sketch, and how many of them open inverted lists.  Documents at the
-# threshold fail to meet in a list about three times in a million.
+# Values of a sketch, and how many of them open inverted lists from a threshold (in
+# per cent) on.  Documents at the threshold fail to meet in a list about three times
+# in a million.
 SKETCH = 64
-LISTED = 16
+LISTED = {85: 16, 80: 20}
 # A document becomes a leader unless one resembles it by LEADER; it joins every
-# leader that it resembles by JOIN.  At a threshold of 0.85 or more, documents have
-# a distance of 0.15 at most, so a common leader lies within 0.3 + 0.15 of both; the
-# rest of the way to JOIN is left to the estimate's error.
-LEADER, JOIN = 0.7, 0.4
+# leader that it resembles by the threshold less SLACK.  At a threshold of 0.85,
+# documents have a distance of 0.15 at most, so a common leader lies within
+# 0.3 + 0.15 of both; the rest of SLACK is left to the estimate's error.
+LEADER, SLACK = 0.7, 0.45
 # Documents of a connected group that are compared in one task; larger groups are
 # dealt out as pairs of parts.
 BLOCK = 8192
@@ -77,23 +78,27 @@ class Union:
         return [(names[r], names[i]) for i in range(len(names)) if (r := self.root(i)) != i]
 
 
-def _join_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that connect the sets of each inverted list with the leaders they resemble."""
-    out: list[tuple[int, int]] = []
-    for _, rows in key_groups(batches, 1):
-        sketches = np.frombuffer(b"".join(rows["sketch"]), "<u4").reshape(-1, SKETCH)
-        leaders, joined = [0], Union(len(sketches))
-        for i in range(1, len(sketches)):
-            near = resemblance(sketches[leaders], sketches[i])
-            for k in np.flatnonzero(near >= JOIN):
-                joined.join(leaders[k], i)
-            if near.max() < LEADER:
-                leaders.append(i)
-        out += joined.links(rows["set"])
-        if len(out) > 50_000:
-            yield _pairs(out)
-            out = []
-    yield _pairs(out)
+def _join_leaders(least: float) -> Callable:
+    """Links that connect the sets of each inverted list with the leaders they resemble by ``least``."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple[int, int]] = []
+        for _, rows in key_groups(batches, 1):
+            sketches = np.frombuffer(b"".join(rows["sketch"]), "<u4").reshape(-1, SKETCH)
+            leaders, joined = [0], Union(len(sketches))
+            for i in range(1, len(sketches)):
+                near = resemblance(sketches[leaders], sketches[i])
+                for k in np.flatnonzero(near >= least):
+                    joined.join(leaders[k], i)
+                if near.max() < LEADER:
+                    leaders.append(i)
+            out += joined.links(rows["set"])
+            if len(out) > 50_000:
+                yield _pairs(out)
+                out = []
+        yield _pairs(out)
+
+    return join
 
 
 def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -155,8 +160,9 @@ def near_duplicate_groups(
     with nothing.  Of rows without an id, none is a component's name if another
     has one; repeated rows share a component and its ``kept``.
     """
-    if per_cent < 85:
-        raise ValueError("candidates are complete only from a similarity of 0.85 on")
+    if per_cent < min(LISTED):
+        raise ValueError(f"candidates are complete only from a similarity of {min(LISTED)} per cent on")
+    listed_values = LISTED[max(x for x in LISTED if x <= per_cent)]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -170,7 +176,7 @@ def near_duplicate_groups(
                 digests.append(_digest(own))
                 sketches.append(low.tobytes())
                 # A set of one value still needs a list; it repeats that value.
-                pairs = own[: LISTED + 1] if len(own) != 1 else own.repeat(2)
+                pairs = own[: listed_values + 1] if len(own) != 1 else own.repeat(2)
                 lists.append(shingles(pairs, 2).view(np.int64) if len(own) else [])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.int64()),
@@ -187,7 +193,9 @@ def near_duplicate_groups(
     shared = members.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("list")
     sketches = rows.groupBy("set").agg(F.first("sketch").alias("sketch"))
     listed = members.join(shared, "list").join(sketches, "set").select("list", "set", "sketch")
-    near = listed.repartition("list").sortWithinPartitions("list", "set").mapInArrow(_join_leaders, "a bigint, b bigint")
+    near = listed.repartition("list").sortWithinPartitions("list", "set").mapInArrow(
+        _join_leaders(per_cent / 100 - SLACK), "a bigint, b bigint"
+    )
     cells = components(spark, near).select(F.col("component").alias("leader"), F.col("node").alias("set"))
     blocks = cells.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / (BLOCK // 2)).cast("int").alias("n"))
     # A part alone in its group is dealt once; of several, each meets every other.

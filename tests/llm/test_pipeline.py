@@ -26,3 +26,12 @@ def test_stages(spark, tmp_path):
         kept.append(sorted(r.doc_id for r in docs.select("doc_id").collect()))
     assert kept == [[0, 1, 2, 3, 6], [0, 2, 3, 6], [0, 2, 3, 6], [0, 2, 3], [0, 2, 3]]
     assert docs.where("n_tokens > 80").count() == 3
+
+
+def test_a_copy_with_a_fifth_appended_is_a_near_duplicate(spark, tmp_path):
+    import corpus_pipeline
+    from tests.llm.rows import documents
+
+    texts = [" ".join(f"a{i}" for i in range(n)) for n in (100, 120)] + ["other"]
+    left = corpus_pipeline.one_of_each_group(spark, documents(spark, texts), str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2]

@@ -41,19 +41,21 @@ def test_components_of_chains(spark):
     assert {r.node: r.component for r in found.collect()} == want
 
 
-def test_near_duplicate_groups(spark, texts):
+@pytest.mark.parametrize("per_cent, size", [(85, 3), (80, 5)])
+def test_near_duplicate_groups(spark, texts, per_cent, size):
+    texts = [*texts, *(" ".join(f"{name}{i}" for i in range(n)) for name in "xy" for n in (100, 119, 124))]
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[i : i + 3]) for i in range(len(words) - 2)} or ({tuple(words)} if words else set()))
+        sets.append({tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set()))
     least = list(range(len(sets)))
     for _ in sets:
         for i, a in enumerate(sets):
             for k, b in enumerate(sets):
-                if a and 100 * len(a & b) >= 85 * len(a | b):
+                if a and 100 * len(a & b) >= per_cent * len(a | b):
                     least[i] = min(least[i], least[k])
     docs = documents(spark, texts).withColumnRenamed("lang", "set")  # a name that clashes
-    found = {r.doc_id: r for r in near_duplicate_groups(spark, docs).collect()}
+    found = {r.doc_id: r for r in near_duplicate_groups(spark, docs, per_cent, size).collect()}
     assert [found[i].component_id for i in range(len(texts))] == least
     assert [found[i].n_shingles for i in range(len(texts))] == [len(x) for x in sets]
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())

@@ -3,7 +3,7 @@
 Runs of words that both documents sample (seeds) are matched, each with the first
 document that has it.  Matches that follow one another in both documents form a
 chain; gaps cost, so a chain ends where the documents part.  The words of a chain
-are then aligned, which gives the passage its ends and its identity.
+are then aligned, and the stretches that agree well enough are the passages.
 """
 
 from __future__ import annotations
@@ -92,32 +92,77 @@ def chains(matches: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def agreeing(a: list[bytes], b: list[bytes]) -> int:
-    """The length of the longest common subsequence of two short lists of words."""
-    row = [0] * (len(b) + 1)
+def common_words(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
+    """The places of a longest common subsequence of two short lists of words."""
+    rows = [[0] * (len(b) + 1)]
     for word in a:
-        last = 0
-        for k, other in enumerate(b, 1):
-            last, row[k] = row[k], last + 1 if word == other else max(row[k], row[k - 1])
-    return row[-1]
+        above, row = rows[-1], [0]
+        for k, other in enumerate(b):
+            row.append(above[k] + 1 if word == other else max(above[k + 1], row[k]))
+        rows.append(row)
+    i, j, out = len(a), len(b), []
+    while i and j:
+        if a[i - 1] == b[j - 1]:
+            i, j = i - 1, j - 1
+            out.append((i, j))
+        elif rows[i - 1][j] >= rows[i][j - 1]:
+            i -= 1
+        else:
+            j -= 1
+    return out[::-1]
+
+
+def align(a: list[bytes], b: list[bytes], anchors: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Align two texts along a chain's matches: the runs of equal words (word here, word there, length).
+
+    Equal words extend the alignment beyond its first and last match.
+    """
+    i, j = anchors[0]
+    while i and j and a[i - 1] == b[j - 1]:
+        i, j = i - 1, j - 1
+    runs = []
+    for x, y in [*anchors, (0, 0)]:
+        start = i
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        if i > start:
+            runs.append((start, j - i + start, i - start))
+        if x > i and y > j:
+            while x > i and y > j and a[x - 1] == b[y - 1]:
+                x, y = x - 1, y - 1
+            runs += [(i + k, j + m, 1) for k, m in common_words(a[i:x], b[j:y])]
+            i, j = x, y
+    return runs
 
 
-def align(a: list[bytes], b: list[bytes], anchors: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
-    """Align two texts along a chain's matches: start and end in each, and the agreeing words.
+def passages(runs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """The best stretches of an alignment that are passages: start and end here, start there, equal words.
 
-    Equal words extend the passage beyond its first and last match.
+    A stretch is worth its equal words less the others.  What lies on either side of
+    the best one is searched again.
     """
-    x, y = anchors[0]
-    while x and y and a[x - 1] == b[y - 1]:
-        x, y = x - 1, y - 1
-    start, same, (i, j) = (x, y), 0, (x, y)
-    for x, y in [*anchors, (len(a), len(b))]:
-        while i < len(a) and j < len(b) and a[i] == b[j]:
-            i, j, same = i + 1, j + 1, same + 1
-        if (x, y) != (len(a), len(b)) and x > i and y > j:
-            same += agreeing(a[i:x], b[j:y])
-            i, j = x, y
-    return start[0], i, start[1], j, same
+    if sum(n for _, _, n in runs) * 100 < LEAST_WORDS * LEAST_IDENTITY:
+        return
+    x, y, n = np.array(runs).T
+    before, after = np.cumsum(n) - n, np.cumsum(n)
+    parts = [(0, len(runs))]
+    while parts:
+        first, last = parts.pop()
+        best = (0, 0, 0)
+        for i in range(first, last):
+            if after[last - 1] - before[i] <= best[0]:
+                break
+            here = (x + n)[i:last] - x[i]
+            words = np.maximum(here, (y + n)[i:last] - y[i])
+            same = after[i:last] - before[i]
+            fits = (here >= LEAST_WORDS) & (100 * same >= LEAST_IDENTITY * words)
+            worth = np.where(fits, 2 * same - words, 0)
+            k = int(worth.argmax())
+            best = max(best, (int(worth[k]), -i, i + k))
+        if best[0]:
+            i, k = -best[1], best[2]
+            yield int(x[i]), int(x[k] + n[k]), int(y[i]), int(after[k] - before[i])
+            parts += [(first, i), (k + 1, last)]
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,10 +213,8 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             heads = [len(r[k].lower().split()) for k in ("head", "source_head")]
             a, b = ((r[k] + r[v]).lower().split() for k, v in (("head", "body"), ("source_head", "source_body")))
             anchors = [(p["x"] + heads[0], p["y"] + heads[1]) for p in r["anchors"]]
-            start, end, source_start, source_end, same = align(a, b, anchors)
-            n = max(end - start, source_end - source_start)
-            if end - start >= LEAST_WORDS and 100 * same >= LEAST_IDENTITY * n:
-                first, source = r["word"] - heads[0], r["source_word"] - heads[1]
+            first, source = r["word"] - heads[0], r["source_word"] - heads[1]
+            for start, end, source_start, same in passages(align(a, b, anchors)):
                 out.append((r["doc_id"], r["source_id"], first + start, first + end, source + source_start, end - start, same))
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*out)) or [()] * 7], names=names)
 

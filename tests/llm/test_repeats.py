@@ -9,7 +9,7 @@ import pytest
 from rookery.llm.components import components
 from rookery.llm.line_dedup import without_repeated_lines
 from rookery.llm.near_duplicates import near_duplicate_groups
-from rookery.llm.repeated_passages import repeated_passages
+from rookery.llm.repeated_passages import align, chains, passages, repeated_passages, seeds
 from tests.llm.rows import ODD_TEXTS, documents
 
 MADE = random.Random(5)
@@ -99,3 +99,23 @@ def test_shared_passages(spark):
     exact = found[n + 3][0]
     assert (exact.source_id, exact.start_word, exact.source_start_word, exact.n_words) == (n + 1, 60, 30, 70)
     assert repeated_passages(spark, documents(spark, [])).count() == 0
+
+
+def passages_of_two(a, b):
+    """(start, end, equal words) of the passages that two lists of words share."""
+    own, other = ([x.encode() for x in words] for words in (a, b))
+    places = [{int(h): int(w) for h, w in zip(*seeds(b" ".join(words))[:2])} for words in (own, other)]
+    matches = sorted((w, places[1][h]) for h, w in places[0].items() if h in places[1])
+    found = [p for c in chains(matches) for p in passages(align(own, other, [matches[i] for i in c]))]
+    return sorted((start, end, same) for start, end, _, same in found)
+
+
+def words(name, n):
+    return [f"{name}{i}" for i in range(n)]
+
+
+def test_a_passage_stays_if_another_short_run_follows():
+    a, b = ([*words("p", 55), *words(name, 30), *words("q", 19), *words(name * 2, 9)] for name in "ab")
+    assert passages_of_two(a, b) == [(0, 55, 55)]
+    a, b = ([*words("p", 55), *words(name, 40), *words("q", 60)] for name in "ab")
+    assert passages_of_two(a, b) == [(0, 55, 55), (95, 155, 60)]

@@ -26,7 +26,9 @@ LARGEST_GAP, GAP_COST = 60, 0.05
 # Words of a passage, and per cent of them that must agree.
 LEAST_WORDS, LEAST_IDENTITY = 50, 80
 # Bytes on either side of a chain within which a passage may end.
-MARGIN = 400
+MARGIN = 1000
+# Beyond a chain, the search for more equal words ends this far below the best score.
+DROP = 10
 
 
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,27 +114,56 @@ def common_words(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def extend(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, int]]:
+    """The runs of equal words at the beginnings of two texts, until the texts part.
+
+    An equal word is worth 1; one that is replaced, added or left out costs 1.  The
+    runs end where they are worth most.
+    """
+    best, found, cost = 0, None, 0
+    reached: dict = {0: (0, 0, None)}  # by words ahead of b: equal words, words of a, last run
+    while reached:
+        further: dict = {}
+        for ahead, (same, i, run) in reached.items():
+            start = i
+            while i < len(a) and i - ahead < len(b) and a[i] == b[i - ahead]:
+                i += 1
+            if i > start:
+                same, run = same + i - start, (start, start - ahead, i - start, run)
+            if same - cost > best:
+                best, found = same - cost, run
+            if same - cost <= best - DROP:
+                continue
+            for k, place in ((ahead, i + 1), (ahead + 1, i + 1), (ahead - 1, i)):
+                if place <= len(a) and place - k <= len(b) and (same, place) > further.get(k, (-1,))[:2]:
+                    further[k] = (same, place, run)
+        reached, cost = further, cost + 1
+    runs = []
+    while found:
+        *run, found = found
+        runs.append(tuple(run))
+    return runs[::-1]
+
+
 def align(a: list[bytes], b: list[bytes], anchors: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """Align two texts along a chain's matches: the runs of equal words (word here, word there, length).
 
-    Equal words extend the alignment beyond its first and last match.
+    The alignment goes on beyond the first and last match, also across differing words.
     """
     i, j = anchors[0]
-    while i and j and a[i - 1] == b[j - 1]:
-        i, j = i - 1, j - 1
-    runs = []
-    for x, y in [*anchors, (0, 0)]:
-        start = i
-        while i < len(a) and j < len(b) and a[i] == b[j]:
-            i, j = i + 1, j + 1
-        if i > start:
-            runs.append((start, j - i + start, i - start))
+    runs = [(i - x - n, j - y - n, n) for x, y, n in reversed(extend(a[:i][::-1], b[:j][::-1]))]
+    for x, y in anchors:
         if x > i and y > j:
             while x > i and y > j and a[x - 1] == b[y - 1]:
                 x, y = x - 1, y - 1
             runs += [(i + k, j + m, 1) for k, m in common_words(a[i:x], b[j:y])]
             i, j = x, y
-    return runs
+        start = i
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        if i > start:
+            runs.append((start, j - i + start, i - start))
+    return runs + [(i + x, j + y, n) for x, y, n in extend(a[i:], b[j:])]
 
 
 def passages(runs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:

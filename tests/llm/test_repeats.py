@@ -119,3 +119,11 @@ def test_a_passage_stays_if_another_short_run_follows():
     assert passages_of_two(a, b) == [(0, 55, 55)]
     a, b = ([*words("p", 55), *words(name, 40), *words("q", 60)] for name in "ab")
     assert passages_of_two(a, b) == [(0, 55, 55), (95, 155, 60)]
+
+
+def test_a_passage_keeps_its_ends_across_changed_words():
+    passage = words("p", 60)
+    copy = [x if i not in (5, 54) else "other" for i, x in enumerate(passage)]
+    assert passages_of_two(words("a", 30) + passage + words("b", 30), words("c", 20) + copy) == [(30, 90, 58)]
+    left_out = passage[:5] + passage[6:54] + ["one", "more"] + passage[54:]
+    assert passages_of_two(passage + words("b", 30), left_out + words("c", 20)) == [(0, 60, 59)]

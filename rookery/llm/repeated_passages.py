@@ -1,7 +1,8 @@
 """Passages that documents share, word for word or nearly, by collinear chaining.
 
 Runs of words that both documents sample (seeds) are matched, each with the first
-document that has it.  Matches that follow one another in both documents form a
+document that has it.  If that one has other words after the seed, the seed is also
+matched with the first document that goes on the same way.  Matches that follow one another in both documents form a
 chain; gaps cost, so a chain ends where the documents part.  The words of a chain
 are then aligned, and the stretches that agree well enough are the passages.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.llm.common import key_groups, read_table, text_slices, written
-from rookery.llm.shingle_arrays import shingles, word_hashes
+from rookery.llm.shingle_arrays import POWERS, mix, shingles, word_hashes
 
 # Words of a seed.  Of every WINDOW runs in a row at least one is a seed, the one
 # with the least hash, so equal passages of SEED + WINDOW - 1 words share one.
@@ -25,24 +26,36 @@ SEED, WINDOW = 8, 12
 LARGEST_GAP, GAP_COST = 60, 0.05
 # Words of a passage, and per cent of them that must agree.
 LEAST_WORDS, LEAST_IDENTITY = 50, 80
+# Words from a seed's start on that tell how a text goes on.  An equal passage of
+# LEAST_WORDS holds a seed with so many words.
+LONG_RUN = LEAST_WORDS - WINDOW + 1
 # Bytes on either side of a chain within which a passage may end.
-MARGIN = 1000
+MARGIN = 400
 # Beyond a chain, the search for more equal words ends this far below the best score.
 DROP = 10
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, word number and first byte of each seed of a text; A-Z count as a-z."""
+def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, word number, first byte and long run of each seed of a text; A-Z count as a-z."""
     words, starts, _ = word_hashes(text.lower())
     if len(words) < SEED:
-        return words[:0], starts[:0], starts[:0]
+        return words[:0], starts[:0], starts[:0], starts[:0]
     runs = shingles(words, SEED)
     if len(runs) > WINDOW:
         views = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
         at = np.unique(views.argmin(1) + np.arange(len(views)))
     else:
         at = np.array([runs.argmin()])
-    return runs[at], at, starts[at]
+    return runs[at], at, starts[at], long_runs(words, at)
+
+
+def long_runs(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the LONG_RUN words from each place on; 0 where the text ends before."""
+    up, down = POWERS(len(words) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)])
+    ends = np.minimum(at + LONG_RUN, len(words))
+    hashes = mix((sums[ends] - sums[at]) * down[at]) >> np.uint64(33)
+    return np.where(at + LONG_RUN <= len(words), hashes + np.uint64(1), np.uint64(0)).astype(np.int64)
 
 
 class Prefixes:
@@ -120,6 +133,10 @@ def extend(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, int]]:
     An equal word is worth 1; one that is replaced, added or left out costs 1.  The
     runs end where they are worth most.
     """
+    equal = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    # More equal words than others after a difference include two in a row.
+    if set(zip(a[equal:], a[equal + 1 :])).isdisjoint(zip(b[equal:], b[equal + 1 :])):
+        return [(0, 0, equal)] if equal else []
     best, found, cost = 0, None, 0
     reached: dict = {0: (0, 0, None)}  # by words ahead of b: equal words, words of a, last run
     while reached:
@@ -200,11 +217,11 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
         found = [seeds(text or b"") for text in part.column("text").to_pylist()]
         rows = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-        hashes, words, starts = (np.concatenate([x[k] for x in found]) for k in range(3))
+        hashes, words, starts, runs = (np.concatenate([x[k] for x in found]) for k in range(4))
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashes.view(np.int64)), part.column("doc_id").take(pa.array(rows)),
-             pa.array(words.astype(np.int64) << 32 | starts.astype(np.int64))],
-            names=["seed", "doc_id", "place"],
+             pa.array(words.astype(np.int64) << 32 | starts.astype(np.int64)), pa.array(runs.astype(np.int64))],
+            names=["seed", "doc_id", "place", "run"],
         )
 
 
@@ -238,7 +255,7 @@ CHAIN = ", ".join(f"`{name}` bigint" for name in CHAIN_TYPE.names[:-1]) + f", an
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "source_id", "start_word", "end_word", "source_start_word", "n_words", "n_same"]
-    for batch in batches:
+    for batch in text_slices(batches, "body", 4 << 20):
         out = []
         for r in batch.to_pylist():
             heads = [len(r[k].lower().split()) for k in ("head", "source_head")]
@@ -254,7 +271,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The passages of 50 words or more that a document shares with an earlier one.
 
     One row per passage: the document, the first document with these words, where
-    the passage starts in each (in words), its length and its agreeing words.
+    the passage starts in each (in words), its length and its agreeing words.  If
+    a later document shares more words in a row than the first, it has a row as well.
     Copies of a document share all of it with the first.  Texts that are null or
     shorter have no passages; rows without an id are left out, as nothing could
     name them, and rows that share an id count as one document.
@@ -262,16 +280,24 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text")
     )
-    found = written(spark, texts.mapInArrow(_seed_rows, "seed bigint, doc_id bigint, place bigint"), "seeds")
-    firsts = (
-        found.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-        .where("last > first.doc_id")
-        .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
-    )
-    matches = found.join(firsts, "seed").where("doc_id > source_id").select(
-        "doc_id", "source_id", "place", "source_place"
+    found = written(spark, texts.mapInArrow(_seed_rows, "seed bigint, doc_id bigint, place bigint, run bigint"), "seeds")
+
+    def with_first(rows: DataFrame, *keys: str) -> DataFrame:
+        # Each row beside the first one with the same keys, if that is in an earlier document.
+        firsts = (
+            rows.groupBy(*keys)
+            .agg(F.min(F.struct("doc_id", "place", "run")).alias("first"), F.max("doc_id").alias("last"))
+            .where("last > first.doc_id")
+        )
+        return rows.join(firsts, list(keys)).where("doc_id > first.doc_id")
+
+    pair = ["doc_id", F.col("first.doc_id").alias("source_id"), "place", F.col("first.place").alias("source_place")]
+    seeded = written(
+        spark, with_first(found, "seed").select("seed", "run", F.col("first.run").alias("source_run"), *pair), "matches"
     )
+    going_on = seeded.where("run > 0 AND run <> source_run").select("seed", "run", "doc_id", "place")
+    columns = ["doc_id", "source_id", "place", "source_place"]
+    matches = seeded.select(*columns).union(with_first(going_on, "seed", "run").select(*pair))
     chained = written(
         spark,
         matches.repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id", "place")

@@ -127,3 +127,11 @@ def test_a_passage_keeps_its_ends_across_changed_words():
     assert passages_of_two(words("a", 30) + passage + words("b", 30), words("c", 20) + copy) == [(30, 90, 58)]
     left_out = passage[:5] + passage[6:54] + ["one", "more"] + passage[54:]
     assert passages_of_two(passage + words("b", 30), left_out + words("c", 20)) == [(0, 60, 59)]
+
+
+def test_fragments_in_earlier_documents_do_not_hide_a_passage(spark):
+    passage = words("p", 60)
+    parts = [passage[:35], passage[27:], passage, passage]
+    texts = [" ".join(words(f"a{i}x", 20) + part + words(f"b{i}x", 20)) for i, part in enumerate(parts)]
+    found = [(r.doc_id, r.source_id, r.start_word, r.n_words) for r in repeated_passages(spark, documents(spark, texts)).collect()]
+    assert found == [(3, 2, 20, 60)]

@@ -140,16 +140,22 @@ def _in_article(path: str) -> bool:
     return re.search(r"/(?:article|main)(?=[./]|$)", path) is not None
 
 
+def _is_own(path: str) -> bool:
+    """Whether a block is a heading or paragraph directly in the article."""
+    return re.search(r"/(?:article|main)(?:\.[^/]*)?/(?:h[1-6]|p)(?:\.[^/]*)?$", path) is not None
+
+
 def main_text(html: str, low: frozenset[str] = frozenset()) -> str:
     """The blocks of a page's article, one per line, without branches named in ``low``.
 
-    Without an article element, all of the page counts.  If every block lies in a
+    Headings and paragraphs directly in the article always stay, also if the site
+    repeats them.  Without an article element, all of the page counts.  If every block lies in a
     low branch (pages of a site that repeats one text), the blocks stay.
     """
     blocks = page_blocks(html)
     blocks = [x for x in blocks if _in_article(x[0])] or blocks
     if low:
-        blocks = [x for x in blocks if low.isdisjoint(_branches(x[0]))] or blocks
+        blocks = [x for x in blocks if _is_own(x[0]) or low.isdisjoint(_branches(x[0]))] or blocks
     return "\n".join(text for _, text in blocks)
 
 
@@ -162,14 +168,18 @@ def _digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def style_features(html: str) -> set[tuple[str, bool, int]]:
-    """(path, whether it is presentation, digest) of each thing a page shows in each branch."""
+def style_features(html: str) -> set[tuple[str, bool | None, int]]:
+    """(path, whether it is presentation, digest) of each thing a page shows in each branch.
+
+    One more row per branch, neither presentation nor content, stands for the page.
+    """
     found, inside = set(), {}
     for path, text in page_blocks(html):
         content = _digest(text)
         branches = _branches(path)
         for branch in branches:
             found.add((branch, False, content))
+            found.add((branch, None, 0))
         for branch, below in zip(branches, branches[1:]):
             inside.setdefault(branch, []).append(below)
     for branch, below in inside.items():
@@ -182,34 +192,34 @@ def low_branches(pages: DataFrame) -> DataFrame:
 
     With m pages in a branch, something shown on c of them has the entropy log(c)
     to the base m.  Content is important as far as its entropy is low; presentation
-    as far as the pages differ in it.
+    as far as the pages differ in it.  Rows with the same url are one page.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html"):
-            hosts, rows = part.column("host").to_pylist(), []
-            for host, html in zip(hosts, part.column("html").to_pylist()):
-                rows += [(host, *x) for x in style_features(html or "")]
+            rows = []
+            for host, page, html in zip(*(part.column(name).to_pylist() for name in ("host", "page", "html"))):
+                rows += [(host, page, *x) for x in style_features(html or "")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, types)],
-                names=["host", "branch", "is_style", "feature"],
+                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)],
+                names=["host", "page", "branch", "is_style", "feature"],
             )
 
-    types = (pa.string(), pa.string(), pa.bool_(), pa.int64())
-    shown = pages.select("host", "html").mapInArrow(
-        features, "host string, branch string, is_style boolean, feature bigint"
+    types = (pa.string(), pa.int64(), pa.string(), pa.bool_(), pa.int64())
+    page = F.xxhash64(F.coalesce("url", F.col("page_id").cast("string")))
+    shown = pages.select("host", page.alias("page"), "html").mapInArrow(
+        features, "host string, page bigint, branch string, is_style boolean, feature bigint"
     )
-    counts = shown.groupBy("host", "branch", "is_style", "feature").agg(F.count(F.lit(1)).alias("c"))
+    counts = shown.groupBy("host", "branch", "is_style", "feature").agg(F.count_distinct("page").alias("c"))
     m = F.expr("sum(IF(is_style, c, 0))")
-    # Every page that shows a branch with branches below it has one style there.
     branches = counts.groupBy("host", "branch").agg(
-        F.max("c").alias("most"),
+        F.expr("max(IF(is_style IS NULL, c, 0))").alias("pages"),
         m.alias("m"),
         F.expr("sum(IF(is_style, c * ln(c), 0))").alias("style_sum"),
         F.expr("count_if(is_style)").alias("styles"),
-        F.expr("avg(IF(is_style, NULL, ln(c)))").alias("content_log"),
+        F.expr("avg(IF(NOT is_style, ln(c), NULL))").alias("content_log"),
     )
-    pages_of = F.greatest("m", "most", F.lit(2))
+    pages_of = F.greatest("pages", F.lit(2))
     content = 1 - F.col("content_log") / F.log(pages_of)
     style = F.when(F.col("m") > 1, 1 - F.col("style_sum") / (F.col("m") * F.log("m"))).otherwise(0)
     weight = F.pow(F.lit(DAMPING), F.col("styles"))

@@ -36,3 +36,14 @@ def test_pages_that_all_repeat_one_text_keep_it(spark):
     rows = [(i, "http://made.up/", "<article><p>the same</p></article>") for i in range(20)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     assert {r.text for r in html_text.extract_text(spark, pages).collect()} == {"the same"}
+
+
+def test_article_text_stays_if_a_site_repeats_it(spark):
+    crawled = "<article><div class='date'><p>day {}</p></div><div class='body'><p>article {}</p></div></article>"
+    recipe = "<article><h2>Ingredients</h2><p>eggs {0}</p><h2>Method</h2><p>stir {0}</p></article>"
+    rows = [(8 * i + k, f"http://made.up/{i}", crawled.format(8 * i + k, i)) for i in range(12) for k in range(8)]
+    rows += [(1000 + i, f"http://recipes.up/{i}", recipe.format(i)) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_text(spark, pages).collect()}
+    want = {8 * i + k: f"day {8 * i + k}\narticle {i}" for i in range(12) for k in range(8)}
+    assert found == want | {1000 + i: f"Ingredients\neggs {i}\nMethod\nstir {i}" for i in range(20)}

@@ -29,7 +29,7 @@ from rookery.llm.shingle_arrays import BYTE_VALUES, POWERS, mix
 LENGTH = 50  # bytes of a string that may not repeat
 GRAM = 16  # bytes of a trigger
 SLICE = 4 << 20  # bytes of text in one slice of the corpus, a single document at least
-PIECE = 4 << 20  # window starts whose hashes are held at once
+PIECE = 1 << 16  # window starts hashed at once, so that their hashes stay in the processor's cache
 BUCKET = 16 << 20  # bytes of text per bucket of the exchanged records
 SUFFIXES = 1 << 20  # suffixes sorted at once, those of a single trigger at least
 NO_ID = np.iinfo(np.int64).min  # documents without an id come first
@@ -77,8 +77,11 @@ def _least_of(values: np.ndarray, width: int) -> np.ndarray:
 def _piece_phrases(raw: np.ndarray, inside: np.ndarray) -> Phrases:
     up, down = POWERS(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[raw] * up[: len(raw)], out=sums[1:])
-    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[: len(raw) - GRAM + 1])
+    values = BYTE_VALUES[raw]
+    values *= up[: len(raw)]
+    np.cumsum(values, out=sums[1:])
+    grams = sums[GRAM:] - sums[:-GRAM]
+    grams *= down[: len(grams)]
     trigger = _least_of(grams, LENGTH - GRAM + 1)
     same = np.concatenate([[False], (trigger[1:] == trigger[:-1]) & inside[1:] & inside[:-1], [False]])
     start = np.flatnonzero(inside & ~same[:-1])

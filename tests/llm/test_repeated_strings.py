@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,14 +56,19 @@ def test_removes_what_earlier_documents_hold(spark):
     assert found(spark, []) == []
 
 
-def slice_of(docs):
-    import numpy as np
-    import pyarrow as pa
-
+def cut_alone(docs, buckets):
+    """What is left of the documents of a single slice."""
     texts = [(text or "").encode() for _, text in docs]
-    return module.Slice({
-        "ids": [i for i, _ in docs], "ends": np.cumsum([len(t) for t in texts]).tolist(),
-        "packed": pa.compress(b"".join(texts), "zstd", asbytes=True)})
+    row = {"slice": 1, "ids": [i for i, _ in docs], "ends": np.cumsum([len(t) for t in texts]).tolist(),
+           "packed": pa.compress(b"".join(texts), "zstd", asbytes=True)}
+    batches = lambda *rows: [pa.RecordBatch.from_pylist(list(rows))]
+    asked = [x for batch in module._asked_phrases(buckets)(batches(row)) for x in batch.to_pylist()]
+    tables = [pa.Table.from_pylist([x]) for x in asked]
+    row["answers"] = [x for table in tables for x in module._phrase_answers(table).to_pylist()]
+    parsed = next(module._parsed(buckets)(batches(row))).to_pylist()[0]
+    row |= {"whole": parsed["whole"], "open": parsed["open"], "windows": []}
+    rows = next(module._without_repeats(buckets)(batches(row))).to_pylist()
+    return sorted([(r["doc_id"], r["n_bytes"], r["kept"], [(x["start"], x["end"]) for x in r["removed"]]) for r in rows], key=repr)
 
 
 @pytest.mark.parametrize("piece, suffixes", [(64, 32), (1000, 5), (1 << 20, 1 << 20)])
@@ -69,20 +76,11 @@ def test_one_slice_in_pieces_of_any_size(monkeypatch, piece, suffixes):
     monkeypatch.setattr(module, "PIECE", piece)
     monkeypatch.setattr(module, "SUFFIXES", suffixes)
     docs = list(enumerate(made_up(3)))
-    own = slice_of(docs)
-    own.keep_shared([], 5)
-    _, first, begins, number = own.windows()
-    rows = module._kept_texts(own, own.covered(first, begins, number)).to_pylist()
-    got = [(r["doc_id"], r["n_bytes"], r["kept"], [(x["start"], x["end"]) for x in r["removed"]]) for r in rows]
-    assert sorted(got, key=repr) == plain(docs)
+    assert cut_alone(docs, 5) == plain(docs)
 
 
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text(alphabet="ab", max_size=140), min_size=1, max_size=5))
 def test_texts_of_two_letters(texts):
     docs = list(enumerate(texts))
-    own = slice_of(docs)
-    own.keep_shared([], 1)
-    _, first, begins, number = own.windows()
-    rows = module._kept_texts(own, own.covered(first, begins, number)).to_pylist()
-    assert sorted([(r["doc_id"], r["n_bytes"], r["kept"], [(x["start"], x["end"]) for x in r["removed"]]) for r in rows], key=repr) == plain(docs)
+    assert cut_alone(docs, 1) == plain(docs)

@@ -6,6 +6,9 @@ codegen next to the scan.  Regular expressions are Java regexes.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,18 +64,12 @@ def is_tag_line(line: Column) -> Column:
     Wrapped movetext can start with a comment such as ``[%clk 0:01:09] } 0-1``;
     that is not a tag, because a tag name is made of word characters.
     """
-    return line.rlike(r'^\[\w+\s+"')
+    return line.rlike(r'^\[\w+ "')
 
 
 def ends_in_result(line: Column) -> Column:
-    """True if the line ends in a result token standing on its own.
-
-    Only the last 8 characters are examined: the longest token has 7, plus
-    the white space before it.  A ``^`` inside that tail can only match when
-    the tail is the whole line, so the test is exact and does not scan long
-    movetext.
-    """
-    return F.substring(line, -8, 8).rlike(r"(^|\s)(1-0|0-1|1/2-1/2|\*)$")
+    """True if the line ends in a result token, also right after a comment (``{...}1-0``)."""
+    return reduce(or_, [line.endswith(token) for token in RESULT_TOKENS])
 
 
 def is_result_line(line: Column) -> Column:
@@ -93,7 +90,7 @@ def field_key(line: Column) -> Column:
     line, ``''`` for any other line, such as a comment that quotes a tag.  Movetext
     is never a tag, so a tag named ``Moves`` states nothing."""
     return F.when(is_movetext(line), F.lit("Moves")).otherwise(
-        F.regexp_extract(line, r'^\[(?!Moves\s)(\w+)\s+"', 1)
+        F.regexp_extract(line, r'^\[(?!Moves )(\w+) "', 1)
     )
 
 

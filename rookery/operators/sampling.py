@@ -12,11 +12,8 @@ broadcasts it when its size allows.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rookery import schemas
 from rookery.session import run_dir
@@ -25,6 +22,8 @@ MIN_COUNT = 100
 CAP = 2000
 SEED = 10
 CELL = ["Event", "EloRange"]
+# Ranges of hashes that rows of a cell are counted by.
+RANGES = 4096
 
 # Columns that, together, order rows totally; rows equal in all of them are
 # identical and interchangeable.
@@ -62,42 +61,70 @@ def sample_stratified_bernoulli(curated: DataFrame, min_count: int = MIN_COUNT,
 
     Cell sizes only approximate the target (binomial spread).  Rows of removed
     cells are never kept.  Exact copies of a row are counted and numbered, so
-    each of them is drawn on its own.
+    each of them is drawn on its own.  Drawing works on hashes of rows, so only
+    drawn rows are shuffled whole.
     """
     cells = sample_fractions(stratum_counts(curated, min_count), cap).select(*CELL, "sample_fraction")
-    copies = curated.groupBy(*curated.columns).agg(F.count(F.lit(1)).alias("_n"))
-    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
-    joined = rows.join(cells, CELL, "inner")
-    kept = joined.where(_unit_hash(seed, "_copy") < F.col("sample_fraction"))
-    return kept.select(*curated.columns)
-
-
-def _ensure_group_limit(spark: SparkSession, cap: int) -> None:
-    """Let Spark keep only the first ``cap`` rows of each cell in every task
-    before the shuffle, by allowing a group limit that large."""
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    current = int(spark.conf.get(key, "1000"))
-    if current < cap:
-        spark.conf.set(key, str(cap))
+    row = F.struct(*(F.xxhash64(F.lit(n), *CELL, *_TIEBREAK) for n in (seed, seed + 1)))
+    hashed = curated.withColumn("_row", row)
+    copies = hashed.select(*CELL, "_row").join(cells, CELL).groupBy("_row").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("sample_fraction").alias("sample_fraction"))
+    numbers = F.sequence(F.lit(1).cast("long"), F.col("_n"))
+    unit = lambda copy: F.shiftrightunsigned(F.xxhash64("_row", copy), 11).cast("double") / float(1 << 53)
+    drawn = copies.select("_row", F.filter(numbers, lambda copy: unit(copy) < F.col("sample_fraction")).alias("_drawn"))
+    found = hashed.join(drawn.where(F.size("_drawn") > 0), "_row").dropDuplicates(["_row"])
+    return found.withColumn("_copy", F.explode("_drawn")).select(*curated.columns)
+
+
+def _lowest(rows: DataFrame, wanted: DataFrame, seed: int) -> DataFrame:
+    """The ``wanted`` rows of each cell with the least seeded hash, ties broken by content.
+
+    A count of rows per cell and range of hashes tells up to which range a cell's rows
+    are needed.  So only about as many rows as are returned are shuffled and ranked,
+    however large a cell is.  Adds ``_rank`` and the columns of ``wanted``.
+    """
+    hashed = rows.withColumn("_u", _unit_hash(seed)).withColumn("_range", F.floor(F.col("_u") * RANGES).cast("int"))
+    counts = hashed.groupBy(*CELL, "_range").agg(F.count(F.lit(1)).alias("_n")).join(wanted, CELL)
+    so_far = F.sum("_n").over(Window.partitionBy(*CELL).orderBy("_range")) - F.col("_n")
+    last = counts.withColumn("_before", so_far).where(F.col("_before") < F.col("wanted")).groupBy(*CELL).agg(
+        F.max("_range").alias("_last"))
+    order = Window.partitionBy(*CELL).orderBy(F.col("_u"), *[F.col(c).asc_nulls_first() for c in _TIEBREAK])
+    near = hashed.join(last.join(wanted, CELL), CELL).where(F.col("_range") <= F.col("_last"))
+    return near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= F.col("wanted"))
 
 
 def sample_stratified_exact(curated: DataFrame, min_count: int = MIN_COUNT,
                             cap: int = CAP, seed: int = SEED) -> DataFrame:
     """Exactly ``target`` rows from every kept cell, the ones with the smallest
-    seeded hash (ties broken by content).
+    seeded hash (ties broken by content)."""
+    cells = sample_fractions(stratum_counts(curated, min_count), cap)
+    return _lowest(curated, cells.select(*CELL, F.col("target").alias("wanted")), seed).select(*curated.columns)
+
+
+def merge_samples(samples: DataFrame, cap: int = CAP, seed: int = SEED) -> DataFrame:
+    """One sample from the rows of several that can be merged, to be merged or balanced later.
 
-    The target never exceeds ``cap``, so each task first keeps at most ``cap``
-    rows per cell (a per-task group limit below the window), and the final
-    per-cell ranking sees at most ``cap`` rows per task: a hot cell cannot
-    flood one task.
+    A mergeable sample holds each cell's ``cap`` rows with the least seeded hash.  Its
+    column ``CellRows`` adds up to the number of rows that the cell was drawn from: one
+    row of a cell carries it, the others carry 0.  Merging in any order or grouping
+    gives the same rows, as if all had been drawn at once.
     """
-    _ensure_group_limit(curated.sparkSession, cap)
-    cells = sample_fractions(stratum_counts(curated, min_count), cap).select(*CELL, "target")
-    joined = curated.join(cells, CELL, "inner").withColumn("_u", _unit_hash(seed))
-    order = Window.partitionBy(*CELL).orderBy(F.col("_u"), *[F.col(c).asc_nulls_first() for c in _TIEBREAK])
-    ranked = joined.withColumn("_rn", F.row_number().over(order))
-    kept = ranked.where(F.col("_rn") <= F.lit(int(cap))).where(F.col("_rn") <= F.col("target"))
-    return kept.select(*curated.columns)
+    totals = samples.groupBy(*CELL).agg(F.sum("CellRows").alias("_total")).withColumn("wanted", F.lit(cap))
+    carried = F.when(F.col("_rank") == 1, F.col("_total")).otherwise(0)
+    return _lowest(samples, totals, seed).withColumn("CellRows", carried).select(*samples.columns)
+
+
+def mergeable_sample(curated: DataFrame, cap: int = CAP, seed: int = SEED) -> DataFrame:
+    """A sample of curated games that can be merged with those of other months."""
+    return merge_samples(curated.withColumn("CellRows", F.lit(1).cast("bigint")), cap, seed)
+
+
+def balanced_sample(sample: DataFrame, min_count: int = MIN_COUNT, cap: int = CAP, seed: int = SEED) -> DataFrame:
+    """The games that :func:`sample_stratified_exact` would draw from all rows behind a
+    mergeable sample; ``cap`` may not exceed the sample's own."""
+    sizes = sample.groupBy(*CELL).agg(F.sum("CellRows").alias("count")).where(F.col("count") >= min_count)
+    wanted = sample_fractions(sizes, cap).select(*CELL, F.col("target").alias("wanted"))
+    return _lowest(sample, wanted, seed).select(*[c for c in sample.columns if c != "CellRows"])
 
 
 def number_games(sample: DataFrame, month: str) -> DataFrame:
@@ -136,13 +163,3 @@ def number_games(sample: DataFrame, month: str) -> DataFrame:
     )
     key = F.concat(F.lit(f"{month}-"), F.col("NumericGameID").cast("string"))
     return numbered.withColumn("GameID", key).withColumn("ID", key).select(*schemas.SAMPLE_COLUMNS)
-
-
-def union_samples(spark: SparkSession, samples: list[DataFrame], schema: T.StructType) -> DataFrame:
-    """UNION ALL of separately drawn samples, by column name; no samples give
-    an empty table of ``schema``.  (The samplers above draw every event in one
-    plan; this combines samples drawn at different times or by other code.)"""
-    if not samples:
-        return spark.createDataFrame([], schema)
-    names = schema.fieldNames()
-    return reduce(lambda a, b: a.unionByName(b), [s.select(*names) for s in samples])

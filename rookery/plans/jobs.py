@@ -41,6 +41,11 @@ def read_silver(spark: SparkSession, root: str, month: str | None = None) -> Dat
     return storage.from_folders(spark.read.schema(schemas.SILVER).option("basePath", root).parquet(where), "UTCDate")
 
 
+def store_silver(games: DataFrame, root: str) -> str:
+    """Store silver games of any months as ``root/Month=<M>/UTCDate=<d>/``, in place of what is there."""
+    return storage.write_replacing(games, root, partition_by=("Month", "UTCDate"))
+
+
 def read_month_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every month's keys under ``root/Month=<M>/``; the index folder is skipped."""
     return spark.read.schema(schemas.MONTH_KEYS).option("basePath", root).parquet(f"{root.rstrip('/')}/Month=*")
@@ -96,12 +101,12 @@ def analyze_month_job(spark: SparkSession, month_games: DataFrame, out_root: str
 
 
 def curate_month_job(spark: SparkSession, lines: DataFrame, curated_root: str, month: str,
-                     block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
-    """Parse one month's archives, keep quiz games, enrich them and replace the
-    month in the curated table (by UTCDate)."""
+                     block_bytes: int = DEFAULT_BLOCK_BYTES, append: bool = False) -> DataFrame:
+    """Parse one month's archives, keep quiz games, enrich them and replace the month in
+    the curated table (by UTCDate) or, with ``append``, add them to it, as for a late archive."""
     parsed = records.parse_games(lines_of_month(lines, month), block_bytes)
     curated = curate.curate_games(parsed)
-    return store_curated(spark, curated, curated_root, month)
+    return store_curated(spark, curated, curated_root, month, append)
 
 
 def store_curated(spark: SparkSession, curated: DataFrame, curated_root: str, month: str,
@@ -109,9 +114,33 @@ def store_curated(spark: SparkSession, curated: DataFrame, curated_root: str, mo
     """Make curated games the month's content in the curated table (by UTCDate), or,
     with ``append``, add them to it; returns the stored month."""
     (storage.append_month if append else storage.replace_month)(curated, curated_root, month)
-    back = spark.read.schema(schemas.CURATED).option("basePath", curated_root).parquet(
-        storage.month_folder(curated_root, month))
-    return storage.from_folders(back, "UTCDate").select(*schemas.CURATED_COLUMNS)
+    return read_curated(spark, curated_root, month)
+
+
+def read_curated(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """A curated table written by these jobs, whole or one month of it."""
+    where = storage.month_folder(root, month) if month else f"{root.rstrip('/')}/Month=*"
+    stored = spark.read.schema(schemas.CURATED).option("basePath", root).parquet(where)
+    return storage.from_folders(stored, "UTCDate").select(*schemas.CURATED_COLUMNS)
+
+
+def month_samples_job(spark: SparkSession, games: DataFrame, samples_root: str,
+                      cap: int = sampling.CAP, seed: int = sampling.SEED) -> DataFrame:
+    """Draw a sample of each month's curated games that can be merged with those of other
+    months, and put it in the place of the month's earlier one under ``samples_root``."""
+    for (month,) in games.select("Month").distinct().orderBy("Month").collect():  # as many rows as months
+        curated = curate.curate_games(games.where(F.col("Month") == month))
+        storage.replace_month(sampling.mergeable_sample(curated, cap, seed), samples_root, month, partition_by=())
+    return read_month_samples(spark, samples_root)
+
+
+def read_month_samples(spark: SparkSession, samples_root: str) -> DataFrame:
+    """The rows of all stored monthly samples; none if no sample is stored."""
+    schema = schemas.T.StructType([*schemas.CURATED.fields, schemas.T.StructField("CellRows", schemas.T.LongType())])
+    if not storage.exists(spark, samples_root):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).option("basePath", samples_root).parquet(f"{samples_root}/Month=*")
+    return stored.select(*schema.fieldNames())
 
 
 def sample_month_job(spark: SparkSession, month_games: DataFrame, gold_root: str, month: str,
@@ -154,13 +183,15 @@ def key_index_job(spark: SparkSession, docs: DataFrame, existing_keys: DataFrame
     """Record the month's event ranges and rebuild the consolidated index.
 
     The month's keys replace ``keys_root/Month=<M>``; the index is rebuilt from
-    ``existing_keys`` with month M's rows swapped for the new ones and written
-    as JSON lines to ``keys_root/_index`` (a folder the key reader skips).
+    all months stored there, and from ``existing_keys`` for the other months, and
+    written as JSON lines to ``keys_root/_index`` (a folder the key reader skips).
     """
     new = keys.range_keys(keys.event_id_ranges(docs, month), month)
     storage.replace_month(new.withColumn("Month", F.lit(month)), keys_root, month, partition_by=())
-    written = read_month_keys(spark, keys_root).where(F.col("Month") == month)
-    combined = keys.union_months(existing_keys, written, month)
+    stored = read_month_keys(spark, keys_root)
+    others = stored.where(F.col("Month") != month)
+    given = existing_keys.join(others.select("Month").distinct(), "Month", "left_anti")
+    combined = keys.union_months(given.unionByName(others), stored.where(F.col("Month") == month), month)
     index = keys.consolidate_ranges(combined)
     storage.write_replacing(index, f"{keys_root}/_index", fmt="json")
     return spark.read.schema(schemas.KEY_INDEX).json(f"{keys_root}/_index")
@@ -224,10 +255,13 @@ def run_month_quiz(spark: SparkSession, lines: DataFrame, existing_keys: DataFra
                    seed: int = sampling.SEED, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """The quiz month: parse, curate, sample, number, index and publish.
 
-    Returns the collection after publishing.
+    Silver and curated games, the sample and the month's keys are stored under
+    ``root``; the index covers the keys that earlier months left there.  Returns the
+    collection after publishing.
     """
     silver = silver_month_job(spark, lines, f"{root}/silver", month, block_bytes=block_bytes)
-    sample = sample_month_job(spark, silver, f"{root}/gold", month, min_count, cap, seed)
+    curated = store_curated(spark, curate.curate_games(silver), f"{root}/curated", month)
+    sample = sample_curated(spark, curated, f"{root}/gold", month, min_count, cap, seed)
     docs = documents.to_documents(sample, now)
     key_index_job(spark, docs, existing_keys, f"{root}/gold/keys", month)
     return publish_documents_job(spark, docs, collection, f"{root}/documents", now)
@@ -292,7 +326,7 @@ def merge_new_games_job(spark: SparkSession, lines: DataFrame, silver_root: str,
     current = read_silver(spark, silver_root)
     parsed = records.games_with_arrival(lines, block_bytes)
     merged = quality.merge_new_games(current.select(*schemas.GAMES.fieldNames()), parsed)
-    storage.write_replacing(merged, silver_root, partition_by=("Month", "UTCDate"))
+    store_silver(merged, silver_root)
     return read_silver(spark, silver_root).select(*schemas.GAMES.fieldNames())
 
 

@@ -22,7 +22,7 @@ WITH lines_d AS (
   FROM lines_o WHERE opens
 ), lines_k AS (
   SELECT *,
-    CASE WHEN starts_with(line, '1.') THEN 'Moves' ELSE regexp_extract(line, '\[(\S*)\s', 1) END AS k,
+    CASE WHEN starts_with(line, '1.') THEN 'Moves' WHEN starts_with(line, '[Moves ') THEN '' ELSE regexp_extract(line, '^\[(\w+) "', 1) END AS k,
     CASE WHEN starts_with(line, '1.') THEN line ELSE regexp_extract(line, '(?s)"(.*)"', 1) END AS v,
     CAST(shard AS BIGINT) * 1099511627776 + pos AS seq
   FROM lines_g WHERE rec_path IS NOT NULL
@@ -45,7 +45,7 @@ WITH lines_d AS (
     arg_min(v, seq) FILTER (WHERE k = 'BlackTitle') AS "BlackTitle",
     arg_min(v, seq) FILTER (WHERE k = 'BlackElo') AS "BlackElo",
     arg_min(v, seq) FILTER (WHERE k = 'BlackRatingDiff') AS "BlackRatingDiff",
-    bool_or(NOT regexp_matches(line, '^\[\w+\s+"') AND regexp_matches(line, '(^|\s)(1-0|0-1|1/2-1/2|\*)$')) AS complete
+    bool_or(NOT regexp_matches(line, '^\[\w+ "') AND regexp_matches(line, '(1-0|0-1|1/2-1/2|\*)$')) AS complete
   FROM lines_k GROUP BY rec_path, rec_pos
 ), parsed AS (
   SELECT p.path, p.pos, p.Month, CAST(n.GameID AS BIGINT) AS GameID, "UTCDate", "Event", "TimeControl", "Opening", "ECO", "Site", "Termination", "Moves", "Result", "White", "WhiteTitle", "WhiteElo", "WhiteRatingDiff", "Black", "BlackTitle", "BlackElo", "BlackRatingDiff"

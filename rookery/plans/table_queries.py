@@ -164,7 +164,9 @@ def restart_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_silver_month(spark: SparkSession, tables_dir: str, month: str = "2024-03") -> DataFrame:
-    return _month(spark, tables_dir, month)
+    """One month read back from the store that all silver games are first put in."""
+    root = jobs.store_silver(_games(spark, tables_dir), f"{run_dir(spark, 'silver')}/games")
+    return jobs.read_silver(spark, root, month).select(*schemas.GAMES.fieldNames())
 
 
 # Curation ------------------------------------------------------------------------
@@ -267,6 +269,13 @@ def sample_stratified_bernoulli(spark: SparkSession, tables_dir: str, month: str
     return sampling.sample_stratified_bernoulli(_curated_month(spark, tables_dir, month), min_count, cap, seed)
 
 
+def union_samples(spark: SparkSession, tables_dir: str, min_count: int = sampling.MIN_COUNT,
+                  cap: int = sampling.CAP, seed: int = sampling.SEED) -> DataFrame:
+    """One balanced sample over all months, merged from the stored samples of each."""
+    samples = jobs.month_samples_job(spark, _games(spark, tables_dir), f"{run_dir(spark, 'samples')}/months", cap, seed)
+    return sampling.balanced_sample(samples, min_count, cap, seed)
+
+
 def number_games(spark: SparkSession, tables_dir: str, month: str = "2024-06") -> DataFrame:
     return sampling.number_games(_curated_month(spark, tables_dir, month), month)
 

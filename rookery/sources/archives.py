@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,22 +48,25 @@ def read_pgn_text(spark: SparkSession, paths: str | list[str], relative_to: str
     return lines_from_text(reader.text(paths).select("value", "_metadata"), relative_to)
 
 
+def file_path(uri: Column, relative_to: str | None = None) -> Column:
+    """A file's decoded path from its URI (a space is %20 there), or its part below a folder."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    if relative_to is None:
+        return path
+    prefix = relative_to.rstrip("/") + "/"
+    return F.when(path.contains(prefix), F.substring_index(path, prefix, -1)).otherwise(path)
+
+
 def lines_from_text(text: DataFrame, relative_to: str | None = None) -> DataFrame:
     """Turn text-source rows (``value`` and the ``_metadata`` column) into
     lines with file, arrival, byte offset and split."""
-    # File paths come URI-encoded (a space is %20); decode them, keeping '+'.
-    uri = F.col("_metadata.file_path")
     raw = text.select(
-        F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path"),
+        file_path(F.col("_metadata.file_path"), relative_to).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("blk"),
         F.monotonically_increasing_id().alias("_order"),
         F.col("value").alias("line"),
     )
-    if relative_to is not None:
-        prefix = relative_to.rstrip("/") + "/"
-        raw = raw.withColumn(
-            "path", F.when(F.col("path").contains(prefix), F.substring_index("path", prefix, -1)).otherwise(F.col("path")))
     # Within one split, lines come in file order and their ids increase.
     in_split = Window.partitionBy("path", "blk").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(F.octet_length("line") + 1).over(in_split), F.lit(0))

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rookery import schemas
-from rookery.sources.storage import from_folders
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,13 +29,3 @@ def read_pgn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The silver games table."""
     return read_table(spark, tables_dir, "games")
-
-
-def read_silver_month(spark: SparkSession, root: str, month: str) -> DataFrame:
-    """One month of a silver table laid out as ``root/Month=<M>/UTCDate=<d>/``.
-
-    Only that month's folder is listed, and the declared schema keeps both
-    partition columns as text, so ``2024.06.01`` is not read as a number.
-    """
-    data = spark.read.schema(schemas.GAMES).option("basePath", root).parquet(f"{root}/Month={month}")
-    return from_folders(data, "UTCDate").where(F.col("Month") == month).select(*schemas.GAMES.fieldNames())

@@ -1,10 +1,14 @@
 """A plain single-process reading of the parsing rules, line by line, used
 only to check the Spark parser on small inputs."""
-import re, pandas as pd
+import re
+
+import pandas as pd
+
+from rookery.schemas import GAME_FIELDS as FIELDS
+
 SHARD = re.compile(r"^((?:.*/)?games-[0-9]{4}-[0-9]{2}-p[0-9]+)-([0-9]+)\.pgn$")
-FIELDS = ["UTCDate","Event","TimeControl","Opening","ECO","Site","Termination","Moves","Result","White","WhiteTitle","WhiteElo","WhiteRatingDiff","Black","BlackTitle","BlackElo","BlackRatingDiff"]
-TAG = re.compile(r'^\[\w+\s+"', re.ASCII)
-RES = re.compile(r"(^|\s)(1-0|0-1|1/2-1/2|\*)$", re.ASCII)
+TAG = re.compile(r'^\[\w+ "', re.ASCII)
+RESULTS = ("1-0", "0-1", "1/2-1/2", "*")
 def key(line):
     if line.startswith("1."): return "Moves"
     m = re.search(r"\[(\S*)\s", line, re.ASCII); return m.group(1) if m else ""
@@ -35,7 +39,7 @@ def parse(df):
         if cur: out.append(cur)
     rows = []
     for c in out:
-        complete = any((not TAG.match(l)) and RES.search(l) for l in c["lines"])
+        complete = any((not TAG.match(l)) and l.endswith(RESULTS) for l in c["lines"])
         if not complete: continue
         row = {"path": c["path"], "pos": c["pos"]}
         for f in FIELDS:

@@ -96,7 +96,8 @@ def test_archive_naming(spark, path, archive, shard, month):
 
 @pytest.mark.parametrize("line,want", [
     ("1. e4 e5 0-1", True), ("0-1", True), ("*", True), ("[%clk 0:01:09] } 0-1", True),
-    ('[Result "1-0"]', False), ("1. e4 e5 21-0", False), ("1. e4 e5", False),
+    ('[Result "1-0"]', False), ("1. e4 e5 {fine}1-0", True), ("1. e4 e5 2-0", False), ("1. e4 e5", False),
+    ('[Result  "1-0', True),
 ])
 def test_result_line(spark, line, want):
     assert one(spark, pgn.is_result_line(F.col("a")), line) is want

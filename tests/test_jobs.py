@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery import schemas
-from rookery.operators import documents, keys, quality, records
+from rookery.operators import curate, documents, keys, quality, records
 from rookery.plans import jobs
 from rookery.session import shared_dir
 from rookery.sources.tables import read_table
@@ -30,8 +30,7 @@ def rows(df):
 
 
 def stage_silver(spark, tables, root):
-    read_table(spark, tables, "games").write.partitionBy("Month", "UTCDate").parquet(f"{root}/silver")
-    return f"{root}/silver"
+    return jobs.store_silver(read_table(spark, tables, "games"), f"{root}/silver")
 
 
 def test_replace_month_is_idempotent_and_keeps_other_months(spark, tables, root):
@@ -155,3 +154,43 @@ def test_validate_and_dedupe_made_up_rows(spark):
     assert problems[2] == ["date", "elo", "moves", "result", "site"]
     deduped = quality.dedupe_games(df).collect()
     assert sorted(r.GameID for r in deduped) == [0, 2]
+
+
+def test_quiz_months_keep_curated_games_and_earlier_keys(spark, tables, root):
+    lines = read_table(spark, tables, "pgn_lines")
+    given = read_table(spark, tables, "month_keys")
+    docs = read_table(spark, tables, "game_docs")
+    now = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
+    for month in ("2024-07", "2024-08"):
+        docs = jobs.run_month_quiz(spark, lines, given, docs, root, month, now, min_count=1)
+    parsed = records.parse_games(jobs.lines_of_month(lines, "2024-07"))
+    curated = rows(curate.curate_games(parsed).drop("GameID"))
+    assert curated and rows(jobs.read_curated(spark, f"{root}/curated", "2024-07").drop("GameID")) == curated
+    index = spark.read.schema(schemas.KEY_INDEX).json(f"{root}/gold/keys/_index").collect()
+    months = {entry.Month for row in index for entry in row.GameIDs}
+    assert months == {r.Month for r in given.select("Month").collect()} | {"2024-07", "2024-08"}
+    sample = jobs.read_sample(spark, f"{root}/gold/sample", "2024-08").collect()
+    published = {r["_id"]: r for r in docs.where("_id LIKE '2024-08-%'").collect()}
+    assert sorted(published) == sorted(r.ID for r in sample) and sample
+    assert all(published[r.ID].Moves == r.Moves and published[r.ID].Event == r.Event for r in sample)
+
+
+def test_sampled_month_is_balanced_and_numbered(spark, tables, root):
+    games = read_table(spark, tables, "games").where("Month = '2024-06'")
+    sample = jobs.sample_month_job(spark, games, root, "2024-06", min_count=1, exact=True).collect()
+    cells = {}
+    for row in sample:
+        cells.setdefault(row.Event, {}).setdefault(row.EloRange, []).append(row.NumericGameID)
+    assert sorted(r.NumericGameID for r in sample) == list(range(1, len(sample) + 1)) and sample
+    for bands in cells.values():
+        assert len({len(ids) for ids in bands.values()}) == 1
+        ids = sorted(sum(bands.values(), []))
+        assert ids == list(range(ids[0], ids[-1] + 1))
+
+
+def test_store_keeps_missing_and_empty_dates(spark, root):
+    # Made-up games: an empty date, none, and one that looks like an escape.
+    games = [(n, "2024-06", date, *[None] * 16) for n, date in enumerate(["", None, "~", "????.??.??"])]
+    stored = jobs.store_silver(spark.createDataFrame(games, schemas.GAMES), f"{root}/silver")
+    got = {r.GameID: r.UTCDate for r in jobs.read_silver(spark, stored, "2024-06").collect()}
+    assert got == {0: "", 1: None, 2: "~", 3: "????.??.??"}

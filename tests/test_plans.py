@@ -1,5 +1,7 @@
 """Physical plans: no Python per row, one shuffle of the raw text, pushed filters."""
 
+import re
+
 import pytest
 
 from rookery.operators import records, sampling
@@ -40,19 +42,20 @@ def test_curation_filters_reach_the_scan(spark, data_dir):
     assert "StringContains(Moves,eval)" in text
 
 
-def test_exact_sample_limits_rows_before_the_shuffle(spark, data_dir):
+def test_exact_sample_drops_rows_before_the_shuffle(spark, data_dir):
     from rookery.operators import curate
 
     cur = curate.curate_games(read_table(spark, f"{data_dir}/sf0.001", "games"))
-    text = plan_text(sampling.sample_stratified_exact(cur, 5, 20))
-    assert "WindowGroupLimit" in text
+    ranked = plan_text(sampling.sample_stratified_exact(cur, 5, 20)).split("Window [row_number", 1)[1]
+    below = ranked.split("Exchange hashpartitioning(Event", 1)[1]
+    assert re.search(r"_range#\d+ <= _last#\d+", below.split("Exchange", 1)[0])
 
 
-def test_union_samples_empty_is_typed(spark):
-    from rookery import schemas
+def test_bernoulli_sample_shuffles_hashes_not_movetext(spark):
+    from tests.test_sampling import cells_df
 
-    empty = sampling.union_samples(spark, [], schemas.CURATED)
-    assert empty.count() == 0 and empty.schema == schemas.CURATED
+    text = plan_text(sampling.sample_stratified_bernoulli(cells_df(spark, {("A", 600): 5}), 1, 20))
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*Moves", text)
 
 
 def test_top_openings_by_band_limits_per_task(spark, data_dir):

@@ -94,3 +94,30 @@ def test_copies_of_a_row_are_drawn_on_their_own(spark):
     copies = one.crossJoin(spark.range(4000)).drop("id").unionByName(cells_df(spark, {("Blitz", 900): 1000}))
     drawn = sampling.sample_stratified_bernoulli(copies, 100, 2000, seed=10)
     assert 850 < drawn.where("EloRange = 1200").count() < 1150
+
+
+def test_merged_samples_equal_one_drawn_at_once(spark):
+    """Made-up months; a cell too small in each month is large enough over all of them."""
+    sizes = {("A", 600): 90, ("A", 900): 700, ("B", 600): 260, ("B", 900): 60}
+    whole = cells_df(spark, sizes).withColumn("Month", F.format_string("2024-%02d", F.col("GameID") % 5 + 1))
+    whole = whole.unionByName(whole.where("GameID % 9 = 0"))  # repeated rows
+    at_once = sorted(sampling.sample_stratified_exact(whole, 80, 150, seed=3).select("GameID").collect())
+    stored = lambda df: spark.createDataFrame(df.toArrow())
+    months = [stored(sampling.mergeable_sample(whole.where(F.col("Month") == f"2024-0{m}"), 150, 3)) for m in range(1, 6)]
+    steps = stored(sampling.merge_samples(months[3].unionByName(months[1]), 150, 3))
+    steps = stored(sampling.merge_samples(months[0].unionByName(steps).unionByName(months[4]), 150, 3)).unionByName(months[2])
+    flat = months[0]
+    for month in months[1:]:
+        flat = flat.unionByName(month)
+    for merged in (steps, flat):
+        drawn = sampling.balanced_sample(merged, 80, 150, seed=3)
+        assert drawn.columns == whole.columns
+        assert sorted(drawn.select("GameID").collect()) == at_once
+
+
+def test_no_stored_samples_give_an_empty_table(spark):
+    from rookery.plans import jobs
+    from rookery.session import run_dir
+
+    none = sampling.balanced_sample(jobs.read_month_samples(spark, run_dir(spark, "no-samples")))
+    assert none.count() == 0 and none.columns == schemas.CURATED_COLUMNS

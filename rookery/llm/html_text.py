@@ -3,8 +3,8 @@
 The pages of a host are merged into one tree of elements.  An element's
 presentation (the tags inside it) and its content (the texts inside it) each have
 an entropy over the pages: what looks and reads the same everywhere is part of the
-site, not of a page.  Branches of low importance are removed from every page,
-after those whose own tag or class says what they are.
+site, not of a page.  The tree is built from whole pages.  Branches of low importance
+are removed from every page, as are those whose own tag or class says what they are.
 """
 
 from __future__ import annotations
@@ -53,15 +53,23 @@ DAMPING = 0.9
 
 
 def _is_other(tag: str, attributes: str) -> bool:
-    if tag in OTHER_TAGS:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
+    """Whether an element is left out with all that is in it."""
+    return tag in OTHER_TAGS or bool(
+        attributes and tag not in ("html", "body", "main") and re.search(r"(?:^|\s)hidden(?=[\s/=]|$)", attributes)
+    )
+
+
+def _is_named_other(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's names mark it as no article text.
+
+    A name such as ``no-sidebar`` tells what is absent, and a header in an article is its own.
+    """
+    if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    if re.search(r"(?:^|\s)hidden(?=[\s/=]|$)", attributes):
-        return True
     words = " ".join(value for _, value in NAMES.findall(attributes))
     words = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", words).lower()
-    return not OTHER_WORDS.isdisjoint(re.findall(r"[a-z]+", words))
+    found = OTHER_WORDS.intersection(re.findall(r"[a-z]+", re.sub(r"\b(?:no|without)[-_ ][a-z]+", "", words)))
+    return bool(found - {"header"} if in_article else found)
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -69,30 +77,29 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(" ".join(names).split())])
 
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
+def page_blocks(html: str, whole: bool = False) -> list[tuple[str, str]]:
     """The (path, text) of each block of a page, without elements marked as something else.
 
-    A path names the block's elements from the root.  Character references are
+    An element that its names mark still counts if the article is in it.  With ``whole``
+    all elements but scripts and styles count.  A path names the block's elements from the root.  Character references are
     decoded and white space is one space.
     """
     blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether it is left out
+    stack: list[tuple[str, str, str]] = []  # tag, path, how it is left out: as marked, or as named only
     words: list[str] = []
-    at, path, out = 0, "", False
+    at, path, out = 0, "", ""
 
     def close(size: int) -> None:
         nonlocal path, out
         del stack[size:]
-        path, out = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+        path, out = (stack[-1][1], stack[-1][2]) if stack else ("", "")
 
     def finish() -> None:
         if text := " ".join(unescape("".join(words)).split()):
             blocks.append((path, text))
         words.clear()
 
-    for token in TOKEN.finditer(html):
-        if token.start() < at:
-            continue
+    while token := TOKEN.search(html, at):
         if not out:
             words.append(html[at : token.start()])
         at = token.end()
@@ -127,7 +134,13 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
                     break
                 if stack[place][0] in SCOPES:
                     break
-        out = out or _is_other(tag, token[3])
+        if not whole:
+            if tag in ("article", "main") and out == "named":
+                out = ""
+            if out != "marked" and _is_other(tag, token[3]):
+                out = "marked"
+            elif not out and _is_named_other(tag, token[3], _in_article(path)):
+                out = "named"
         path = path if inline else f"{path}/{_step(tag, token[3])}"
         stack.append((tag, path, out))
     if not out:
@@ -174,7 +187,7 @@ def style_features(html: str) -> set[tuple[str, bool | None, int]]:
     One more row per branch, neither presentation nor content, stands for the page.
     """
     found, inside = set(), {}
-    for path, text in page_blocks(html):
+    for path, text in page_blocks(html, whole=True):
         content = _digest(text)
         branches = _branches(path)
         for branch in branches:

@@ -47,3 +47,22 @@ def test_article_text_stays_if_a_site_repeats_it(spark):
     found = {r.page_id: r.text for r in html_text.extract_text(spark, pages).collect()}
     want = {8 * i + k: f"day {8 * i + k}\narticle {i}" for i in range(12) for k in range(8)}
     assert found == want | {1000 + i: f"Ingredients\neggs {i}\nMethod\nstir {i}" for i in range(20)}
+
+
+def test_scripts_wrappers_and_headlines():
+    """Made-up pages: a script with a less-than sign, names that only seem to mark an element."""
+    assert html_text.main_text("<script>if(a<b){x=1}</script><p>hi</p><style>a<b</style>") == "hi"
+    assert html_text.main_text('<div class="no-sidebar"><p>text</p></div><div class="sidebar"><p>ad</p></div>') == "text"
+    page = '<div class="page has-menu"><ul><li>menu</li></ul><article><div class="entry-header"><h1>Head</h1></div><p>text</p>'
+    assert html_text.main_text(page + '<div class="comments"><p>me too</p></div></article></div>') == "Head\ntext"
+
+
+def test_tree_finds_template_blocks_without_names(spark):
+    """Made-up site whose template blocks carry no telling tag or class."""
+    rows = [
+        (n, f"http://site.example/{n}", f"<div class='a'><span>Welcome to the site</span></div><div class='b'><p>Story {n} told</p></div>"
+         "<div class='c'>All rights</div>")
+        for n in range(12)
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(spark, pages).collect()} == {n: f"Story {n} told" for n in range(12)}

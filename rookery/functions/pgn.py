@@ -94,6 +94,11 @@ def field_key(line: Column) -> Column:
     )
 
 
+def tag_name(line: Column) -> Column:
+    """The name of a tag line, NULL for any other line."""
+    return F.when(is_tag_line(line), F.regexp_extract(line, r"^\[(\w+)", 1))
+
+
 def tag_value(line: Column) -> Column:
     """The whole line for movetext, else the text between the first and the
     last double quote (escapes kept); ``''`` when there is none."""

@@ -8,7 +8,7 @@ small aggregated table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions import games as G
@@ -238,3 +238,43 @@ def player_rating_history(games: DataFrame) -> DataFrame:
     seen = games.select("Month", F.inline(sides)).where(F.col("player").isNotNull())
     return seen.groupBy("player", "Month").agg(
         F.count(F.lit(1)).alias("games"), F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
+
+
+def performance_ratings(games: DataFrame) -> DataFrame:
+    """How strongly each player played in a month: the rating at which the points they
+    should expect against their opponents equal those they won.
+
+    Both sides of a decided or drawn game count, if the opponent has a rating.  A player
+    who won or lost every game has no such rating (NULL).  Opponents are counted by
+    rating first, so a player of very many games stays a short list.
+    """
+    won = {"White": "1-0", "Black": "0-1"}
+    sides = F.array(*[
+        F.struct(
+            F.col(side).alias("player"), G.rating(F.col(f"{other}Elo").cast("string")).alias("rating"),
+            F.when(F.col("Result") == won[side], 1.0).when(F.col("Result") == "1/2-1/2", 0.5).otherwise(0.0).alias("points"))
+        for side, other in (("White", "Black"), ("Black", "White"))
+    ])
+    played = games.where(F.col("Result").isin("1-0", "0-1", "1/2-1/2")).select("Month", F.inline(sides))
+    met = played.where("player IS NOT NULL AND rating IS NOT NULL").groupBy("player", "Month", "rating").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("points").alias("points"))
+    totals = met.groupBy("player", "Month").agg(
+        F.sum("n").alias("games"), F.sum("points").alias("points"), F.min("rating").alias("weakest"),
+        F.max("rating").alias("strongest"), F.sort_array(F.collect_list(F.struct("rating", "n"))).alias("met"))
+
+    def expected(own: Column) -> Column:
+        share = lambda x: x["n"] / (1 + F.pow(F.lit(10.0), (x["rating"] - own) / 400))
+        return F.aggregate("met", F.lit(0.0), lambda total, x: total + share(x))
+
+    def halved(span: Column, _: Column) -> Column:
+        middle = (span["low"] + span["high"]) / 2
+        above = expected(middle) > F.col("points")
+        return F.struct(
+            F.when(above, span["low"]).otherwise(middle).alias("low"), F.when(above, middle).otherwise(span["high"]).alias("high"))
+
+    # Against equal opponents the rating is known; unequal ones lie between the weakest and strongest.
+    edge = 400 * F.log10(F.col("points") / (F.col("games") - F.col("points")))
+    span = F.struct((F.col("weakest") + edge).alias("low"), (F.col("strongest") + edge).alias("high"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(50)), span, halved, lambda x: (x["low"] + x["high"]) / 2)
+    fits = (F.col("points") > 0) & (F.col("points") < F.col("games"))
+    return totals.select("player", "Month", "games", "points", F.when(fits, found).alias("performance"))

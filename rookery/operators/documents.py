@@ -71,3 +71,20 @@ def stale_documents(docs: DataFrame, batch: DataFrame, month: str) -> DataFrame:
 def documents_as_json(docs: DataFrame) -> DataFrame:
     """Each document as one JSON object; NULL fields are left out."""
     return docs.select("_id", F.to_json(F.struct(*schemas.DOCUMENT_COLUMNS)).alias("doc"))
+
+
+def document_changes(target: DataFrame, batch: DataFrame, key: str = "_id") -> DataFrame:
+    """What publishing ``batch`` would do to each of its documents: ``new``, ``changed`` with
+    the names of the ``fields`` that differ, or ``same``.
+
+    ``Updated`` is stamped anew by every publishing, so it is not compared.
+    """
+    compared = [c for c in target.columns if c not in (key, "Updated")]
+    fresh = batch.dropDuplicates([key]).select(key, F.struct(*compared).alias("new"))
+    held = target.select(key, F.struct(*compared).alias("old"))
+    differing = F.array_compact(F.array(*(
+        F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in compared)))
+    found = fresh.join(held, key, "left")
+    fields = F.when(F.col("old").isNull(), F.array().cast("array<string>")).otherwise(differing)
+    change = F.when(F.col("old").isNull(), "new").when(F.size(fields) > 0, "changed").otherwise("same")
+    return found.select(key, change.alias("change"), fields.alias("fields"))

@@ -89,3 +89,22 @@ def range_consistency(keys: DataFrame) -> DataFrame:
         )).alias("faults"),
     )
     return checked.select("Month", "Event", F.explode("faults").alias("fault"))
+
+
+def index_coverage(month_keys: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many numbers of each indexed range lead to a document of its event, to one of
+    another event, or to none.
+
+    Documents meet the ranges of their own month only, of which there are as many as events.
+    """
+    number = F.regexp_extract("_id", r"-(0|[1-9][0-9]*)\z", 1).try_cast("bigint")
+    numbered = docs.select(
+        F.regexp_extract("_id", r"^(.*)-", 1).alias("Month"), number.alias("n"), F.col("Event").alias("found")
+    ).where(F.concat("Month", F.lit("-"), F.col("n").cast("string")) == F.col("_id"))
+    ranges = month_keys.select("KeyID", "Event", "Month", "MinGameID", "MaxGameID")
+    hits = numbered.join(ranges, "Month").where("n BETWEEN MinGameID AND MaxGameID").groupBy("KeyID").agg(
+        F.count_if(F.col("found").eqNullSafe(F.col("Event"))).alias("documents"), F.count(F.lit(1)).alias("all"))
+    size = F.greatest(F.col("MaxGameID").cast("bigint") - F.col("MinGameID") + 1, F.lit(0))
+    return ranges.join(hits, "KeyID", "left").na.fill(0, ["documents", "all"]).select(
+        "KeyID", "Event", "Month", "documents", (F.col("all") - F.col("documents")).alias("other_event"),
+        (size - F.col("all")).alias("missing"))

@@ -115,6 +115,21 @@ def count_games(parsed: DataFrame) -> DataFrame:
     return parsed.rollup("Month").agg(F.count(F.lit(1)).alias("games"))
 
 
+def tag_inventory(lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
+    """How many complete games of each month carry each tag, and whether parsing keeps it.
+
+    Only names of tags and signs of an end are gathered per game, never movetext.
+    """
+    framed = frame_lines(lines, block_bytes).where("rec_path IS NOT NULL")
+    keys = ["rec_path", "rec_pos"] if "far_tail" in framed.columns else ["dest_path", "dest_blk", "rec_path", "rec_pos"]
+    games = framed.select(
+        *keys, pgn.tag_name(F.col("line")).alias("tag"), pgn.is_result_line(F.col("line")).alias("ends")
+    ).where("tag IS NOT NULL OR ends").groupBy(*keys).agg(F.collect_set("tag").alias("tags"), F.max("ends").alias("complete"))
+    tags = games.where("complete").select(pgn.month_of(F.col("rec_path")).alias("Month"), F.explode("tags").alias("tag"))
+    kept = F.col("tag").isin(*[x for x in schemas.GAME_FIELDS if x != "Moves"])
+    return tags.groupBy("Month", "tag").agg(F.count(F.lit(1)).alias("games")).withColumn("kept", kept)
+
+
 def quarantine_lines(lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Raw lines that belong to no complete game, with the reason.
 

@@ -20,7 +20,7 @@ from rookery.functions import pgn
 from rookery.operators import analytics, curate, documents, keys, moves, records, sampling
 from rookery.operators.framing import DEFAULT_BLOCK_BYTES
 from rookery.session import run_dir
-from rookery.sources import storage
+from rookery.sources import storage, text_shards
 from rookery.sources.archives import lines_of_files, write_line_table
 
 
@@ -308,6 +308,16 @@ def files_to_silver_job(spark: SparkSession, files: DataFrame, silver_root: str,
     return silver_month_job(spark, table, silver_root, month, append, block_bytes)
 
 
+def decompress_archives_job(spark: SparkSession, files: DataFrame, out: str,
+                            max_bytes: int = text_shards.MAX_BYTES) -> DataFrame:
+    """Unpack archive files (``path, content``), plain or zstd, into text files of at most
+    ``max_bytes`` under ``out``, cut only between games, and return what each holds."""
+    table = run_dir(spark, "archive-shards")
+    text_shards.archive_shards(files, max_bytes).write.parquet(table)
+    text_shards.write_text_shards(files, out, max_bytes)
+    return spark.read.schema(text_shards.SHARDS).parquet(table)
+
+
 def rebuild_month(spark: SparkSession, lines: DataFrame, silver_root: str, month: str,
                   append: bool = False, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Rebuild (or, with ``append``, add to) one month of a silver table and

@@ -496,6 +496,12 @@ def files_to_silver_job(spark: SparkSession, tables_dir: str, month: str = "2024
     return jobs.files_to_silver_job(spark, files, run_dir(spark, "silver"), month)
 
 
+def decompress_archives_job(spark: SparkSession, tables_dir: str, max_bytes: int = 128 << 10) -> DataFrame:
+    """Every delivered archive as small text files; the tables' archives are small themselves."""
+    files = read_table(spark, tables_dir, "pgn_files")
+    return jobs.decompress_archives_job(spark, files, f"{run_dir(spark, 'unpacked')}/text", max_bytes)
+
+
 # Moves and players -----------------------------------------------------------------
 
 def moves_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -519,3 +525,19 @@ def quiz_all_months_job(spark: SparkSession, tables_dir: str, min_count: int = s
     """The index of game numbers after a quiz run over every silver month."""
     return jobs.quiz_all_months_job(spark, _games(spark, tables_dir), read_table(spark, tables_dir, "month_keys"),
                                     run_dir(spark, "quiz-months"), min_count, cap, seed)
+
+
+def performance_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.performance_ratings(_games(spark, tables_dir))
+
+
+def tag_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.tag_inventory(_lines(spark, tables_dir))
+
+
+def document_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.document_changes(_docs(spark, tables_dir), read_table(spark, tables_dir, "doc_updates"))
+
+
+def index_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys.index_coverage(read_table(spark, tables_dir, "month_keys"), _docs(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rookery import schemas
 from rookery.operators import records
+from rookery.sources.tables import read_pgn_lines
 from tests import pgn_rules
 from tests.frames import diff, same_rows, spark_rows
 
@@ -174,3 +175,16 @@ def test_only_tag_lines_and_movetext_give_fields(spark):
     rows = to_rows("raw/2024-07/games-2024-07-p001-01.pgn", text, made_up_lines()[0][1])
     game = records.parse_games(spark.createDataFrame(rows, schemas.PGN_LINES)).first()
     assert (game.White, game.Moves) == ("ann", "1. e4 e5 1-0")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tag_inventory(spark, data_dir, scale):
+    table = read_pgn_lines(spark, f"{data_dir}/{scale}")
+    want = {}
+    for record in pgn_rules.records(table.toPandas()):
+        if any(not pgn_rules.TAG.match(x) and x.endswith(pgn_rules.RESULTS) for x in record["lines"]):
+            month = record["path"].split("/")[-2]
+            for tag in {x[1:].split(" ")[0] for x in record["lines"] if pgn_rules.TAG.match(x)}:
+                want[month, tag] = want.get((month, tag), 0) + 1
+    got = {(r.Month, r.tag): (r.games, r.kept) for r in records.tag_inventory(table, 4096).collect()}
+    assert got == {key: (n, key[1] in pgn_rules.FIELDS and key[1] != "Moves") for key, n in want.items()}

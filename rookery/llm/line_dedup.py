@@ -63,6 +63,11 @@ def ordered_words(said: Column, letters: str) -> Column:
     return F.array_distinct(F.sort_array(F.transform(F.transform(words, _hashed), number)))
 
 
+def _packed(words: Column) -> Column:
+    """31 bits of each word's hash: enough to tell the words of two lines apart."""
+    return F.transform(words, lambda word: word.bitwiseAND((1 << 31) - 1).cast("int"))
+
+
 def _bitmap(words: Column) -> Column:
     """64 bits, each telling whether the number of words that hash to it is odd."""
     one = F.lit(1).cast("bigint")
@@ -91,7 +96,7 @@ def _line_sets(docs: DataFrame, letters: str) -> DataFrame:
     prefix = F.floor(F.size("words") * (100 - SIMILAR) / 100).cast("int") + 1
     return lines.select(
         F.struct("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), F.size("words").alias("n"),
-        _bitmap(F.col("words")).alias("bits"), F.slice("words", 1, prefix).alias("prefix"),
+        _bitmap(F.col("words")).alias("bits"), _packed(F.slice("words", 1, prefix)).alias("prefix"),
     ).groupBy("set", "n", "bits", "prefix").agg(F.min("place").alias("first"))
 
 
@@ -121,10 +126,11 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
         worded_lines(docs)
         .join(suspects, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line") == F.col("_line")))
         .select("set", "first", ordered_words(F.col("said"), letters).alias("words"))
+        .where(F.xxhash64("words") == F.col("set"))  # documents can share an id, which brings lines of other sets
+        .select("set", "first", _packed(F.col("words")).alias("words"))
         .distinct()
     )
-    # Documents can share an id, which brings lines of other sets.
-    own = written(spark, words, "suspect-words").where(F.xxhash64("words") == F.col("set"))
+    own = written(spark, words, "suspect-words")
     compared = shared.join(own, "set")
     # Both sides use the same columns, so that Spark shuffles them once.
     later = compared.alias("a").join(
@@ -145,19 +151,21 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines in ``text``, and their number as ``n_removed``.
 
-    All rows and columns stay; a document may end up without text.  A null text
-    stays null, and the other lines, with or without words, keep their order.
+    All rows and columns stay, but for an earlier ``n_removed``, which is replaced; a
+    document may end up without text.  A null text stays null, and the other lines, with
+    or without words, keep their order.
     """
+    of, gone = (next(x for x in (f"{name}{n}" for n in range(len(docs.columns) + 1)) if x not in docs.columns) for name in ("of_", "gone_"))
     repeats = written(
-        spark, repeated_lines(spark, docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line").alias("_lines")),
+        spark, repeated_lines(spark, docs).groupBy(F.col("doc_id").alias(of)).agg(F.collect_list("line").alias(gone)),
         "repeated-lines",
     )
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
+    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i))
     return (
-        docs.drop("n_removed").join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-        .withColumn("n_removed", F.coalesce(F.size("_lines"), F.lit(0)))
-        .drop("_id", "_lines")
+        docs.drop("n_removed").join(repeats, F.col("doc_id").eqNullSafe(F.col(of)), "left")
+        .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
+        .withColumn("n_removed", F.coalesce(F.size(gone), F.lit(0)))
+        .drop(of, gone)
     )
 
 

@@ -135,3 +135,10 @@ def test_fragments_in_earlier_documents_do_not_hide_a_passage(spark):
     texts = [" ".join(words(f"a{i}x", 20) + part + words(f"b{i}x", 20)) for i, part in enumerate(parts)]
     found = [(r.doc_id, r.source_id, r.start_word, r.n_words) for r in repeated_passages(spark, documents(spark, texts)).collect()]
     assert found == [(3, 2, 20, 60)]
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    said = "one line that two made-up documents say word for word"
+    docs = documents(spark, [said, said]).selectExpr("*", "'x' AS _id", "1 AS of_0", "2 AS gone_0", "9 AS n_removed")
+    rows = without_repeated_lines(spark, docs).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed, r._id, r.of_0, r.gone_0) for r in rows] == [(said, 0, "x", 1, 2), ("", 1, "x", 1, 2)]

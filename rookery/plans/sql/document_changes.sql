@@ -23,7 +23,7 @@ WITH compared AS (
     CASE WHEN u.NumberOfMoves IS DISTINCT FROM d.NumberOfMoves THEN 'NumberOfMoves' END,
     CASE WHEN u.EloRange IS DISTINCT FROM d.EloRange THEN 'EloRange' END,
     CASE WHEN u.ResultComment IS DISTINCT FROM d.ResultComment THEN 'ResultComment' END
-  ], x -> x IS NOT NULL) AS differing
+  ], lambda x: x IS NOT NULL) AS differing
   FROM (SELECT DISTINCT * FROM doc_updates) u LEFT JOIN game_docs d USING (_id)
 )
 SELECT _id, CASE WHEN NOT held THEN 'new' WHEN len(differing) > 0 THEN 'changed' ELSE 'same' END AS change,

@@ -227,15 +227,31 @@ def _by_month(keys_df: DataFrame):
 
 def publish_documents_job(spark: SparkSession, batch: DataFrame, collection: DataFrame,
                           collection_root: str, now: dt.datetime | str) -> DataFrame:
-    """Stamp the batch with ``now`` and upsert it into the collection by _id.
+    """Stamp the batch with ``now`` and upsert it into the collection by _id."""
+    return upsert_documents_job(spark, documents.stamp_updated(batch, now), collection, collection_root)
 
-    The merged collection is written to a new folder and switched in at
-    ``collection_root``; nothing is deleted.
+
+def upsert_documents_job(spark: SparkSession, batch: DataFrame, collection: DataFrame, collection_root: str) -> DataFrame:
+    """Merge a batch into the collection stored at ``collection_root`` and return all of it.
+
+    Documents are stored by the month in their ``_id``, and only the months of the batch
+    are written anew; nothing is deleted.  ``collection`` is what a new store starts with.
     """
-    stamped = documents.stamp_updated(batch, now)
-    merged = documents.upsert_documents(collection.select(*schemas.DOCUMENT_COLUMNS), stamped)
-    storage.write_replacing(merged, collection_root)
-    return spark.read.schema(schemas.DOCUMENTS).parquet(collection_root)
+    month = F.coalesce(F.nullif(F.regexp_extract("_id", r"^(.*)-", 1), F.lit("")), F.lit("none"))
+    columns = schemas.DOCUMENT_COLUMNS
+    if not storage.exists(spark, collection_root):
+        start = collection.select(*columns).withColumn("Month", month)
+        storage.write_replacing(start, collection_root, partition_by=("Month",))
+    changed = batch.select(*columns).withColumn("Month", month)
+    for (name,) in changed.select("Month").distinct().orderBy("Month").collect():  # as many rows as months
+        folder = storage.month_folder(collection_root, name)
+        merged = changed.where(F.col("Month") == name).select(*columns)
+        if storage.exists(spark, folder):
+            merged = documents.upsert_documents(spark.read.schema(schemas.DOCUMENTS).parquet(folder), merged)
+        else:
+            merged = merged.dropDuplicates(["_id"])
+        storage.replace_month(merged, collection_root, name, partition_by=())
+    return spark.read.schema(schemas.DOCUMENTS).parquet(f"{collection_root}/Month=*")
 
 
 def run_month_default(spark: SparkSession, lines: DataFrame, root: str, month: str,
@@ -344,16 +360,17 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, done_files: DataFrame,
                   block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Parse the raw files an earlier run did not finish, and record them.
 
-    ``done_files`` lists finished paths (exact match); files recorded by
-    earlier resumes under ``out_root/_ingested`` count as done too, so a second
-    resume adds nothing.  Shards are still joined across finished and new
+    ``done_files`` lists finished paths (exact match); files recorded by earlier
+    resumes count as done too, so a second resume adds nothing.  A run's games and the
+    list of its files are switched in together, so a stop at any time neither loses nor
+    doubles games.  Shards are still joined across finished and new
     files, so a game whose opening line is in a new file is complete.
     Returns the games added by this run.
     """
     done = done_files.select("path")
-    ledger = f"{out_root}/_ingested"
-    if storage.exists(spark, ledger):
-        done = done.unionByName(spark.read.schema(schemas.INGESTED_FILES).parquet(ledger).select("path"))
+    runs = f"{out_root}/runs"
+    if storage.exists(spark, runs):
+        done = done.unionByName(spark.read.schema(schemas.INGESTED_FILES).parquet(f"{runs}/*/files").select("path"))
     done = done.distinct()
     new_files = lines.select("path").distinct().join(done, "path", "left_anti")
     # Only archives with an unfinished file are parsed again (whole, so games
@@ -362,7 +379,9 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, done_files: DataFrame,
     pending = lines.withColumn("_archive", pgn.archive_of(F.col("path"))).join(todo, "_archive", "left_semi")
     parsed = records.parse_games(pending.drop("_archive"), block_bytes)
     new_games = parsed.join(done, "path", "left_anti")
-    run = f"{out_root}/_runs/{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    new_games.write.mode("errorifexists").parquet(run)
-    new_files.withColumn("ingested_at", F.current_timestamp()).write.mode("append").parquet(ledger)
-    return spark.read.parquet(run).select(*schemas.PARSED_COLUMNS)
+    name = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    staged = f"{out_root}/_incoming/{name}"
+    new_games.write.parquet(f"{staged}/games")
+    new_files.withColumn("ingested_at", F.current_timestamp()).write.parquet(f"{staged}/files")
+    storage.switch_in(spark, staged, f"{runs}/{name}")
+    return spark.read.parquet(f"{runs}/{name}/games").select(*schemas.PARSED_COLUMNS)

@@ -20,7 +20,7 @@ from rookery.operators import (
 )
 from rookery.plans import jobs
 from rookery.session import run_dir
-from rookery.sources import archives, storage
+from rookery.sources import archives
 from rookery.sources.tables import read_table
 
 DEFAULT_NOW = dt.datetime(2024, 7, 1, 3, 0, 0, tzinfo=dt.timezone.utc)
@@ -333,11 +333,10 @@ def to_documents(spark: SparkSession, tables_dir: str, month: str = "2024-06",
 
 
 def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The collection merged with the batch, written to a new folder first."""
-    merged = documents.upsert_documents(_docs(spark, tables_dir), read_table(spark, tables_dir, "doc_updates"))
-    target = f"{run_dir(spark, 'collection')}/documents"
-    storage.write_replacing(merged, target)
-    return spark.read.schema(schemas.DOCUMENTS).parquet(target)
+    """The collection, stored by month, after the batch was merged into it."""
+    return jobs.upsert_documents_job(
+        spark, read_table(spark, tables_dir, "doc_updates"), _docs(spark, tables_dir),
+        f"{run_dir(spark, 'collection')}/documents")
 
 
 def stale_documents(spark: SparkSession, tables_dir: str, month: str = "2024-06") -> DataFrame:

@@ -75,10 +75,23 @@ def test_publish_stamps_and_switches(spark, root):
     now = dt.datetime(2024, 7, 1, 3, 0, tzinfo=dt.timezone.utc)
     out = {r["_id"]: r.Updated for r in jobs.publish_documents_job(spark, batch, target, f"{root}/docs", now).collect()}
     assert out == {"a": "old", "b": "30-06-2024 22:00:00"}
-    again = jobs.publish_documents_job(spark, batch, spark.read.parquet(f"{root}/docs"), f"{root}/docs", now)
+    again = jobs.publish_documents_job(spark, batch, target, f"{root}/docs", now)
     assert again.count() == 2
 
 
+def test_upsert_leaves_other_months_alone(spark, root):
+    held = doc(spark, ["2024-01-1", "2024-01-2", "2024-02-1"], "old")
+    jobs.upsert_documents_job(spark, doc(spark, ["2024-02-2"], "new"), held, f"{root}/docs")
+    local = f"{root}/docs".removeprefix("file:")
+    before = {month: sorted(os.listdir(f"{local}/{month}")) for month in ("Month=2024-01", "Month=2024-02")}
+    batch = doc(spark, ["2024-02-1", "2024-03-1", "2024-03-1"], "newer")
+    got = jobs.upsert_documents_job(spark, batch, held, f"{root}/docs").collect()
+    assert {r["_id"]: r.Event for r in got} == {
+        "2024-01-1": "old", "2024-01-2": "old", "2024-02-1": "newer", "2024-02-2": "new", "2024-03-1": "newer"}
+    assert len(got) == 5 and sorted(os.listdir(f"{local}/Month=2024-01")) == before["Month=2024-01"]
+    assert sorted(os.listdir(f"{local}/Month=2024-02")) != before["Month=2024-02"]
+
+
 @pytest.mark.parametrize("now,want", [
     (dt.datetime(2024, 7, 1, 3, 0, tzinfo=dt.timezone.utc), "30-06-2024 22:00:00"),
     (dt.datetime(2024, 1, 15, 12, 0, tzinfo=dt.timezone.utc), "15-01-2024 06:00:00"),
@@ -117,6 +130,23 @@ def test_resume_ingest_twice_adds_nothing(spark, tables, root):
     assert second.count() == 0
 
 
+def test_a_stopped_ingest_neither_loses_nor_doubles_games(spark, tables, root, monkeypatch):
+    lines = read_table(spark, tables, "pgn_lines").where("path LIKE '%2024-06%'")
+    done = spark.createDataFrame([], schemas.INGESTED_FILES)
+
+    def stopped(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.storage, "switch_in", stopped)
+        with pytest.raises(OSError):
+            jobs.resume_ingest(spark, lines, done, f"{root}/ingest")
+    want = records.parse_games(lines).count()
+    assert jobs.resume_ingest(spark, lines, done, f"{root}/ingest").count() == want > 0
+    assert jobs.resume_ingest(spark, lines, done, f"{root}/ingest").count() == 0
+    assert spark.read.parquet(f"{root}/ingest/runs/*/games").count() == want
+
+
 def test_merge_new_games_rerun_adds_nothing(spark, tables, root):
     silver = stage_silver(spark, tables, root)
     lines = read_table(spark, tables, "pgn_lines")

@@ -45,6 +45,8 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
+WHOLE = re.compile(r"/(?:html|body)(?:\.[^/]*)?$")
+
 # A branch goes if the tree gives it less importance than this ...
 LEAST_IMPORTANCE = 0.2
 # ... and so many pages of the host hold it.  With fewer, chance decides.
@@ -189,7 +191,8 @@ def style_features(html: str) -> set[tuple[str, bool | None, int]]:
     found, inside = set(), {}
     for path, text in page_blocks(html, whole=True):
         content = _digest(text)
-        branches = _branches(path)
+        # What holds the whole page is no branch to remove.
+        branches = [x for x in _branches(path) if not WHOLE.search(x)]
         for branch in branches:
             found.add((branch, False, content))
             found.add((branch, None, 0))

@@ -20,7 +20,7 @@ from rookery.functions import pgn
 from rookery.operators import analytics, curate, documents, keys, moves, records, sampling
 from rookery.operators.framing import DEFAULT_BLOCK_BYTES
 from rookery.session import run_dir
-from rookery.sources import storage, text_shards
+from rookery.sources import compaction, game_texts, storage, text_shards
 from rookery.sources.archives import lines_of_files, write_line_table
 
 
@@ -46,6 +46,23 @@ def store_silver(games: DataFrame, root: str) -> str:
     return storage.write_replacing(games, root, partition_by=("Month", "UTCDate"))
 
 
+def compact_silver_job(spark: SparkSession, silver_root: str, max_games: int = compaction.MAX_ROWS) -> DataFrame:
+    """Merge the small files of a silver table and return each date's games and files.
+
+    A date then has as many files as its games need at ``max_games`` each.  After a stop,
+    run it again before reading the table: one date may still be on its way.
+    """
+    compaction.compact(spark, silver_root, schemas.SILVER, max_games)
+    return compaction.files_per_date(spark, silver_root, schemas.SILVER)
+
+
+def export_pgn_job(spark: SparkSession, games: DataFrame, out_root: str) -> DataFrame:
+    """Write silver games as PGN text files, ``out_root/pgn/<month>/``, and those that no text
+    can hold as the table ``out_root/rejects/<run>``; returns the texts."""
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return game_texts.write_game_texts(games, f"{out_root}/pgn", f"{out_root}/rejects/{run}")
+
+
 def read_month_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every month's keys under ``root/Month=<M>/``; the index folder is skipped."""
     return spark.read.schema(schemas.MONTH_KEYS).option("basePath", root).parquet(f"{root.rstrip('/')}/Month=*")

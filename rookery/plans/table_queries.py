@@ -501,6 +501,11 @@ def decompress_archives_job(spark: SparkSession, tables_dir: str, max_bytes: int
     return jobs.decompress_archives_job(spark, files, f"{run_dir(spark, 'unpacked')}/text", max_bytes)
 
 
+def export_pgn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The PGN text of every silver game, also written as files by month."""
+    return jobs.export_pgn_job(spark, _games(spark, tables_dir), run_dir(spark, "export"))
+
+
 # Moves and players -----------------------------------------------------------------
 
 def moves_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
+def _names(spark: SparkSession, path: str, folders: bool) -> list[str]:
+    fs, p = _fs(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return sorted(x.getPath().getName() for x in found if x.isDirectory() == folders)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it does not exist."""
+    return _names(spark, path, True)
+
+
+def files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if it does not exist."""
+    return _names(spark, path, False)
+
+
+def incoming(target: str) -> str:
+    """A new folder beside ``target`` for data that will be switched in there."""
+    return f"{target.rstrip('/').rsplit('/', 1)[0]}/_incoming/{uuid.uuid4().hex[:12]}"
+
+
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a file or folder, making the folder that it goes to."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     fs.mkdirs(d.getParent())
@@ -39,8 +61,8 @@ def switch_in(spark: SparkSession, staged: str, target: str) -> None:
     ``target`` is moved to ``<parent>/_replaced/<id>/`` first."""
     if exists(spark, target):
         parent, name = target.rstrip("/").rsplit("/", 1)
-        _rename(spark, target, f"{parent}/_replaced/{uuid.uuid4().hex[:12]}/{name}")
-    _rename(spark, staged, target)
+        move(spark, target, f"{parent}/_replaced/{uuid.uuid4().hex[:12]}/{name}")
+    move(spark, staged, target)
 
 
 def _for_text(df: DataFrame, columns: tuple[str, ...], pattern: str, value: str) -> DataFrame:
@@ -74,8 +96,7 @@ def write_replacing(df: DataFrame, target: str, partition_by: tuple[str, ...] =
                     fmt: str = "parquet") -> str:
     """Write ``df`` to a new folder, then switch it in at ``target``."""
     spark = df.sparkSession
-    parent = target.rstrip("/").rsplit("/", 1)[0]
-    staged = f"{parent}/_incoming/{uuid.uuid4().hex[:12]}"
+    staged = incoming(target)
     writer = _gathered(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.llm.common import SLICE_BYTES
+
 OPEN = re.compile(r"\[INST\] |\[ANS\] |\[TURN ([^\]\s]*)\] ")
 CLOSE = {"[INST] ": " [/INST]", "[ANS] ": "</s>", "[TURN ": " [/TURN]"}
 #: What could be read as a mark, with the backslashes that tell it from one.
@@ -89,15 +91,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            start = held = 0
             texts, spans = [], []
-            for rows in batch.column("rows").to_pylist():
-                text = format_turns([(x["role"], x["text"]) for x in rows])
+            for row, rows in enumerate(batch.column("rows"), 1):
+                text = format_turns([(x["role"], x["text"]) for x in rows.as_py()])
                 texts.append(text)
+                held += len(text)
                 spans.append([{"start": a, "end": b} for role, a, b in parse(text) if role == "assistant"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("conv_id"), pa.array(texts, pa.string()), pa.array(spans, span_type)],
-                names=["conv_id", "formatted", "loss_spans"],
-            )
+                if row == batch.num_rows or held > SLICE_BYTES:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("conv_id").slice(start, row - start), pa.array(texts, pa.string()), pa.array(spans, span_type)],
+                        names=["conv_id", "formatted", "loss_spans"],
+                    )
+                    start, held, texts, spans = row, 0, [], []
 
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     role, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text"))
@@ -115,8 +121,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            spans = batch.column("loss_spans").to_pylist()
-            for text, own in zip(batch.column("formatted").to_pylist(), spans):
+            for row in range(batch.num_rows):
+                text, own = (batch.column(name)[row].as_py() for name in ("formatted", "loss_spans"))
                 turns = recovered(text)
                 loss = "".join(unescape(text[x["start"] : x["end"]]) for x in own)
                 whole = "".join(f"{role}\n{said}\n" for role, said in turns)

@@ -1,5 +1,8 @@
 """Rendered conversations parse back to their turns; all turns are made up."""
 
+import hashlib
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,7 +21,9 @@ def test_round_trip(turns):
     assert chat.recovered(chat.format_turns(turns)) == turns
 
 
-def test_table(spark):
+@pytest.mark.parametrize("held", [0, 30, 1 << 20])
+def test_table(spark, monkeypatch, held):
+    monkeypatch.setattr(chat, "SLICE_BYTES", held)
     rows = [
         (1, 1, "assistant", "yes</s>", "x"), (1, 0, "user", "is [INST] a mark?", "x"), (1, 1, "assistant", "yes</s>", "x"),
         (2, None, None, None, "x"), (None, 0, "user", "hi", "x"),
@@ -27,4 +32,8 @@ def test_table(spark):
     found = {r.conv_id: r for r in chat.read_back(chat.format_conversations(turns)).collect()}
     assert {k: v.n_turns for k, v in found.items()} == {1: 3, 2: 1, None: 1}
     assert found[1].loss_chars == 2 * len("yes</s>")
+    whole = "user\nis [INST] a mark?\n" + 2 * "assistant\nyes</s>\n"
+    assert found[1].turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+    assert found[1].loss_sha256 == hashlib.sha256(b"yes</s>yes</s>").hexdigest()
+    assert found[2].turns_sha256 == hashlib.sha256(b"\n\n").hexdigest()
     assert chat.format_conversations(turns.limit(0)).count() == 0

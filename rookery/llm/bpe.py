@@ -26,8 +26,10 @@ from rookery.llm.common import read_table, text_slices
 WORD_FILE = "word_bpe_49k.json"
 # Characters of an unsplit run that are encoded as one piece.
 PIECE = 4096
-# Words that a Python worker remembers.  A full cache is emptied.
-CACHED_WORDS = 600_000
+# Bytes that a Python worker spends on words it remembers.  A full cache is emptied.
+CACHE_BYTES = 128 << 20
+# What a remembered word takes beside its characters and ids.
+ENTRY_BYTES = 170
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -54,6 +56,7 @@ class Encoder:
         self.model = self.tokenizer.model
         self.characters = byte_characters()
         self.words: dict[bytes, bytes] = {}
+        self.held = 0
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.tokens = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(size)], pa.large_string())
 
@@ -64,31 +67,33 @@ class Encoder:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
             pass
-        if len(self.words) > CACHED_WORDS:
+        if self.held > CACHE_BYTES:
             self.words.clear()
+            self.held = 0
         known = self.words
         for word in words:
             if word not in known:
-                known[word] = self._word(word)
+                self._cached(word)
         return b"".join(map(known.__getitem__, words))
 
     def _word(self, raw: bytes) -> bytes:
         if raw[-1:] in (b".", b",") and raw[-2:-1].isalpha():
             # A letter parts from the punctuation after it, so both have ids of their own.
             return self._cached(raw[:-1]) + self._cached(raw[-1:])
+        if len(raw) > PIECE and len(raw.decode()) > PIECE:
+            return np.array(self._long(raw.decode()), "<u4").tobytes()
         if raw.isalpha():
             return self._ids(self.model.tokenize(raw.lower().decode()))
         word = raw.decode()
         if word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
             return self._ids(self.model.tokenize("".join(self.characters[b] for b in raw)))
-        if len(word) > PIECE:
-            return np.array(self._long(word), "<u4").tobytes()
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _cached(self, raw: bytes) -> bytes:
         ids = self.words.get(raw)
         if ids is None:
             ids = self.words[raw] = self._word(raw)
+            self.held += len(raw) + len(ids) + ENTRY_BYTES
         return ids
 
     @staticmethod

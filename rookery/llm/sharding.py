@@ -23,6 +23,7 @@ SLOTS = 8192
 def rebalanced(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
     """Edit a slot-to-shard map until moving a slot no longer evens the shards out.
 
+    Slots of shards that are no more go to the emptiest shards first, largest slots first.
     Each step moves, from the fullest shard to the emptiest, the slot that comes
     nearest to halving their difference.
     """
@@ -30,7 +31,12 @@ def rebalanced(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
     load = [0] * shards
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
     for slot, shard in enumerate(shard_of):
-        load[shard] += sizes[slot]
+        if shard < shards:
+            load[shard] += sizes[slot]
+    for slot in sorted((s for s, shard in enumerate(shard_of) if shard >= shards), key=lambda s: -sizes[s]):
+        shard_of[slot] = load.index(min(load))
+        load[shard_of[slot]] += sizes[slot]
+    for slot, shard in enumerate(shard_of):
         if sizes[slot]:
             held[shard].append((sizes[slot], slot))
     for slots in held:
@@ -50,26 +56,42 @@ def rebalanced(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
         shard_of[slot] = empty
 
 
-def map_table(spark: SparkSession, versions: list[list[int]]) -> DataFrame:
-    """The versions of a map as rows of (version, virtual_slot, shard)."""
+def map_table(spark: SparkSession, versions: list[list[int]], first: int = 0) -> DataFrame:
+    """Versions of a map, numbered from ``first``, as rows of (version, virtual_slot, shard)."""
     rows = F.from_json(F.lit(json.dumps(versions)), "array<array<int>>")
     return (
         spark.range(1)
         .select(F.posexplode(rows).alias("version", "shards"))
-        .select("version", F.posexplode("shards").alias("virtual_slot", "shard"))
+        .select((F.col("version") + first).alias("version"), F.posexplode("shards").alias("virtual_slot", "shard"))
     )
 
 
+def latest_map(versions: DataFrame) -> tuple[int, list[int]]:
+    """Number and shards by slot of a stored map's last version; it has a row for each slot."""
+    last = versions.agg(F.max("version")).first()[0]
+    rows = versions.where(F.col("version") == last).orderBy("virtual_slot").collect()
+    if last is None or [r.virtual_slot for r in rows] != list(range(len(rows))):
+        raise ValueError("the stored map does not hold every slot once")
+    return last, [r.shard for r in rows]
+
+
 def shard_by_slots(
-    spark: SparkSession, records: DataFrame, key: str, size: str, shards: int, slots: int = SLOTS
+    spark: SparkSession, records: DataFrame, key: str, size: str, shards: int, slots: int = SLOTS,
+    stored: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``virtual_slot``, ``shard`` and ``slot`` to records, and return the map's versions.
 
+    ``stored`` are the versions that an earlier call returned, read back from where they
+    were saved: the last one is edited for the records and shards of now, so that few slots
+    move, and added as a new version.  Its number of slots then takes the place of ``slots``.
+
     ``slot`` is the record's place in its shard, without gaps from 0, in order of
     virtual slot and key.  Records with a null key share one virtual slot; equal
     records take places of their own.  ``records`` should hold no long columns,
     as its rows are shuffled by virtual slot.
     """
+    number, first = (0, [slot % shards for slot in range(slots)]) if stored is None else latest_map(stored)
+    slots = len(first)
     rows = written(
         spark, records.withColumn("virtual_slot", F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")),
         "shard-records",
@@ -78,15 +100,15 @@ def shard_by_slots(
     sizes, counts = [0] * slots, [0] * slots
     for slot, total, n in totals.collect():  # as many rows as slots at most
         sizes[slot], counts[slot] = total or 0, n
-    first = [slot % shards for slot in range(slots)]
     latest = rebalanced(first, sizes, shards)
-    versions = written(spark, map_table(spark, [first, latest]), "shard-map")
+    earlier = map_table(spark, [first]) if stored is None else stored.select("version", "virtual_slot", "shard")
+    versions = written(spark, earlier.unionByName(map_table(spark, [latest], number + 1)), "shard-map")
     filled, before = [0] * shards, []
     for slot, shard in enumerate(latest):
         before.append(filled[shard])
         filled[shard] += counts[slot]
     places = map_table(spark, [before]).select("virtual_slot", F.col("shard").alias("_before"))
-    current = versions.where("version = 1").drop("version").join(F.broadcast(places), "virtual_slot")
+    current = versions.where(F.col("version") == number + 1).drop("version").join(F.broadcast(places), "virtual_slot")
     order = "PARTITION BY virtual_slot ORDER BY " + ", ".join(f"`{c}`" for c in records.columns)
     placed = rows.withColumn("_at", F.expr(f"row_number() OVER ({order})") - 1)
     return (

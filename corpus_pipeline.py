@@ -51,10 +51,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the benchmark."""
+    """The documents that hold no item of the benchmark; items under five words, which clean
+    documents hold by chance, remove none."""
     rows = with_row_keys(spark, docs)
     found = decontamination.contaminated(
-        spark, rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")
+        spark, rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"),
+        min_words=decontamination.SHINGLE,
     )
     leaks = written(spark, found.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
     return rows.join(leaks, "_row", "left_anti").select(*docs.columns)

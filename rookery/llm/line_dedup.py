@@ -87,17 +87,12 @@ SETS = "{1} * size(array_intersect(a.words, b.words)) >= {0} * (a.n + b.n)".form
 
 
 def _line_sets(docs: DataFrame, letters: str) -> DataFrame:
-    """Each distinct set of words once, with its prefix and the first line that has it.
-
-    Sets of n words that agree by SIMILAR per cent miss so few of each other's that
-    the first n * (100 - SIMILAR) / 100 + 1 hold a shared one.
-    """
+    """Each distinct set of words once, rarest first, with the first line that has it."""
     lines = worded_lines(docs).select("doc_id", "line", ordered_words(F.col("said"), letters).alias("words"))
-    prefix = F.floor(F.size("words") * (100 - SIMILAR) / 100).cast("int") + 1
     return lines.select(
         F.struct("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), F.size("words").alias("n"),
-        _bitmap(F.col("words")).alias("bits"), _packed(F.slice("words", 1, prefix)).alias("prefix"),
-    ).groupBy("set", "n", "bits", "prefix").agg(F.min("place").alias("first"))
+        _bitmap(F.col("words")).alias("bits"), _packed(F.col("words")).alias("words"),
+    ).groupBy("set", "n", "bits", "words").agg(F.min("place").alias("first"))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -110,28 +105,15 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     letters = rarity(docs)
     # Equal sets of words are one set, so copies are counted before anything is joined.
     sets = written(spark, _line_sets(docs, letters), "line-sets")
-    firsts = sets.select("set", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    # Sets of n words that agree by SIMILAR per cent miss so few of each other's that the
+    # first n * (100 - SIMILAR) / 100 + 1 hold a shared one.
+    prefix = F.floor(F.col("n") * (100 - SIMILAR) / 100).cast("int") + 1
+    firsts = sets.select("set", "n", "bits", F.posexplode(F.slice("words", 1, prefix)).alias("at", "word"))
     near = firsts.alias("a").join(
         firsts.alias("b"), F.expr(f"a.word = b.word AND a.set <> b.set AND {LENGTHS} AND {PLACES} AND {BITMAPS}"), "left_semi"
     )
     shared = written(spark, near, "shared-words")
-    # Only the lines that may be similar to another bring all their words.
-    suspects = written(
-        spark,
-        sets.join(shared.select("set").distinct(), "set", "left_semi").select("set", "first", "first.*")
-        .toDF("set", "first", "_doc", "_line"),
-        "suspects",
-    )
-    words = (
-        worded_lines(docs)
-        .join(suspects, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line") == F.col("_line")))
-        .select("set", "first", ordered_words(F.col("said"), letters).alias("words"))
-        .where(F.xxhash64("words") == F.col("set"))  # documents can share an id, which brings lines of other sets
-        .select("set", "first", _packed(F.col("words")).alias("words"))
-        .distinct()
-    )
-    own = written(spark, words, "suspect-words")
-    compared = shared.join(own, "set")
+    compared = shared.join(sets.select("set", "first", "words"), "set")
     # Both sides use the same columns, so that Spark shuffles them once.
     later = compared.alias("a").join(
         compared.alias("b"),

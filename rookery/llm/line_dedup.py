@@ -25,20 +25,29 @@ def worded_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("said").rlike(r"\S"))
 
 
-def _hashed(word: Column) -> Column:
-    """The word's length (longer ones come first) above 52 bits of its hash."""
-    length = F.lit(63) - F.least(F.length(word), F.lit(63))
-    return F.shiftleft(length.cast("bigint"), 52).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 12))
+def line_words(said: Column) -> Column:
+    """The distinct lower-case words of a line as sorted 31-bit numbers.
 
+    A number holds the word's length (longer ones come first) above 27 bits of its hash.
+    """
+    for space in "\t\v\f\r":
+        said = F.replace(said, F.lit(space), F.lit(" "))
+
+    def number(word: Column) -> Column:
+        length = F.lit(15) - F.least(F.length(word), F.lit(15))
+        return F.shiftleft(length, 27).bitwiseOR(F.xxhash64(word).bitwiseAND((1 << 27) - 1).cast("int"))
+
+    words = F.array_remove(F.split(F.lower(said), " "), "")  # one plain character is split without a regular expression
+    return F.array_distinct(F.sort_array(F.transform(words, number)))
 
-def _group(hashed: Column) -> Column:
-    return hashed.bitwiseAND(F.lit(COUNTED - 1)).cast("int")
 
+def _group(word: Column) -> Column:
+    return word.bitwiseAND(COUNTED - 1)
 
-def rarity(docs: DataFrame) -> str:
-    """One letter per group of words, later in the alphabet the more often they occur."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-    counts = words.groupBy(_group(_hashed(F.col("word"))).alias("group")).agg(
+
+def rarity(sets: DataFrame) -> str:
+    """One letter per group of words, later in the alphabet the more sets of ``words`` have them."""
+    counts = sets.select(F.explode("words").alias("word")).groupBy(_group(F.col("word")).alias("group")).agg(
         F.log2(F.count(F.lit(1))).cast("int").alias("n")
     )
     letters = ["A"] * COUNTED
@@ -47,25 +56,15 @@ def rarity(docs: DataFrame) -> str:
     return "".join(letters)
 
 
-def ordered_words(said: Column, letters: str) -> Column:
-    """The distinct lower-case words of a line as numbers, rarest first.
-
-    A number holds the word's rarity above its length (of words as common, longer
-    ones are rarer) and its hash.
-    """
+def rarest_first(words: Column, letters: str) -> Column:
+    """Words in the order of their rarity; of those as common, longer ones are rarer."""
     table = F.lit(letters.encode())
 
-    def number(hashed: Column) -> Column:
-        common = F.ascii(F.substring(table, _group(hashed) + 1, F.lit(1)).cast("string")) - ord("A")
-        return F.shiftleft(common.cast("bigint"), 58).bitwiseOR(hashed)
-
-    words = F.array_remove(F.split(F.lower(said), r"\s+"), "")
-    return F.array_distinct(F.sort_array(F.transform(F.transform(words, _hashed), number)))
+    def ranked(word: Column) -> Column:
+        common = F.ascii(F.substring(table, _group(word) + 1, F.lit(1)).cast("string")) - ord("A")
+        return F.shiftleft(common.cast("bigint"), 31).bitwiseOR(word.cast("bigint"))
 
-
-def _packed(words: Column) -> Column:
-    """31 bits of each word's hash: enough to tell the words of two lines apart."""
-    return F.transform(words, lambda word: word.bitwiseAND((1 << 31) - 1).cast("int"))
+    return F.sort_array(F.transform(words, ranked))
 
 
 def _bitmap(words: Column) -> Column:
@@ -86,12 +85,11 @@ BITMAPS = "{1} * bit_count(a.bits ^ b.bits) <= {0} * (a.n + b.n)".format(100 - S
 SETS = "{1} * size(array_intersect(a.words, b.words)) >= {0} * (a.n + b.n)".format(SIMILAR, 100 + SIMILAR)
 
 
-def _line_sets(docs: DataFrame, letters: str) -> DataFrame:
-    """Each distinct set of words once, rarest first, with the first line that has it."""
-    lines = worded_lines(docs).select("doc_id", "line", ordered_words(F.col("said"), letters).alias("words"))
+def _line_sets(docs: DataFrame) -> DataFrame:
+    """Each distinct set of words once, with the first line that has it."""
+    lines = worded_lines(docs).select(F.struct("doc_id", "line").alias("place"), line_words(F.col("said")).alias("words"))
     return lines.select(
-        F.struct("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), F.size("words").alias("n"),
-        _bitmap(F.col("words")).alias("bits"), _packed(F.col("words")).alias("words"),
+        "place", F.xxhash64("words").alias("set"), F.size("words").alias("n"), _bitmap(F.col("words")).alias("bits"), "words",
     ).groupBy("set", "n", "bits", "words").agg(F.min("place").alias("first"))
 
 
@@ -102,13 +100,15 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     line number.  Lines without words are never repeats.  Of documents that share
     an id and a line number, equal lines count once, so repeated rows keep the same.
     """
-    letters = rarity(docs)
     # Equal sets of words are one set, so copies are counted before anything is joined.
-    sets = written(spark, _line_sets(docs, letters), "line-sets")
+    sets = written(spark, _line_sets(docs), "line-sets")
     # Sets of n words that agree by SIMILAR per cent miss so few of each other's that the
     # first n * (100 - SIMILAR) / 100 + 1 hold a shared one.
     prefix = F.floor(F.col("n") * (100 - SIMILAR) / 100).cast("int") + 1
-    firsts = sets.select("set", "n", "bits", F.posexplode(F.slice("words", 1, prefix)).alias("at", "word"))
+    ordered = rarest_first(F.col("words"), rarity(sets))
+    firsts = sets.select("set", "n", "bits", F.posexplode(F.slice(ordered, 1, prefix)).alias("at", "ranked")).select(
+        "set", "n", "bits", "at", F.col("ranked").bitwiseAND((1 << 31) - 1).cast("int").alias("word")
+    )
     near = firsts.alias("a").join(
         firsts.alias("b"), F.expr(f"a.word = b.word AND a.set <> b.set AND {LENGTHS} AND {PLACES} AND {BITMAPS}"), "left_semi"
     )

@@ -21,9 +21,6 @@ def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """
     path = run_dir(spark, label)
     df.write.parquet(path)
-    # Executors delete the shuffle files of a job once the driver's JVM has collected its
-    # plan.  With a large heap that can take hours, while the next steps fill the disks.
-    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

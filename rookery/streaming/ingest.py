@@ -81,6 +81,55 @@ def _batch_dirs(spark: SparkSession, root: str) -> list[int]:
     return sorted(ids)
 
 
+def _shard_runs(arrived: DataFrame) -> DataFrame:
+    """The arrived files with their run of consecutive shards: its key, its first
+    shard, and the first and last of its shards in which a record opens."""
+    # shard - dense_rank is constant along a run.  One row per file, so these
+    # windows are small.
+    by_archive = Window.partitionBy("archive").orderBy("shard")
+    run = Window.partitionBy("archive", "_run")
+    opening_shard = F.when(F.col("has_open"), F.col("shard"))
+    return arrived.withColumn("_run", F.col("shard") - F.dense_rank().over(by_archive)).select(
+        "path", "shard", "sharded",
+        F.concat_ws("#", F.col("archive"), F.col("_run").cast("string")).alias("run_key"),
+        F.min("shard").over(run).alias("run_first"),
+        F.min(opening_shard).over(run).alias("min_open"),
+        F.max(opening_shard).over(run).alias("max_open"),
+    )
+
+
+def _edge_lines(current: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
+    """The distinct lines at the edges of each run that a shard still to come may
+    complete: its last record (``tail``) and the text before its first one.
+
+    Only the last record of a run can be open, so one row per file decides which
+    lines these are, and no record is looked up."""
+    run = Window.partitionBy("run_key")
+
+    def place(pos: str) -> F.Column:
+        return F.when(F.col(pos).isNotNull(), F.struct("shard", "path", F.col(pos).alias("pos")))
+
+    here = files.join(runs, "path").select(
+        "path", "shard", "sharded", "run_first", "min_open", "max_open",
+        F.min(place("first_open")).over(run).alias("first"),
+        F.max(place("last_open")).over(run).alias("last"),
+        F.max("shard").over(run).alias("last_shard"),
+    )
+    # A record is closed by an arrived shard that opens one after its last line.
+    closed = (F.col("max_open") > F.col("last_shard")) | (
+        (F.col("max_open") == F.col("last_shard")) & (F.col("last.shard") < F.col("last_shard")))
+    # Leading text belongs to a shard before the run unless a record opened since.
+    leads = (F.col("run_first") > 0) & (F.col("shard") <= F.coalesce("min_open", "shard"))
+    here = here.where("sharded").select(
+        "path", "shard", "first", "last", (F.col("last").isNotNull() & ~closed).alias("open"), leads.alias("leads"),
+    ).where((F.col("open") & (F.col("shard") >= F.col("last.shard"))) | F.col("leads"))
+    at = F.struct("shard", "path", "pos")
+    tail = F.col("open") & (at >= F.col("last"))
+    head = F.col("leads") & (F.col("first").isNull() | (at < F.col("first")))
+    lines = current.join(here, "path").withColumn("tail", F.coalesce(tail, F.lit(False)))
+    return lines.where(F.col("tail") | head).select("run_key", "tail", *WAITING.fieldNames()).dropDuplicates(["path", "pos"])
+
+
 @dataclass
 class ArchiveIngest:
     """Parses newly landed raw files into games, once each.
@@ -129,77 +178,29 @@ class ArchiveIngest:
             batch = lines_from_text(batch, self.relative_to).drop("blk")
         new = batch.select("path", "modified", "pos", "line")
         arrived_before = self._read_state("files", FILES, batch_id)
-        waiting = self._read_state("waiting", WAITING, batch_id)
+        current = new.unionByName(self._read_state("waiting", WAITING, batch_id))
 
+        # One row per file with lines in this batch, and where its records open.
         path = F.col("path")
-        new_files = new.groupBy("path").agg(
+        opening_pos = F.when(pgn.is_event_line(F.col("line")), F.col("pos"))
+        files = current.groupBy("path").agg(
             F.max("modified").alias("modified"),
-            F.max(pgn.is_event_line(F.col("line"))).alias("has_open"),
-        ).select(
+            F.min(opening_pos).alias("first_open"), F.max(opening_pos).alias("last_open"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        new_files = files.join(arrived_before, "path", "left_anti").select(
             "path", pgn.archive_of(path).alias("archive"), pgn.shard_of(path).alias("shard"),
-            path.rlike(pgn.SHARD_NAME).alias("sharded"), "has_open", "modified",
-        )
-        arrived = arrived_before.unionByName(new_files).dropDuplicates(["path"])
-        arrived = arrived.persist(StorageLevel.MEMORY_AND_DISK)
-
-        # Runs of consecutive arrived shards: shard - dense_rank is constant
-        # along a run.  One row per file, so this window is small.
-        by_archive = Window.partitionBy("archive").orderBy("shard")
-        runs = arrived.withColumn("_run", F.col("shard") - F.dense_rank().over(by_archive))
-        run_bounds = Window.partitionBy("archive", "_run")
-        runs = runs.select(
-            "path", "archive", "shard", "sharded", "has_open",
-            F.min("shard").over(run_bounds).alias("run_first"),
-            F.concat_ws("#", F.col("archive"), F.col("_run").cast("string")).alias("run_key"),
+            path.rlike(pgn.SHARD_NAME).alias("sharded"), F.col("last_open").isNotNull().alias("has_open"), "modified",
         )
+        # The ledger is read back, so Spark knows its size and broadcasts it
+        # instead of shuffling the text to join the two.
+        ledger = f"{self.state_root}/files/batch={batch_id}"
+        self._write(arrived_before.unionByName(new_files), ledger)
+        runs = _shard_runs(spark.read.schema(FILES).parquet(ledger)).persist(StorageLevel.MEMORY_AND_DISK)
 
-        current = new.unionByName(waiting)
         current = current.join(runs.select("path", "run_key"), "path")
-        framed = frame_lines(current, self.block_bytes, carry=("modified", "run_key"),
-                             archive_key=F.col("run_key"))
-        framed = framed.persist(StorageLevel.MEMORY_AND_DISK)
-
-        games = games_from_frames(framed, carry=("modified",))
-        extent = framed.where(F.col("rec_path").isNotNull()).groupBy("rec_path", "rec_pos").agg(
-            F.max("shard").alias("last_shard"), F.first("archive").alias("run_key"))
-        # A later record in this batch's data closes a record; so does an
-        # arrived later shard of the same run that opens a record.
-        next_in_data = framed.where("opens").groupBy("archive").agg(F.max("seq").alias("last_open_seq"))
-        opening_shards = runs.where("has_open").select("run_key", F.col("shard").alias("open_shard"))
-        status = (
-            extent.join(next_in_data.withColumnRenamed("archive", "run_key"), "run_key", "left")
-            .join(framed.where("opens").select(F.col("path").alias("rec_path"), F.col("pos").alias("rec_pos"),
-                                               F.col("seq").alias("rec_seq")), ["rec_path", "rec_pos"], "left")
-            .join(runs.select(F.col("path").alias("rec_path"), "sharded"), "rec_path", "left")
-        )
-        later_shard = opening_shards.groupBy("run_key").agg(F.max("open_shard").alias("max_open_shard"))
-        max_open = F.coalesce(F.col("max_open_shard"), F.lit(-1))
-        rec_shard = pgn.shard_of(F.col("rec_path"))
-        status = status.join(later_shard, "run_key", "left").select(
-            "rec_path", "rec_pos",
-            (
-                ~F.coalesce(F.col("sharded"), F.lit(False))
-                | F.coalesce(F.col("rec_seq") < F.col("last_open_seq"), F.lit(False))
-                | (max_open > F.col("last_shard"))
-                # the record's last lines lead a shard that opens a record later
-                | ((max_open == F.col("last_shard")) & (rec_shard < F.col("last_shard")))
-            ).alias("closed"),
-        )
-        complete = games.where("complete")
+        games = games_from_frames(frame_lines(current, self.block_bytes, archive_key=F.col("run_key")))
         gid = F.shiftleft(F.lit(batch_id).cast("long"), _BATCH_SHIFT) + F.col("GameID")
-        emitted = complete.withColumn("GameID", gid).select(*schemas.PARSED_COLUMNS)
-
-        open_incomplete = (
-            games.where(~F.col("complete")).select(F.col("path").alias("rec_path"), F.col("pos").alias("rec_pos"))
-            .join(status.where(~F.col("closed")), ["rec_path", "rec_pos"], "left_semi")
-        )
-        waiting_tails = framed.join(open_incomplete, ["rec_path", "rec_pos"], "left_semi")
-        lead = framed.where(F.col("rec_path").isNull()).join(
-            runs.select("path", "sharded", "run_first"), "path")
-        waiting_heads = lead.where(
-            F.col("sharded") & (F.col("shard") == F.col("run_first")) & (F.col("shard") > 0))
-        still_waiting = waiting_tails.select(*WAITING.fieldNames()).unionByName(
-            waiting_heads.select(*WAITING.fieldNames()))
+        emitted = games.where("complete").withColumn("GameID", gid).select(*schemas.PARSED_COLUMNS)
 
         self._write(emitted, f"{self.out_root}/games/batch={batch_id}")
         written = spark.read.schema(_parsed_schema()).parquet(f"{self.out_root}/games/batch={batch_id}")
@@ -212,10 +213,12 @@ class ArchiveIngest:
             totals = before.unionByName(delta).groupBy("Month", "Opening").agg(
                 F.sum("game_count").cast("long").alias("game_count"))
             self._write(totals, f"{self.state_root}/opening_counts/batch={batch_id}")
+        edges = _edge_lines(current, files, runs).persist(StorageLevel.MEMORY_AND_DISK)
+        ended = edges.where(F.col("tail") & pgn.is_result_line(F.col("line"))).select("run_key", "tail").distinct()
+        still_waiting = edges.join(ended, ["run_key", "tail"], "left_anti").select(*WAITING.fieldNames())
         self._write(still_waiting, f"{self.state_root}/waiting/batch={batch_id}")
-        self._write(arrived.select(*FILES.fieldNames()), f"{self.state_root}/files/batch={batch_id}")
-        framed.unpersist()
-        arrived.unpersist()
+        for held in (edges, runs, files):
+            held.unpersist()
 
     # whole stream --------------------------------------------------------------
     def run(self, landing_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,

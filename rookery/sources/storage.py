@@ -85,7 +85,7 @@ def to_folders(df: DataFrame, *columns: str) -> DataFrame:
     return _for_text(df, columns, r"^(~*)\z", "$1~")
 
 
-def _gathered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+def gathered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Rows of one partition folder together, so that not every task writes a file
     into every folder; Spark splits the large ones again."""
     df = to_folders(df, *partition_by)
@@ -97,7 +97,7 @@ def write_replacing(df: DataFrame, target: str, partition_by: tuple[str, ...] =
     """Write ``df`` to a new folder, then switch it in at ``target``."""
     spark = df.sparkSession
     staged = incoming(target)
-    writer = _gathered(df, partition_by).write.mode("errorifexists")
+    writer = gathered(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(staged)
@@ -118,5 +118,5 @@ def replace_month(df: DataFrame, root: str, month: str, partition_by: tuple[str,
 def append_month(df: DataFrame, root: str, month: str, partition_by: tuple[str, ...] = ("UTCDate",)) -> str:
     """Add ``df`` to ``root/Month=<month>``, keeping what is there."""
     target = month_folder(root, month)
-    _gathered(df.drop("Month"), partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
+    gathered(df.drop("Month"), partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     return target

@@ -165,7 +165,7 @@ class ArchiveIngest:
         return self.spark.read.schema(schema).parquet(f"{self.state_root}/{kind}/batch={latest}")
 
     def _write(self, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-        writer = storage.to_folders(df, *partition_by).write.mode("overwrite")
+        writer = storage.gathered(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

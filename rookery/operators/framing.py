@@ -108,10 +108,11 @@ def frame_lines(
         (F.max(F.col("pos") + F.octet_length("line") + 1) - F.min("pos")).alias("span"),
     )
     spark = lines.sparkSession
+    # Read twice while building the carry-in; a written table lies in few partitions.
+    summary = run_dir(spark, "blocks")
+    blocks.write.parquet(summary)
     table = run_dir(spark, "block-carry")
-    blocks = blocks.persist()          # read twice while building the carry-in
-    block_carry(blocks).write.parquet(table)
-    blocks.unpersist()
+    block_carry(spark.read.schema(blocks.schema).parquet(summary)).write.parquet(table)
     # Spark broadcasts the table when its size on disk is under
     # spark.sql.autoBroadcastJoinThreshold and joins it by shuffle otherwise.
     carry_in = spark.read.parquet(table)

@@ -22,7 +22,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,6 +169,13 @@ class ArchiveIngest:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
+    def _stored(self, df: DataFrame, kind: str, batch_id: int) -> DataFrame:
+        """``df`` written under the state folder and read back: small tables then lie in
+        few partitions, and Spark knows their size when it joins the text to them."""
+        path = f"{self.state_root}/{kind}/batch={batch_id}"
+        self._write(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # one micro-batch ---------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -183,19 +189,17 @@ class ArchiveIngest:
         # One row per file with lines in this batch, and where its records open.
         path = F.col("path")
         opening_pos = F.when(pgn.is_event_line(F.col("line")), F.col("pos"))
-        files = current.groupBy("path").agg(
+        files = self._stored(current.groupBy("path").agg(
             F.max("modified").alias("modified"),
             F.min(opening_pos).alias("first_open"), F.max(opening_pos).alias("last_open"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ), "openings", batch_id)
         new_files = files.join(arrived_before, "path", "left_anti").select(
             "path", pgn.archive_of(path).alias("archive"), pgn.shard_of(path).alias("shard"),
             path.rlike(pgn.SHARD_NAME).alias("sharded"), F.col("last_open").isNotNull().alias("has_open"), "modified",
         )
-        # The ledger is read back, so Spark knows its size and broadcasts it
-        # instead of shuffling the text to join the two.
-        ledger = f"{self.state_root}/files/batch={batch_id}"
-        self._write(arrived_before.unionByName(new_files), ledger)
-        runs = _shard_runs(spark.read.schema(FILES).parquet(ledger)).persist(StorageLevel.MEMORY_AND_DISK)
+        ledger = self._stored(arrived_before.unionByName(new_files), "files", batch_id)
+        # Only the runs of this batch's files are looked up.
+        runs = self._stored(_shard_runs(ledger).join(files.select("path"), "path", "left_semi"), "runs", batch_id)
 
         current = current.join(runs.select("path", "run_key"), "path")
         games = games_from_frames(frame_lines(current, self.block_bytes, archive_key=F.col("run_key")))
@@ -213,12 +217,10 @@ class ArchiveIngest:
             totals = before.unionByName(delta).groupBy("Month", "Opening").agg(
                 F.sum("game_count").cast("long").alias("game_count"))
             self._write(totals, f"{self.state_root}/opening_counts/batch={batch_id}")
-        edges = _edge_lines(current, files, runs).persist(StorageLevel.MEMORY_AND_DISK)
+        edges = self._stored(_edge_lines(current, files, runs), "edges", batch_id)
         ended = edges.where(F.col("tail") & pgn.is_result_line(F.col("line"))).select("run_key", "tail").distinct()
         still_waiting = edges.join(ended, ["run_key", "tail"], "left_anti").select(*WAITING.fieldNames())
         self._write(still_waiting, f"{self.state_root}/waiting/batch={batch_id}")
-        for held in (edges, runs, files):
-            held.unpersist()
 
     # whole stream --------------------------------------------------------------
     def run(self, landing_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,

@@ -29,33 +29,57 @@ LEAST_WORDS, LEAST_IDENTITY = 50, 80
 # Words from a seed's start on that tell how a text goes on.  An equal passage of
 # LEAST_WORDS holds a seed with so many words.
 LONG_RUN = LEAST_WORDS - WINDOW + 1
+# Bytes of text that are searched for seeds together.
+TOGETHER = 1 << 18
 # Bytes on either side of a chain within which a passage may end.
 MARGIN = 400
 # Beyond a chain, the search for more equal words ends this far below the best score.
 DROP = 10
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, word number, first byte and long run of each seed of a text; A-Z count as a-z."""
-    words, starts, _ = word_hashes(text.lower())
-    if len(words) < SEED:
-        return words[:0], starts[:0], starts[:0], starts[:0]
-    runs = shingles(words, SEED)
-    if len(runs) > WINDOW:
-        views = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
-        at = np.unique(views.argmin(1) + np.arange(len(views)))
-    else:
-        at = np.array([runs.argmin()])
-    return runs[at], at, starts[at], long_runs(words, at)
+def window_minima(values: np.ndarray) -> np.ndarray:
+    """The place of the least value of every WINDOW values in a row, the first of equal ones."""
+    places, covered = np.arange(len(values)), 1
+    while covered < WINDOW:
+        step = min(covered, WINDOW - covered)
+        later = values[step:]
+        less = later < values[: len(later)]
+        places = np.where(less, places[step:], places[: len(later)])
+        values = np.where(less, later, values[: len(later)])
+        covered += step
+    return places
+
 
+def seeds(*texts: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, word number, first byte and long run of each seed, and the number of its text; A-Z count as a-z.
 
-def long_runs(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    Texts are hashed together, as most are too short to be worth an array each.
+    """
+    begins = np.cumsum([0] + [len(text) + 1 for text in texts])[:-1]
+    words, starts, _ = word_hashes(b"\n".join(texts).lower())
+    if len(words) < SEED:
+        return words[:0], starts[:0], starts[:0], starts[:0], starts[:0]
+    first = np.searchsorted(starts, begins)
+    last = np.append(first[1:], len(words))
+    runs = shingles(words, SEED)
+    owner = np.repeat(np.arange(len(texts)), last - first)
+    # Windows lie within one text; a text with fewer runs is a window of its own.
+    minima = window_minima(runs)
+    at = minima[np.arange(len(minima)) + SEED + WINDOW - 1 <= last[owner[: len(minima)]]]
+    short = np.flatnonzero((last - first >= SEED) & (last - first < SEED + WINDOW - 1))
+    alone = [first[i] + runs[first[i] : last[i] - SEED + 1].argmin() for i in short]
+    at = np.sort(np.concatenate([at[np.diff(at, prepend=-1) > 0], np.array(alone, at.dtype)]))
+    own = owner[at]
+    return runs[at], at - first[own], starts[at] - begins[own], long_runs(words, at, last[own]), own
+
+
+def long_runs(words: np.ndarray, at: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A hash of the LONG_RUN words from each place on; 0 where the text ends before."""
     up, down = POWERS(len(words) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)])
     ends = np.minimum(at + LONG_RUN, len(words))
     hashes = mix((sums[ends] - sums[at]) * down[at]) >> np.uint64(33)
-    return np.where(at + LONG_RUN <= len(words), hashes + np.uint64(1), np.uint64(0)).astype(np.int64)
+    return np.where(at + LONG_RUN <= last, hashes + np.uint64(1), np.uint64(0)).astype(np.int64)
 
 
 class Prefixes:
@@ -214,13 +238,11 @@ def passages(runs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int,
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, "text"):
-        found = [seeds(text or b"") for text in part.column("text").to_pylist()]
-        rows = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-        hashes, words, starts, runs = (np.concatenate([x[k] for x in found]) for k in range(4))
+    for part in text_slices(batches, "text", TOGETHER):
+        hashes, words, starts, runs, rows = seeds(*(text or b"" for text in part.column("text").to_pylist()))
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashes.view(np.int64)), part.column("doc_id").take(pa.array(rows)),
-             pa.array(words.astype(np.int64) << 32 | starts.astype(np.int64)), pa.array(runs.astype(np.int64))],
+             pa.array(words.astype(np.int64) << 32 | starts.astype(np.int64)), pa.array(runs)],
             names=["seed", "doc_id", "place", "run"],
         )
 
@@ -258,8 +280,10 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "body", 4 << 20):
         out = []
         for r in batch.to_pylist():
-            heads = [len(r[k].lower().split()) for k in ("head", "source_head")]
-            a, b = ((r[k] + r[v]).lower().split() for k, v in (("head", "body"), ("source_head", "source_body")))
+            a, b = (r[k].lower().split() for k in ("head", "source_head"))
+            heads = len(a), len(b)
+            a += r["body"].lower().split()
+            b += r["source_body"].lower().split()
             anchors = [(p["x"] + heads[0], p["y"] + heads[1]) for p in r["anchors"]]
             first, source = r["word"] - heads[0], r["source_word"] - heads[1]
             for start, end, source_start, same in passages(align(a, b, anchors)):
@@ -284,6 +308,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     def with_first(rows: DataFrame, *keys: str) -> DataFrame:
         # Each row beside the first one with the same keys, if that is in an earlier document.
+        # Rows are dealt by key before both uses, so that they are shuffled once.  Saying
+        # what is never null keeps both uses the same to Spark.
+        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "doc_id"))).repartition(*keys)
         firsts = (
             rows.groupBy(*keys)
             .agg(F.min(F.struct("doc_id", "place", "run")).alias("first"), F.max("doc_id").alias("last"))

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from rookery.llm import repeated_passages as repeats
 from rookery.llm.components import components
 from rookery.llm.line_dedup import without_repeated_lines
 from rookery.llm.near_duplicates import near_duplicate_groups
@@ -114,6 +115,28 @@ def words(name, n):
     return [f"{name}{i}" for i in range(n)]
 
 
+def test_texts_searched_together_have_the_seeds_they_have_alone():
+    texts = [b"", b"a b", *(" ".join(words("w", n)).encode() for n in (8, 18, 19, 20, 60)), b"x " * 40, b" \n"]
+    alone = [[(*map(int, row), i) for row in zip(*seeds(text)[:4])] for i, text in enumerate(texts)]
+    assert [tuple(map(int, row)) for row in zip(*seeds(*texts))] == [row for rows in alone for row in rows]
+
+
+def test_seeds_are_shuffled_once(spark, capsys):
+    texts = [" ".join(words("p", 60)), " ".join(words("q", 9) + words("p", 60))]
+    plans = []
+    write = repeats.written
+    repeats.written = lambda spark, df, label: (plans.append((label, df)), write(spark, df, label))[1]
+    try:
+        repeats.repeated_passages(spark, documents(spark, texts))
+    finally:
+        repeats.written = write
+    matches = dict(plans)["matches"]
+    matches.collect()
+    matches.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_a_passage_stays_if_another_short_run_follows():
     a, b = ([*words("p", 55), *words(name, 30), *words("q", 19), *words(name * 2, 9)] for name in "ab")
     assert passages_of_two(a, b) == [(0, 55, 55)]

@@ -304,7 +304,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text")
     )
-    found = written(spark, texts.mapInArrow(_seed_rows, "seed bigint, doc_id bigint, place bigint, run bigint"), "seeds")
+    found = texts.mapInArrow(_seed_rows, "seed bigint, doc_id bigint, place bigint, run bigint")
 
     def with_first(rows: DataFrame, *keys: str) -> DataFrame:
         # Each row beside the first one with the same keys, if that is in an earlier document.

@@ -130,6 +130,7 @@ def test_seeds_are_shuffled_once(spark, capsys):
         repeats.repeated_passages(spark, documents(spark, texts))
     finally:
         repeats.written = write
+    assert "seeds" not in dict(plans)  # they lie in their shuffle already
     matches = dict(plans)["matches"]
     matches.collect()
     matches.explain()

@@ -100,12 +100,12 @@ def _line_sets(docs: DataFrame, letters: str) -> DataFrame:
     ).groupBy("set", "n", "bits", "prefix").agg(F.min("place").alias("first"))
 
 
-def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, line) of each line whose words agree by 80 % with those of an earlier line.
+def first_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(doc_id, line) of each line with words that agree by 80 % with those of no earlier line.
 
     Earlier means a smaller doc_id (none comes first), or the same and a smaller
-    line number.  Lines without words are never repeats.  Of documents that share
-    an id and a line number, equal lines count once, so repeated rows keep the same.
+    line number.  Of documents that share an id and a line number, equal lines count
+    once, so repeated rows keep the same.
     """
     letters = rarity(docs)
     # Equal sets of words are one set, so copies are counted before anything is joined.
@@ -126,7 +126,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
         worded_lines(docs)
         .join(suspects, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line") == F.col("_line")))
         .select("set", "first", ordered_words(F.col("said"), letters).alias("words"))
-        .where(F.xxhash64("words") == F.col("set"))  # documents can share an id, which brings lines of other sets
+        # Documents can share an id, which brings lines of other sets.  Written as an equality of
+        # two columns this would be a key of the join, and Spark would order the words of all lines.
+        .where(F.xxhash64("words").bitwiseXOR(F.col("set")) == 0)
         .select("set", "first", _packed(F.col("words")).alias("words"))
         .distinct()
     )
@@ -141,11 +143,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "left_semi",
     )
     repeats = written(spark, later.select("set").distinct(), "repeats")
-    kept = sets.join(repeats, "set", "left_anti").select("first.doc_id", "first.line")
-    mine = worded_lines(docs).select("doc_id", "line").distinct()
-    return mine.join(
-        kept.toDF("_doc", "_line"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line") == F.col("_line")), "left_anti"
-    )
+    return sets.join(repeats, "set", "left_anti").select("first.doc_id", "first.line")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -155,17 +153,22 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     document may end up without text.  A null text stays null, and the other lines, with
     or without words, keep their order.
     """
-    of, gone = (next(x for x in (f"{name}{n}" for n in range(len(docs.columns) + 1)) if x not in docs.columns) for name in ("of_", "gone_"))
-    repeats = written(
-        spark, repeated_lines(spark, docs).groupBy(F.col("doc_id").alias(of)).agg(F.collect_list("line").alias(gone)),
-        "repeated-lines",
+    of, kept, left = (
+        next(x for x in (f"{name}{n}" for n in range(len(docs.columns) + 1)) if x not in docs.columns)
+        for name in ("of_", "kept_", "left_")
+    )
+    firsts = written(
+        spark, first_lines(spark, docs).groupBy(F.col("doc_id").alias(of)).agg(F.collect_list("line").alias(kept)),
+        "first-lines",
     )
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i))
+    stays = lambda said, i: F.coalesce(F.array_contains(kept, i), F.lit(False)) | ~said.rlike(r"\S")
+    lines = F.split("text", "\n")
     return (
-        docs.drop("n_removed").join(repeats, F.col("doc_id").eqNullSafe(F.col(of)), "left")
-        .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-        .withColumn("n_removed", F.coalesce(F.size(gone), F.lit(0)))
-        .drop(of, gone)
+        docs.drop("n_removed").join(firsts, F.col("doc_id").eqNullSafe(F.col(of)), "left")
+        .withColumn(left, F.filter(lines, stays))
+        .withColumn("n_removed", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines) - F.size(left)))
+        .withColumn("text", F.array_join(left, "\n"))
+        .drop(of, kept, left)
     )
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from rookery.llm import line_dedup
 from rookery.llm import repeated_passages as repeats
 from rookery.llm.components import components
 from rookery.llm.line_dedup import without_repeated_lines
@@ -83,6 +84,16 @@ def test_lines_that_repeat_earlier_ones(spark):
     assert without_repeated_lines(spark, documents(spark, [])).count() == 0
 
 
+def test_only_suspected_lines_have_their_words_ordered(spark, capsys, monkeypatch):
+    plans, write = {}, line_dedup.written
+    monkeypatch.setattr(line_dedup, "written", lambda spark, df, label: (plans.update({label: df}), write(spark, df, label))[1])
+    said = "a made-up line that two documents say"
+    without_repeated_lines(spark, documents(spark, [said, said + " again"])).collect()
+    plans["suspect-words"].explain()
+    joins = [line for line in capsys.readouterr().out.split("\n") if "Join" in line]
+    assert joins and not any("xxhash64" in line.split("Inner")[0] for line in joins)
+
+
 def test_shared_passages(spark):
     passage = [f"p{i}" for i in range(70)]
     # 24 equal words between changes: a stretch of 19 always holds a seed.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.common import read_table, written
+from rookery.llm.common import read_table, shuffles_freed, written
 
 SIMILAR = 80  # per cent of the union of two lines' words
 # Word counts are kept for this many groups of words, so their table has a fixed size.
@@ -25,59 +25,52 @@ def worded_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("said").rlike(r"\S"))
 
 
-def _hashed(word: Column) -> Column:
-    """The word's length (longer ones come first) above 52 bits of its hash."""
-    length = F.lit(63) - F.least(F.length(word), F.lit(63))
-    return F.shiftleft(length.cast("bigint"), 52).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 12))
-
-
-def _group(hashed: Column) -> Column:
-    return hashed.bitwiseAND(F.lit(COUNTED - 1)).cast("int")
+def line_words(lines: DataFrame) -> DataFrame:
+    """The place of each line, and its distinct lower-case words as 32-bit hashes in ascending order.
 
+    The hashes are enough to tell the words of two lines apart.
+    """
+    words = F.array_remove(F.split(F.lower("said"), r"\s+"), "")
+    hashes = F.array_distinct(F.sort_array(F.transform(words, lambda word: F.hash(word))))
+    return lines.select(F.struct("doc_id", "line").alias("place"), hashes.alias("words"))
 
-def rarity(docs: DataFrame) -> str:
-    """One letter per group of words, later in the alphabet the more often they occur."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-    counts = words.groupBy(_group(_hashed(F.col("word"))).alias("group")).agg(
-        F.log2(F.count(F.lit(1))).cast("int").alias("n")
-    )
-    letters = ["A"] * COUNTED
-    for group, n in counts.collect():  # COUNTED rows at most
-        letters[group] = chr(ord("A") + min(n, 31))
-    return "".join(letters)
 
+def _group(word: Column) -> Column:
+    return word.bitwiseAND(COUNTED - 1)
 
-def ordered_words(said: Column, letters: str) -> Column:
-    """The distinct lower-case words of a line as numbers, rarest first.
 
-    A number holds the word's rarity above its length (of words as common, longer
-    ones are rarer) and its hash.
-    """
-    table = F.lit(letters.encode())
+def rarity(docs: DataFrame) -> list[int]:
+    """The place of each group of words, from the one that occurs least."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+    counts = dict(words.groupBy(_group(F.hash("word"))).count().collect())  # COUNTED rows at most
+    places = [0] * COUNTED
+    for place, group in enumerate(sorted(range(COUNTED), key=lambda group: counts.get(group, 0))):
+        places[group] = place
+    return places
 
-    def number(hashed: Column) -> Column:
-        common = F.ascii(F.substring(table, _group(hashed) + 1, F.lit(1)).cast("string")) - ord("A")
-        return F.shiftleft(common.cast("bigint"), 58).bitwiseOR(hashed)
 
-    words = F.array_remove(F.split(F.lower(said), r"\s+"), "")
-    return F.array_distinct(F.sort_array(F.transform(F.transform(words, _hashed), number)))
+def rarest_first(words: Column, places: list[int]) -> Column:
+    """The words in the order of their groups, each as its group's place above the other half of its hash."""
+    above = ",".join(str((place - COUNTED // 2) << 16) for place in places)
+    table = F.split(F.lit(above), ",").cast("array<int>")
 
+    def number(word: Column) -> Column:
+        return F.coalesce(F.get(table, _group(word)).bitwiseOR(F.shiftrightunsigned(word, 16)), F.lit(0))
 
-def _packed(words: Column) -> Column:
-    """31 bits of each word's hash: enough to tell the words of two lines apart."""
-    return F.transform(words, lambda word: word.bitwiseAND((1 << 31) - 1).cast("int"))
+    return F.sort_array(F.transform(words, number))
 
 
 def _bitmap(words: Column) -> Column:
     """64 bits, each telling whether the number of words that hash to it is odd."""
     one = F.lit(1).cast("bigint")
-    bit = lambda word: F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+    # A shift by a word takes the last six bits of its hash.
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", one, word)))
 
 
 #: Whether two lines can be similar, from the first word that both have: by length, by
 #: the words left after it, by the words before it (which only one has), and by the
-#: bits that differ, as each takes a word that only one has.
+#: bits that differ, as each takes a word that only one has.  The bits rule out most
+#: pairs, so they are asked first.
 LENGTHS = "100 * least(a.n, b.n) >= {0} * greatest(a.n, b.n)".format(SIMILAR)
 PLACES = (
     "{1} * least(a.n - a.at, b.n - b.at) >= {0} * (a.n + b.n) AND {1} * (a.at + b.at) <= {2} * (a.n + b.n)"
@@ -86,17 +79,16 @@ BITMAPS = "{1} * bit_count(a.bits ^ b.bits) <= {0} * (a.n + b.n)".format(100 - S
 SETS = "{1} * size(array_intersect(a.words, b.words)) >= {0} * (a.n + b.n)".format(SIMILAR, 100 + SIMILAR)
 
 
-def _line_sets(docs: DataFrame, letters: str) -> DataFrame:
+def _line_sets(lines: DataFrame, places: list[int]) -> DataFrame:
     """Each distinct set of words once, with its prefix and the first line that has it.
 
     Sets of n words that agree by SIMILAR per cent miss so few of each other's that
     the first n * (100 - SIMILAR) / 100 + 1 hold a shared one.
     """
-    lines = worded_lines(docs).select("doc_id", "line", ordered_words(F.col("said"), letters).alias("words"))
     prefix = F.floor(F.size("words") * (100 - SIMILAR) / 100).cast("int") + 1
     return lines.select(
-        F.struct("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"), F.size("words").alias("n"),
-        _bitmap(F.col("words")).alias("bits"), _packed(F.slice("words", 1, prefix)).alias("prefix"),
+        "place", F.xxhash64("words").alias("set"), F.size("words").alias("n"),
+        _bitmap(F.col("words")).alias("bits"), F.slice(rarest_first(F.col("words"), places), 1, prefix).alias("prefix"),
     ).groupBy("set", "n", "bits", "prefix").agg(F.min("place").alias("first"))
 
 
@@ -107,30 +99,28 @@ def first_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     line number.  Of documents that share an id and a line number, equal lines count
     once, so repeated rows keep the same.
     """
-    letters = rarity(docs)
+    lines = worded_lines(docs)
     # Equal sets of words are one set, so copies are counted before anything is joined.
-    sets = written(spark, _line_sets(docs, letters), "line-sets")
+    sets = written(spark, _line_sets(line_words(lines), rarity(docs)), "line-sets")
     firsts = sets.select("set", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     near = firsts.alias("a").join(
-        firsts.alias("b"), F.expr(f"a.word = b.word AND a.set <> b.set AND {LENGTHS} AND {PLACES} AND {BITMAPS}"), "left_semi"
+        firsts.alias("b"), F.expr(f"a.word = b.word AND {BITMAPS} AND {LENGTHS} AND {PLACES} AND a.set <> b.set"), "left_semi"
     )
     shared = written(spark, near, "shared-words")
     # Only the lines that may be similar to another bring all their words.
     suspects = written(
         spark,
-        sets.join(shared.select("set").distinct(), "set", "left_semi").select("set", "first", "first.*")
-        .toDF("set", "first", "_doc", "_line"),
+        sets.join(shared.select("set").distinct(), "set", "left_semi").select("first.*").toDF("_doc", "_line"),
         "suspects",
     )
+    suspected = lines.join(
+        suspects, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line") == F.col("_line")), "left_semi"
+    )
+    # Documents can share an id, which brings lines of other sets too.  The first line of a set that is
+    # needed is always among them, and a filter by set would have the words of each line made twice.
     words = (
-        worded_lines(docs)
-        .join(suspects, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line") == F.col("_line")))
-        .select("set", "first", ordered_words(F.col("said"), letters).alias("words"))
-        # Documents can share an id, which brings lines of other sets.  Written as an equality of
-        # two columns this would be a key of the join, and Spark would order the words of all lines.
-        .where(F.xxhash64("words").bitwiseXOR(F.col("set")) == 0)
-        .select("set", "first", _packed(F.col("words")).alias("words"))
-        .distinct()
+        line_words(suspected).select(F.xxhash64("words").alias("set"), "place", "words")
+        .groupBy("set", "words").agg(F.min("place").alias("first"))
     )
     own = written(spark, words, "suspect-words")
     compared = shared.join(own, "set")
@@ -138,7 +128,7 @@ def first_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     later = compared.alias("a").join(
         compared.alias("b"),
         F.expr(
-            f"a.word = b.word AND a.set <> b.set AND b.first < a.first AND {LENGTHS} AND {PLACES} AND {BITMAPS} AND {SETS}"
+            f"a.word = b.word AND {BITMAPS} AND {LENGTHS} AND {PLACES} AND a.set <> b.set AND b.first < a.first AND {SETS}"
         ),
         "left_semi",
     )
@@ -157,10 +147,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
         next(x for x in (f"{name}{n}" for n in range(len(docs.columns) + 1)) if x not in docs.columns)
         for name in ("of_", "kept_", "left_")
     )
-    firsts = written(
-        spark, first_lines(spark, docs).groupBy(F.col("doc_id").alias(of)).agg(F.collect_list("line").alias(kept)),
-        "first-lines",
-    )
+    with shuffles_freed(spark):
+        firsts = written(
+            spark, first_lines(spark, docs).groupBy(F.col("doc_id").alias(of)).agg(F.collect_list("line").alias(kept)),
+            "first-lines",
+        )
     stays = lambda said, i: F.coalesce(F.array_contains(kept, i), F.lit(False)) | ~said.rlike(r"\S")
     lines = F.split("text", "\n")
     return (

@@ -94,6 +94,16 @@ def test_only_suspected_lines_have_their_words_ordered(spark, capsys, monkeypatc
     assert joins and not any("xxhash64" in line.split("Inner")[0] for line in joins)
 
 
+def test_suspected_lines_have_their_words_made_once(spark, capsys, monkeypatch):
+    plans, write = {}, line_dedup.written
+    monkeypatch.setattr(line_dedup, "written", lambda spark, df, label: (plans.update({label: df}), write(spark, df, label))[1])
+    said = "a made-up line that two documents say"
+    without_repeated_lines(spark, documents(spark, [said, said + " again"])).collect()
+    capsys.readouterr()
+    plans["suspect-words"].explain()
+    assert capsys.readouterr().out.count("lower(") == 1
+
+
 def test_shared_passages(spark):
     passage = [f"p{i}" for i in range(70)]
     # 24 equal words between changes: a stretch of 19 always holds a seed.
